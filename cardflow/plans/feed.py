@@ -192,3 +192,166 @@ def amount_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate amount quantiles (NaN left out) to calibrate the thresholds."""
     feed = tables.feed(spark, tables_dir).filter(~F.isnan("amount"))
     return sketches.quantiles(feed, "amount", AMOUNT_LEVELS, out="amount")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the analyses above return; the test suite compares each with its query.
+
+_WIN = "(ts_ms - ((ts_ms % {w}) + {w}) % {w})"
+
+WINDOW_COUNTS_SQL = f"""
+SELECT account_id, epoch_ms({_WIN.format(w=120000)}) AS window_start,
+       epoch_ms({_WIN.format(w=120000)} + 120000) AS window_end, count(*) AS txn_count
+FROM txn_feed GROUP BY ALL
+"""
+
+WINDOW_COUNTS_DAILY_SQL = f"""
+SELECT account_id, epoch_ms({_WIN.format(w=86400000)}) AS window_start,
+       epoch_ms({_WIN.format(w=86400000)} + 86400000) AS window_end, count(*) AS txn_count
+FROM txn_feed GROUP BY ALL
+"""
+
+WINDOW_AMOUNT_SUMS_SQL = f"""
+SELECT account_id, epoch_ms({_WIN.format(w=120000)}) AS window_start,
+       epoch_ms({_WIN.format(w=120000)} + 120000) AS window_end, count(*) AS txn_count,
+       sum(amount) AS amount_sum
+FROM txn_feed GROUP BY ALL
+"""
+
+WINDOW_TOTALS_SQL = f"""
+SELECT epoch_ms({_WIN.format(w=120000)}) AS window_start,
+       epoch_ms({_WIN.format(w=120000)} + 120000) AS window_end, count(*) AS txn_count,
+       count(DISTINCT account_id) AS accounts
+FROM txn_feed GROUP BY ALL
+"""
+
+BURST_WINDOWS_SQL = f"""
+SELECT account_id, epoch_ms({_WIN.format(w=120000)}) AS window_start,
+       epoch_ms({_WIN.format(w=120000)} + 120000) AS window_end, count(*) AS txn_count
+FROM txn_feed GROUP BY ALL HAVING count(*) >= 5
+"""
+
+BUSIEST_ACCOUNTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY txn_count DESC, account_id) AS INTEGER) AS rank,
+       account_id, txn_count, txn_count / (SELECT count(*) FROM txn_feed) AS share
+FROM (SELECT account_id, count(*) AS txn_count FROM txn_feed GROUP BY account_id)
+QUALIFY rank <= 10
+"""
+
+ACCOUNT_DAILY_ACTIVITY_SQL = """
+SELECT account_id, CAST(epoch_ms(ts_ms) AS DATE) AS day, count(*) AS txn_count,
+       sum(amount) AS amount_sum,
+       count(*) FILTER (WHERE amount < 1.0) AS small_count,
+       count(*) FILTER (WHERE amount > 500.0 AND NOT isnan(amount)) AS large_count
+FROM txn_feed GROUP BY ALL
+"""
+
+_PREV = """
+SELECT seq, account_id, ts_ms, amount,
+       lag(seq) OVER w AS prev_seq, lag(amount) OVER w AS prev_amount, lag(ts_ms) OVER w AS prev_ts_ms
+FROM txn_feed WINDOW w AS (PARTITION BY account_id ORDER BY seq)
+"""
+
+
+def _alerts_sql(small: float = 1.0, large: float = 500.0) -> str:
+    return (
+        f"SELECT * FROM ({_PREV}) WHERE prev_amount < {small} AND amount > {large} AND NOT isnan(amount)"
+    )
+
+
+FRAUD_ALERTS_SQL = f"SELECT seq, account_id, amount, prev_seq, prev_amount FROM ({_alerts_sql()})"
+
+FRAUD_ALERTS_THRESHOLDS_SQL = (
+    f"SELECT seq, account_id, amount, prev_seq, prev_amount FROM ({_alerts_sql(5.0, 1000.0)})"
+)
+
+FRAUD_ALERTS_MAX_GAP_SQL = f"""
+SELECT seq, account_id, amount, prev_seq, prev_amount, ts_ms - prev_ts_ms AS gap_ms
+FROM ({_alerts_sql()}) WHERE ts_ms - prev_ts_ms <= 21600000
+"""
+
+FRAUD_FLAG_STATE_SQL = """
+SELECT account_id, seq, ts_ms, amount FROM txn_feed
+QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY seq DESC) = 1 AND amount < 1.0
+"""
+
+ALERTS_PER_ACCOUNT_SQL = f"""
+SELECT account_id, count(*) AS alerts, min(seq) AS first_seq, max(seq) AS last_seq,
+       sum(amount) AS alert_amount
+FROM ({_alerts_sql()}) GROUP BY account_id
+"""
+
+ALERT_COUNTS_DAILY_SQL = f"""
+SELECT CAST(epoch_ms(ts_ms) AS DATE) AS day, count(*) AS alerts, count(DISTINCT account_id) AS accounts
+FROM ({_alerts_sql()}) GROUP BY ALL
+"""
+
+ALERT_GAP_HISTOGRAM_SQL = f"""
+SELECT CAST(floor((ts_ms - prev_ts_ms) / 3600000) AS BIGINT) AS bucket_hours, count(*) AS alerts
+FROM ({_alerts_sql()}) GROUP BY ALL
+"""
+
+ALERT_WINDOW_ACTIVITY_SQL = f"""
+WITH a AS ({_alerts_sql()}),
+c AS (SELECT account_id, {_WIN.format(w=120000)} AS s, count(*) AS n FROM txn_feed GROUP BY ALL)
+SELECT a.seq, a.account_id, epoch_ms(c.s) AS window_start, c.n AS window_count
+FROM a JOIN c ON a.account_id = c.account_id AND {_WIN.format(w=120000).replace('ts_ms', 'a.ts_ms')} = c.s
+"""
+
+LATE_ROWS_SQL = """
+SELECT seq, account_id, ts_ms, m - ts_ms AS behind_ms FROM (
+  SELECT seq, account_id, ts_ms,
+         max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+  FROM txn_feed)
+WHERE ts_ms < m - 60000
+"""
+
+REPORTED_TRANSACTIONS_SQL = """
+WITH r AS (
+  SELECT seq, count(*) OVER (PARTITION BY seq) AS reports,
+         min(reported_at) OVER (PARTITION BY seq) AS first_reported_at, reason
+  FROM chargebacks
+  QUALIFY row_number() OVER (PARTITION BY seq ORDER BY reported_at, case_id) = 1)
+SELECT r.seq, f.account_id, r.reports, r.first_reported_at, r.reason
+FROM r JOIN txn_feed f ON f.seq = r.seq
+"""
+
+_LABELS = "SELECT DISTINCT c.seq FROM chargebacks c JOIN txn_feed f ON f.seq = c.seq"
+
+FRAUD_RULE_EVALUATION_SQL = f"""
+WITH a AS ({_alerts_sql()}), l AS ({_LABELS}),
+s AS (SELECT count(*) AS alerts, count(l.seq) AS true_alerts FROM a LEFT JOIN l ON a.seq = l.seq),
+t AS (SELECT count(*) AS fraud FROM l)
+SELECT alerts, true_alerts, fraud,
+       CASE WHEN alerts > 0 THEN true_alerts / alerts END AS precision,
+       CASE WHEN fraud > 0 THEN true_alerts / fraud END AS recall
+FROM s, t
+"""
+
+FRAUD_THRESHOLD_GRID_SQL = f"""
+WITH p AS ({_PREV}), l AS ({_LABELS}),
+g AS (SELECT s.small, b.large FROM (VALUES (0.5), (1.0), (2.0), (5.0)) s(small),
+      (VALUES (200.0), (500.0), (1000.0), (2000.0)) b(large)),
+t AS (SELECT count(*) AS fraud FROM l),
+h AS (SELECT g.small, g.large, p.seq FROM g JOIN p
+      ON p.prev_amount < g.small AND p.amount > g.large AND NOT isnan(p.amount))
+SELECT CAST(g.small AS DOUBLE) AS small, CAST(g.large AS DOUBLE) AS large,
+       count(h.seq) AS alerts, count(l.seq) AS true_alerts,
+       CASE WHEN count(h.seq) > 0 THEN count(l.seq) / count(h.seq) END AS precision,
+       CASE WHEN any_value(t.fraud) > 0 THEN count(l.seq) / any_value(t.fraud) END AS recall
+FROM g CROSS JOIN t LEFT JOIN h ON h.small = g.small AND h.large = g.large
+LEFT JOIN l ON l.seq = h.seq
+GROUP BY g.small, g.large
+"""
+
+
+SCORING_CUT_MS = 1711065600000  # 2024-03-22T00:00Z
+
+
+def fraud_scorer_train(spark: SparkSession, tables_dir: str, cut_ms: int = SCORING_CUT_MS) -> DataFrame:
+    """Train on transactions before ``cut_ms`` with chargeback labels; score every later one."""
+    from cardflow.operators.scoring import train_and_score
+
+    return train_and_score(
+        tables.feed(spark, tables_dir), tables.chargebacks(spark, tables_dir), cut_ms
+    )

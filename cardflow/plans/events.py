@@ -51,5 +51,5 @@ SELECT event_id, account_id, amount, prev_event_id, prev_amount FROM (
          lag(event_id) OVER w AS prev_event_id, lag(value * value) OVER w AS prev_amount
   FROM events WHERE user_id IS NOT NULL
   WINDOW w AS (PARTITION BY user_id ORDER BY event_id, ts NULLS FIRST, value NULLS FIRST))
-WHERE prev_amount < 1.0 AND amount > 500.0 AND NOT isnan(amount)
+WHERE prev_amount < CAST(1 AS DOUBLE) AND CASE WHEN lower(CAST(amount AS VARCHAR)) LIKE '%nan%' THEN false ELSE amount > CAST(500 AS DOUBLE) END
 """

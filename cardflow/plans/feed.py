@@ -241,8 +241,8 @@ QUALIFY rank <= 10
 ACCOUNT_DAILY_ACTIVITY_SQL = """
 SELECT account_id, CAST(epoch_ms(ts_ms) AS DATE) AS day, count(*) AS txn_count,
        sum(amount) AS amount_sum,
-       count(*) FILTER (WHERE amount < 1.0) AS small_count,
-       count(*) FILTER (WHERE amount > 500.0 AND NOT isnan(amount)) AS large_count
+       count(*) FILTER (WHERE amount < CAST(1 AS DOUBLE)) AS small_count,
+       count(*) FILTER (WHERE CASE WHEN lower(CAST(amount AS VARCHAR)) LIKE '%nan%' THEN false ELSE amount > CAST(500 AS DOUBLE) END) AS large_count
 FROM txn_feed GROUP BY ALL
 """
 
@@ -255,7 +255,8 @@ FROM txn_feed WINDOW w AS (PARTITION BY account_id ORDER BY seq)
 
 def _alerts_sql(small: float = 1.0, large: float = 500.0) -> str:
     return (
-        f"SELECT * FROM ({_PREV}) WHERE prev_amount < {small} AND amount > {large} AND NOT isnan(amount)"
+        f"SELECT * FROM ({_PREV}) WHERE prev_amount < CAST({small} AS DOUBLE) "
+        f"AND CASE WHEN lower(CAST(amount AS VARCHAR)) LIKE '%nan%' THEN false ELSE amount > CAST({large} AS DOUBLE) END"
     )
 
 
@@ -272,7 +273,7 @@ FROM ({_alerts_sql()}) WHERE ts_ms - prev_ts_ms <= 21600000
 
 FRAUD_FLAG_STATE_SQL = """
 SELECT account_id, seq, ts_ms, amount FROM txn_feed
-QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY seq DESC) = 1 AND amount < 1.0
+QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY seq DESC) = 1 AND amount < CAST(1 AS DOUBLE)
 """
 
 ALERTS_PER_ACCOUNT_SQL = f"""
@@ -330,11 +331,12 @@ FROM s, t
 
 FRAUD_THRESHOLD_GRID_SQL = f"""
 WITH p AS ({_PREV}), l AS ({_LABELS}),
-g AS (SELECT s.small, b.large FROM (VALUES (0.5), (1.0), (2.0), (5.0)) s(small),
-      (VALUES (200.0), (500.0), (1000.0), (2000.0)) b(large)),
+g AS (SELECT CAST(s.small AS DOUBLE) AS small, CAST(b.large AS DOUBLE) AS large
+      FROM (VALUES (0.5), (1.0), (2.0), (5.0)) s(small),
+           (VALUES (200.0), (500.0), (1000.0), (2000.0)) b(large)),
 t AS (SELECT count(*) AS fraud FROM l),
 h AS (SELECT g.small, g.large, p.seq FROM g JOIN p
-      ON p.prev_amount < g.small AND p.amount > g.large AND NOT isnan(p.amount))
+      ON p.prev_amount < g.small AND CASE WHEN lower(CAST(p.amount AS VARCHAR)) LIKE '%nan%' THEN false ELSE p.amount > g.large END)
 SELECT CAST(g.small AS DOUBLE) AS small, CAST(g.large AS DOUBLE) AS large,
        count(h.seq) AS alerts, count(l.seq) AS true_alerts,
        CASE WHEN count(h.seq) > 0 THEN count(l.seq) / count(h.seq) END AS precision,

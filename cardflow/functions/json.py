@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.defaults import TRANSACTION_FIELDS
@@ -94,7 +94,7 @@ def transaction_struct(
     of ``null_value``, ``blank``, ``not_json``, ``not_object``, ``bad_field``
     that applies.  Field names match exactly; other fields are ignored;
     absent or null fields decode to 0.  ``id`` never causes a rejection: an
-    unusable id decodes to null and ``id_ok`` is false.
+    absent, null or unusable id decodes to null.
     """
     account_f, time_f, amount_f = fields
     names = [account_f, time_f, amount_f] + (["id"] if with_id else [])
@@ -135,12 +135,28 @@ def top_level_keys(text: str | Column) -> Column:
     return F.json_object_keys(clean_text(text))
 
 
+ALLOW_DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
+def keep_last_duplicate_key(spark: SparkSession | None = None) -> None:
+    """Let variant parsing accept repeated object keys, keeping the last value.
+
+    Without it Spark rejects such objects outright; JSON producers do repeat
+    keys, and the rule for documents is that the last one wins.
+    """
+    spark = spark or SparkSession.getActiveSession()
+    if spark is not None:
+        spark.conf.set(ALLOW_DUPLICATE_KEYS, "true")
+
+
 def parse_document(clean: str | Column) -> Column:
     """Parse the first complete JSON value of already-cleaned text into a variant.
 
     Null when the text does not begin with one; a JSON ``null`` gives a
-    variant null, which is a parsed document like any other value.
+    variant null, which is a parsed document like any other value.  A
+    repeated key keeps its last value.
     """
+    keep_last_duplicate_key()
     c = col_of(clean)
     return F.when(c != "", F.from_json(c, "variant", STRICT_JSON))
 

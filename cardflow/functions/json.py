@@ -80,54 +80,75 @@ def _real_number(raw: Column) -> Column:
     return F.when(raw.isNull(), F.lit(0.0)).when(raw.rlike(NUMBER_TEXT), raw.try_cast("double"))
 
 
-def transaction_struct(
-    text: str | Column,
+def raw_transaction(
+    clean: str | Column, *, with_id: bool = False, fields: Sequence[str] = TRANSACTION_FIELDS
+) -> Column:
+    """Parse cleaned text once into the raw text of the transaction fields.
+
+    A struct of strings (``accountId``, ``timestamp``, ``amount``, optionally
+    ``id``) plus ``_corrupt_record``, set when the text does not begin with a
+    JSON object.
+    """
+    names = list(fields) + (["id"] if with_id else [])
+    return _raw_fields(col_of(clean), names)
+
+
+def classify_transaction(
+    raw: Column,
+    clean: Column,
+    is_null: Column,
     *,
-    text_is_null: Column | None = None,
     with_id: bool = False,
     fields: Sequence[str] = TRANSACTION_FIELDS,
-) -> Column:
-    """Decode one JSON transaction by the lenient rule.
-
-    Returns a struct with ``account_id``, ``ts_ms``, ``amount`` (and ``id``
-    when asked), plus ``reason``: null for an accepted record, else the first
-    of ``null_value``, ``blank``, ``not_json``, ``not_object``, ``bad_field``
-    that applies.  Field names match exactly; other fields are ignored;
-    absent or null fields decode to 0.  ``id`` never causes a rejection: an
-    absent, null or unusable id decodes to null.
+) -> list[Column]:
+    """Reason and typed fields from the output of :func:`raw_transaction`.
+
+    ``reason`` is null for an accepted record, else the first of
+    ``null_value``, ``blank``, ``not_json``, ``not_object``, ``bad_field``
+    that applies.  Absent or null fields decode to 0.  ``id`` never causes a
+    rejection: an absent, null or unusable id decodes to null.
     """
     account_f, time_f, amount_f = fields
-    names = [account_f, time_f, amount_f] + (["id"] if with_id else [])
-    raw_text = col_of(text)
-    clean = clean_text(raw_text)
-    parsed = _raw_fields(clean, names)
-    account = _whole_number(parsed[account_f])
-    ts = _whole_number(parsed[time_f])
-    amount = _real_number(parsed[amount_f])
-    is_null = raw_text.isNull() if text_is_null is None else text_is_null
-    starts_object = clean.startswith("{")
+    account = _whole_number(raw[account_f])
+    ts = _whole_number(raw[time_f])
+    amount = _real_number(raw[amount_f])
     reason = (
         F.when(is_null, F.lit(NULL_VALUE))
         .when(clean == "", F.lit(BLANK))
         .when(
-            parsed[CORRUPT].isNotNull(),
-            F.when(starts_object, F.lit(NOT_JSON))
+            raw[CORRUPT].isNotNull(),
+            F.when(clean.startswith("{"), F.lit(NOT_JSON))
             .when(parse_document(clean).isNotNull(), F.lit(NOT_OBJECT))
             .otherwise(F.lit(NOT_JSON)),
         )
         .when(account.isNull() | ts.isNull() | amount.isNull(), F.lit(BAD_FIELD))
     )
-    members = [
-        reason.alias("reason"),
-        account.alias("account_id"),
-        ts.alias("ts_ms"),
-        amount.alias("amount"),
-    ]
+    out = [reason.alias("reason"), account.alias("account_id"), ts.alias("ts_ms"), amount.alias("amount")]
     if with_id:
-        raw_id = parsed["id"]
-        id_value = F.when(raw_id.rlike(NUMBER_TEXT), _whole_number(raw_id))
-        members += [id_value.alias("id")]
-    return F.struct(*members)
+        raw_id = raw["id"]
+        out.append(F.when(raw_id.rlike(NUMBER_TEXT), _whole_number(raw_id)).alias("id"))
+    return out
+
+
+def transaction_struct(
+    text: str | Column,
+    *,
+    text_is_null: Column | None = None,
+    with_id: bool = False,
+    fields: Sequence[str] = TRANSACTION_FIELDS,
+) -> Column:
+    """Decode one JSON transaction by the lenient rule, as a single struct column.
+
+    Fields as in :func:`classify_transaction`.  Field names match exactly;
+    other fields are ignored.  For DataFrames that filter on the result, the
+    two-step form in :func:`cardflow.operators.decode.decode_text` parses
+    each record once.
+    """
+    raw_text = col_of(text)
+    clean = clean_text(raw_text)
+    is_null = raw_text.isNull() if text_is_null is None else text_is_null
+    raw = raw_transaction(clean, with_id=with_id, fields=fields)
+    return F.struct(*classify_transaction(raw, clean, is_null, with_id=with_id, fields=fields))
 
 
 def top_level_keys(text: str | Column) -> Column:

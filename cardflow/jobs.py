@@ -28,9 +28,8 @@ from cardflow.defaults import (
     WATERMARK_DELAY,
     WINDOW,
 )
-from cardflow.functions.json import transaction_struct
 from cardflow.operators import documents
-from cardflow.operators.decode import LINE_KEY
+from cardflow.operators.decode import LINE_KEY, decode_text
 from cardflow.operators.render import transaction_json
 from cardflow.session import build_session, use_utc
 from cardflow.sources.lines import scan_json_lines
@@ -89,10 +88,7 @@ def fraud_alert_job(
 
 
 def decoded_lines(lines: DataFrame) -> DataFrame:
-    t = transaction_struct("line")
-    return lines.select(*LINE_KEY, "line", t.alias("t")).select(
-        *LINE_KEY, "line", "t.reason", "t.account_id", "t.ts_ms", "t.amount"
-    )
+    return decode_text(lines, [*LINE_KEY, "line"], F.col("line"))
 
 
 def transaction_count_job(
@@ -279,8 +275,8 @@ def topic_window_counts(
     use_utc(spark)
     records = sources.read_topic(spark, source, kafka=kafka, max_files_per_trigger=max_files_per_trigger)
     records = ingest.distinct_records(records.filter(F.col("topic") == topic))
-    t = transaction_struct(F.decode("value", "UTF-8"), text_is_null=F.col("value").isNull())
-    txns = records.select(t.alias("t")).filter(F.col("t.reason").isNull()).select("t.account_id", "t.ts_ms")
+    texts = records.select(F.decode("value", "UTF-8").alias("text"))
+    txns = decode_text(texts, [], F.col("text")).filter(F.col("reason").isNull()).select("account_id", "ts_ms")
     table = UpsertTable(counts, KEYS)
     windowed = watermarked_counts(txns, window=window, delay=delay)
     return _start(windowed, "topic_window_counts", checkpoint, once=once, mode="update", foreach_batch=table.write_batch)

@@ -9,10 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.functions.json import top_level_keys, transaction_struct, utf8_text
+from cardflow.functions.json import (
+    classify_transaction,
+    clean_text,
+    raw_transaction,
+    top_level_keys,
+    utf8_text,
+)
 
 LINE_KEY = ["path", "line_no"]
 RECORD_KEY = ["topic", "partition", "offset"]
@@ -31,15 +37,33 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(RECORD_KEY)
 
 
+def decode_text(
+    df: DataFrame, keep: list[str], text: Column, *, is_null: Column | None = None, with_id: bool = False
+) -> DataFrame:
+    """``keep`` columns plus ``reason, account_id, ts_ms, amount`` (and ``id``).
+
+    The JSON parse is emitted through a one-element generator.  Catalyst
+    cannot push a later filter (say, "accepted only") beneath a generator,
+    so the parse runs once per record instead of once in the filter and
+    again in the projection; the cheap field checks above it may repeat.
+    """
+    is_null = text.isNull() if is_null is None else is_null
+    staged = df.select(*keep, clean_text(text).alias("_clean"), is_null.alias("_is_null"))
+    parsed = staged.select(
+        *keep, "_clean", "_is_null",
+        F.inline(F.array(F.struct(raw_transaction("_clean", with_id=with_id).alias("_raw")))),
+    )
+    fields = classify_transaction(F.col("_raw"), F.col("_clean"), F.col("_is_null"), with_id=with_id)
+    return parsed.select(*keep, *fields)
+
+
 def decode_lines(lines: DataFrame, *, distinct: bool = True) -> DataFrame:
     """``path, line_no, line, reason, account_id, ts_ms, amount`` for every line.
 
     ``reason`` is null for accepted lines.
     """
     src = distinct_lines(lines) if distinct else lines
-    return src.select(*LINE_KEY, "line", transaction_struct("line").alias("t")).select(
-        *LINE_KEY, "line", "t.reason", *[f"t.{c}" for c in DECODED]
-    )
+    return decode_text(src, [*LINE_KEY, "line"], F.col("line"))
 
 
 def lenient(lines: DataFrame) -> DataFrame:
@@ -84,11 +108,11 @@ def decode_records(records: DataFrame, *, with_id: bool = False, distinct: bool
     Keeps the record address, key and broker timestamp.
     """
     src = distinct_records(records) if distinct else records
-    text = utf8_text("value")
-    t = transaction_struct(text, text_is_null=F.col("value").isNull(), with_id=with_id)
-    cols = [*RECORD_KEY, "key", "timestamp", text.alias("text"), t.alias("t")]
-    fields = ["t.reason", *[f"t.{c}" for c in DECODED]] + (["t.id"] if with_id else [])
-    return src.select(*cols).select(*RECORD_KEY, "key", "timestamp", "text", *fields)
+    with_text = src.select(*RECORD_KEY, "key", "timestamp", utf8_text("value").alias("text"))
+    return decode_text(
+        with_text, [*RECORD_KEY, "key", "timestamp", "text"], F.col("text"),
+        is_null=F.col("text").isNull(), with_id=with_id,
+    )
 
 
 def accepted_records(records: DataFrame, *, with_id: bool = False) -> DataFrame:

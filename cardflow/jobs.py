@@ -313,6 +313,153 @@ def file_json_ingest(spark: SparkSession, *, source: str, output: str, rejects:
     documents.rejects(lines).write.mode("overwrite").parquet(rejects)
 
 
+def topic_transaction_load_job(
+    spark: SparkSession,
+    *,
+    source: str,
+    table: str,
+    quarantine: str,
+    checkpoint: str,
+    kafka: Mapping[str, str] | None = None,
+    max_files_per_trigger: int | None = None,
+    once: bool = False,
+) -> StreamingQuery:
+    """Load both topics into ``table``, one row per transaction id, inserting only unknown ids.
+
+    Each micro-batch keeps, per id, its record with the earliest broker time
+    and appends the ids the table does not hold yet; a replayed batch finds
+    its ids already present and adds nothing.  Records that fail to decode or
+    carry no usable id go to ``quarantine`` (one folder per micro-batch,
+    rewritten on replay).
+    """
+    from cardflow.operators.decode import decode_records
+    from cardflow.operators.loads import insert_new
+    from cardflow.operators.topics import first_by_id_of
+
+    records = sources.read_topic(spark, source, kafka=kafka, max_files_per_trigger=max_files_per_trigger)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode_records(batch, with_id=True).persist()
+        try:
+            usable = F.col("reason").isNull() & F.col("id").isNotNull()
+            insert_new(batch.sparkSession, first_by_id_of(decoded.filter(usable)), table, ["id"])
+            bad = decoded.filter(~usable).select(
+                "topic", "partition", "offset", F.col("text").alias("value"),
+                F.coalesce(F.col("reason"), F.lit("no_id")).alias("reason"),
+            )
+            bad.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        finally:
+            decoded.unpersist()
+
+    return _start(records, "topic_transaction_load", checkpoint, once=once, foreach_batch=merge)
+
+
+def topic_count_job(
+    spark: SparkSession,
+    *,
+    source: str,
+    counts: str,
+    rejects: str,
+    checkpoint: str,
+    topic: str = TOPIC,
+    window: str = WINDOW,
+    kafka: Mapping[str, str] | None = None,
+    max_files_per_trigger: int | None = None,
+    once: bool = False,
+) -> list[StreamingQuery]:
+    """Final window counts of decoded ``topic`` records, however late; undecodable values
+    are recorded in ``rejects``."""
+    use_utc(spark)
+    records = sources.read_topic(spark, source, kafka=kafka, max_files_per_trigger=max_files_per_trigger)
+    records = ingest.distinct_records(records.filter(F.col("topic") == topic))
+    texts = records.select("topic", "partition", "offset", F.decode("value", "UTF-8").alias("text"))
+    decoded = decode_text(texts, ["topic", "partition", "offset", "text"], F.col("text"))
+    good = decoded.filter(F.col("reason").isNull())
+    bad = decoded.filter(F.col("reason").isNotNull()).select("topic", "partition", "offset", "text", "reason")
+    table = UpsertTable(counts, KEYS)
+    return [
+        _start(bad, "topic_rejects", f"{checkpoint}/rejects", once=once, path=rejects),
+        _start(running_counts(good, window=window), "topic_counts", f"{checkpoint}/counts", once=once,
+               mode="update", foreach_batch=table.write_batch),
+    ]
+
+
+def topic_fraud_job(
+    spark: SparkSession,
+    *,
+    source: str,
+    alerts: str,
+    checkpoint: str,
+    topic: str = TOPIC,
+    small: float = SMALL_AMOUNT,
+    large: float = LARGE_AMOUNT,
+    kafka: Mapping[str, str] | None = None,
+    max_files_per_trigger: int | None = None,
+    once: bool = False,
+) -> StreamingQuery:
+    """The fraud rule over decoded ``topic`` records in broker arrival order per account."""
+    records = sources.read_topic(spark, source, kafka=kafka, max_files_per_trigger=max_files_per_trigger)
+    records = ingest.distinct_records(records.filter(F.col("topic") == topic))
+    texts = records.select("topic", "partition", "offset", "timestamp", F.decode("value", "UTF-8").alias("text"))
+    txns = decode_text(texts, ["topic", "partition", "offset", "timestamp"], F.col("text")).filter(
+        F.col("reason").isNull()
+    )
+    found = detect_stream(
+        txns,
+        order=("timestamp", "partition", "offset"),
+        carry=("offset", "amount"),
+        output=("topic", "partition", "offset", "account_id", "amount", "prev_offset", "prev_amount"),
+        small=small,
+        large=large,
+    )
+    return _start(found, "topic_fraud_alerts", checkpoint, once=once, path=alerts)
+
+
+def file_fraud_job(
+    spark: SparkSession,
+    *,
+    source: str,
+    alerts: str,
+    checkpoint: str,
+    small: float = SMALL_AMOUNT,
+    large: float = LARGE_AMOUNT,
+    max_files_per_trigger: int | None = None,
+    once: bool = False,
+) -> StreamingQuery:
+    """The fraud rule over JSON-lines files as they land, in file order; bad lines are skipped."""
+    lines = sources.read_line_files(spark, source, max_files_per_trigger=max_files_per_trigger)
+    txns = decoded_lines(lines).filter(F.col("reason").isNull())
+    found = detect_stream(
+        txns,
+        order=("path", "line_no"),
+        carry=("path", "line_no", "amount"),
+        output=("path", "line_no", "account_id", "amount", "prev_path", "prev_line_no", "prev_amount"),
+        small=small,
+        large=large,
+    )
+    return _start(found, "file_fraud_alerts", checkpoint, once=once, path=alerts)
+
+
+def transaction_file_load(spark: SparkSession, *, source: str, table: str, quarantine: str) -> None:
+    """Load a folder of landed JSON-lines files into the day-partitioned transaction table."""
+    from cardflow.operators.loads import load_transaction_files
+
+    load_transaction_files(spark, scan_json_lines(spark, source), table, quarantine)
+
+
+def fraud_scorer_job(
+    spark: SparkSession, *, tables_dir: str, model: str, scores: str, cut_ms: int
+) -> None:
+    """Train the chargeback classifier on rows before ``cut_ms``, save it, and write scores."""
+    from cardflow.operators.scoring import train_and_score
+    from cardflow.sources import tables
+
+    scored = train_and_score(
+        tables.feed(spark, tables_dir), tables.chargebacks(spark, tables_dir), cut_ms, model_path=model
+    )
+    scored.write.mode("overwrite").parquet(scores)
+
+
 def _await(queries) -> None:
     for q in queries if isinstance(queries, list) else [queries]:
         q.awaitTermination()

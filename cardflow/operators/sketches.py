@@ -70,9 +70,14 @@ def heavy_hitters(df: DataFrame, column: str, *, share: float, error: float) ->
 
 
 def distinct_per_group(
-    df: DataFrame, group: str, column: str, *, out: str, rsd: float = 0.005
+    df: DataFrame, group: str, column: str, *, out: str, rsd: float = 0.007
 ) -> DataFrame:
-    """Estimated distinct ``column`` values per ``group`` (at least 1 for a non-empty group)."""
+    """Estimated distinct ``column`` values per ``group`` (at least 1 for a non-empty group).
+
+    At ``rsd = 0.007`` Spark uses 2^15 registers: a standard error near
+    0.6%, so a 2% bound holds at about 3.5 standard errors, and small
+    groups are counted almost exactly by linear counting.
+    """
     return df.groupBy(group).agg(
         F.greatest(F.approx_count_distinct(column, rsd=rsd), F.lit(1)).cast("bigint").alias(out)
     )

@@ -136,7 +136,11 @@ def partition_spread(records: DataFrame, topic: str) -> DataFrame:
 def first_by_id(records: DataFrame) -> DataFrame:
     """One row per transaction id: the record with the earliest broker time wins
     (ties: topic, partition, offset)."""
-    decoded = with_usable_id(records)
+    return first_by_id_of(with_usable_id(records))
+
+
+def first_by_id_of(decoded: DataFrame) -> DataFrame:
+    """:func:`first_by_id` over already decoded records with a usable ``id``."""
     rank = F.struct("timestamp", "topic", "partition", "offset")
     winner = F.min_by(F.struct("account_id", "ts_ms", "amount", *RECORD_KEY), rank)
     return decoded.groupBy("id").agg(winner.alias("w")).select(

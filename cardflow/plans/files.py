@@ -53,3 +53,11 @@ def transaction_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from cardflow.operators.windows import window_counts
 
     return window_counts(decode.lenient(tables.transaction_lines(spark, tables_dir)))
+
+
+def file_reject_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected lines per landed file and reason, with one example line number each."""
+    bad = decode.rejected_lines(tables.transaction_lines(spark, tables_dir))
+    return bad.groupBy("path", "reason").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("line_no").alias("first_line_no")
+    )

@@ -108,3 +108,11 @@ SELECT c.group_id, c.topic, c."partition", c.committed_offset, r.earliest_offset
        coalesce(c.committed_offset < r.earliest_offset, false) AS behind_retention
 FROM c LEFT JOIN r ON r.topic = c.topic AND r."partition" = c."partition"
 """
+
+
+def quarantine_reasons_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined topic records per topic, UTC broker day and reason."""
+    bad = decode.decode_records(tables.topic_records(spark, tables_dir)).filter(F.col("reason").isNotNull())
+    return bad.groupBy("topic", F.to_date("timestamp").alias("broker_date"), "reason").agg(
+        F.count(F.lit(1)).alias("records")
+    )

@@ -108,3 +108,29 @@ def test_distinct_estimates_within_two_percent(spark, sf001):
     assert est.keys() == exact.keys()
     for d, n in exact.items():
         assert abs(est[d] - n) <= 0.02 * n and est[d] >= 1
+
+
+def test_quarantine_and_reject_reports_match_python(spark, odd_dir):
+    import datetime as dt
+
+    from cardflow.plans.files import file_reject_reasons
+    from cardflow.plans.topic import quarantine_reasons_daily
+
+    want = {}
+    for r, _, reason, _ in _records(spark, odd_dir):
+        if reason:
+            day = r["timestamp"].astimezone(dt.timezone.utc).date() if r["timestamp"].tzinfo else r["timestamp"].date()
+            key = (r["topic"], day, reason)
+            want[key] = want.get(key, 0) + 1
+    got = {(r["topic"], r["broker_date"], r["reason"]): r["records"] for r in quarantine_reasons_daily(spark, odd_dir).collect()}
+    assert got == want
+
+    lines = tables.transaction_lines(spark, odd_dir).dropDuplicates(["path", "line_no"]).collect()
+    want_lines = {}
+    for r in lines:
+        reason, _ = ref.lenient(r["line"])
+        if reason:
+            n, first = want_lines.get((r["path"], reason), (0, None))
+            want_lines[(r["path"], reason)] = (n + 1, r["line_no"] if first is None else min(first, r["line_no"]))
+    got_lines = {(r["path"], r["reason"]): (r["lines"], r["first_line_no"]) for r in file_reject_reasons(spark, odd_dir).collect()}
+    assert got_lines == want_lines

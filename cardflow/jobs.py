@@ -39,6 +39,12 @@ from cardflow.streaming.sinks import UpsertTable
 from cardflow.streaming.windows import KEYS, running_counts, watermarked_counts
 
 
+# State rows for the fraud detectors: enough buckets to spread over a large
+# cluster's state partitions, few enough that each micro-batch pays the Python
+# state API's per-group cost a bounded number of times.
+STATE_BUCKETS = 1024
+
+
 def _start(df: DataFrame, name: str, checkpoint: str, *, once: bool, interval: str | None = None, **sink):
     writer = df.writeStream.queryName(name).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval or "0 seconds")
@@ -70,19 +76,22 @@ def fraud_alert_job(
     small: float = SMALL_AMOUNT,
     large: float = LARGE_AMOUNT,
     max_files_per_trigger: int | None = None,
+    state_buckets: int | None = STATE_BUCKETS,
     once: bool = False,
 ) -> list[StreamingQuery]:
     """Alerts on typed transactions landing in ``source``, appended to ``alerts``.
 
     Per-account flags live in the checkpoint's state store and survive
-    restarts together with the source progress.
+    restarts together with the source progress.  ``state_buckets`` groups
+    accounts into that many state rows (``None`` keeps one row per account);
+    it is fixed by the checkpoint and cannot change on restart.
     """
     use_utc(spark)
     txns = sources.read_feed_files(spark, source, max_files_per_trigger=max_files_per_trigger)
     queries = []
     if prints:
         queries.append(print_sink(txns, prints, f"{checkpoint}/print", once=once))
-    found = detect_stream(txns, small=small, large=large)
+    found = detect_stream(txns, small=small, large=large, state_buckets=state_buckets)
     queries.append(_start(found, "fraud_alerts", f"{checkpoint}/alerts", once=once, path=alerts))
     return queries
 
@@ -411,6 +420,7 @@ def topic_fraud_job(
         output=("topic", "partition", "offset", "account_id", "amount", "prev_offset", "prev_amount"),
         small=small,
         large=large,
+        state_buckets=STATE_BUCKETS,
     )
     return _start(found, "topic_fraud_alerts", checkpoint, once=once, path=alerts)
 
@@ -436,6 +446,7 @@ def file_fraud_job(
         output=("path", "line_no", "account_id", "amount", "prev_path", "prev_line_no", "prev_amount"),
         small=small,
         large=large,
+        state_buckets=STATE_BUCKETS,
     )
     return _start(found, "file_fraud_alerts", checkpoint, once=once, path=alerts)
 

@@ -3,6 +3,7 @@ import os
 import time
 
 import pyarrow as pa
+import pytest
 import pyarrow.parquet as pq
 
 from cardflow import jobs
@@ -31,7 +32,8 @@ def run(queries):
         assert q.exception() is None
 
 
-def test_stream_alerts_equal_batch_alerts_across_batches(spark, scratch):
+@pytest.mark.parametrize("buckets", [None, 4])
+def test_stream_alerts_equal_batch_alerts_across_batches(spark, scratch, buckets):
     rows = [
         (1, 1, 0, 0.5), (2, 2, 1, 0.5), (3, 1, 2, 501.0),  # account 1 pair in one batch
         (4, 2, 3, 20.0), (5, 3, 4, 0.2),
@@ -40,7 +42,7 @@ def test_stream_alerts_equal_batch_alerts_across_batches(spark, scratch):
     ]
     land(f"{scratch}/in", [rows[0:3], rows[3:5], rows[5:7], rows[7:10]])
     run(jobs.fraud_alert_job(spark, source=f"{scratch}/in", alerts=f"{scratch}/alerts", prints=f"{scratch}/prints",
-                             checkpoint=f"{scratch}/cp", max_files_per_trigger=1, once=True))
+                             checkpoint=f"{scratch}/cp", max_files_per_trigger=1, state_buckets=buckets, once=True))
     got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/alerts").collect())
     feed = spark.createDataFrame(rows, "seq long, account_id long, ts_ms long, amount double")
     want = sorted(tuple(r) for r in fraud.feed_alerts(feed).collect())
@@ -48,9 +50,11 @@ def test_stream_alerts_equal_batch_alerts_across_batches(spark, scratch):
     assert len(spark.read.text(f"{scratch}/prints").collect()) == len(rows)
 
 
-def test_restart_between_small_and_large_alerts_once(spark, scratch):
+@pytest.mark.parametrize("buckets", [None, 4])
+def test_restart_between_small_and_large_alerts_once(spark, scratch, buckets):
     land(f"{scratch}/in", [[(1, 1, 0, 0.5)]])
-    args = dict(source=f"{scratch}/in", alerts=f"{scratch}/alerts", checkpoint=f"{scratch}/cp", once=True)
+    args = dict(source=f"{scratch}/in", alerts=f"{scratch}/alerts", checkpoint=f"{scratch}/cp",
+                state_buckets=buckets, once=True)
     run(jobs.fraud_alert_job(spark, **args))
     land(f"{scratch}/in", [[(2, 1, 1, 600.0)]], start=1)
     run(jobs.fraud_alert_job(spark, **args))
@@ -92,3 +96,19 @@ def test_upsert_replay_is_idempotent(spark, scratch):
     table.write_batch(spark.createDataFrame([(1, 6)], "k int, v int"), 1)
     table.write_batch(spark.createDataFrame([(1, 6)], "k int, v int"), 1)
     assert sorted(tuple(r) for r in table.read(spark).collect()) == [(1, 6), (2, 1)]
+
+
+def test_bucketed_and_per_account_state_agree_on_skewed_feed(spark, scratch):
+    from cardflow.sources.generator import synthetic_transactions
+
+    feed = synthetic_transactions(spark, 6000, accounts=40, hot_share=0.3, seed=11)
+    rows = [tuple(r) for r in feed.orderBy("seq").collect()]
+    land(f"{scratch}/in", [rows[i:i + 1000] for i in range(0, 6000, 1000)])
+    results = []
+    for buckets in (None, 3):
+        out = f"{scratch}/alerts-{buckets}"
+        run(jobs.fraud_alert_job(spark, source=f"{scratch}/in", alerts=out, checkpoint=f"{scratch}/cp-{buckets}",
+                                 max_files_per_trigger=1, state_buckets=buckets, once=True))
+        results.append(sorted(tuple(r) for r in spark.read.parquet(out).collect()))
+    batch = sorted(tuple(r) for r in fraud.feed_alerts(feed).collect())
+    assert results[0] == results[1] == batch and batch

@@ -44,6 +44,9 @@ from cardflow.streaming.windows import KEYS, running_counts, watermarked_counts
 # state API's per-group cost a bounded number of times.
 STATE_BUCKETS = 1024
 
+# Upsert tables fold their change log into a snapshot this often (micro-batches).
+SNAPSHOT_EVERY = 50
+
 
 def _start(df: DataFrame, name: str, checkpoint: str, *, once: bool, interval: str | None = None, **sink):
     writer = df.writeStream.queryName(name).option("checkpointLocation", checkpoint)
@@ -61,11 +64,31 @@ def _start(df: DataFrame, name: str, checkpoint: str, *, once: bool, interval: s
 
 
 def print_sink(txns: DataFrame, path: str, checkpoint: str, *, once: bool, name: str = "print") -> StreamingQuery:
-    """The jobs' print fan-out: every incoming transaction as a JSON text line."""
+    """The jobs' print fan-out: every incoming transaction as a JSON text line.
+
+    ``path="console"`` prints to standard output instead, untruncated.
+    """
     lines = txns.select(transaction_json(txns).alias("value"))
+    if path == "console":
+        writer = (
+            lines.writeStream.queryName(name)
+            .option("checkpointLocation", checkpoint)
+            .format("console")
+            .option("truncate", "false")
+            .option("numRows", str(2**31 - 1))
+        )
+        return (writer.trigger(availableNow=True) if once else writer).start()
     return _start(lines, name, checkpoint, once=once, format="text", path=path)
 
 
+def print_records_job(spark: SparkSession, *, tables_dir: str, output: str) -> None:
+    """Every transaction of the feed as one JSON line in a text sink (one line per record)."""
+    from cardflow.sources import tables
+
+    feed = tables.feed(spark, tables_dir)
+    feed.select(transaction_json(feed).alias("value")).write.mode("overwrite").text(output)
+
+
 def fraud_alert_job(
     spark: SparkSession,
     *,
@@ -131,7 +154,7 @@ def transaction_count_job(
         queries.append(
             print_sink(good.withColumn("seq", F.col("line_no")), prints, f"{checkpoint}/print", once=once)
         )
-    table = UpsertTable(counts, KEYS)
+    table = UpsertTable(counts, KEYS, snapshot_every=SNAPSHOT_EVERY)
     windowed = watermarked_counts(good, window=window, delay=delay)
     queries.append(
         _start(windowed, "window_counts", f"{checkpoint}/counts", once=once, mode="update", foreach_batch=table.write_batch)
@@ -161,7 +184,7 @@ def window_count_job(
         if watermark
         else running_counts(txns, window=window)
     )
-    table = UpsertTable(counts, KEYS)
+    table = UpsertTable(counts, KEYS, snapshot_every=SNAPSHOT_EVERY)
     return _start(windowed, "window_counts", checkpoint, once=once, mode="update", foreach_batch=table.write_batch)
 
 
@@ -286,7 +309,7 @@ def topic_window_counts(
     records = ingest.distinct_records(records.filter(F.col("topic") == topic))
     texts = records.select(F.decode("value", "UTF-8").alias("text"))
     txns = decode_text(texts, [], F.col("text")).filter(F.col("reason").isNull()).select("account_id", "ts_ms")
-    table = UpsertTable(counts, KEYS)
+    table = UpsertTable(counts, KEYS, snapshot_every=SNAPSHOT_EVERY)
     windowed = watermarked_counts(txns, window=window, delay=delay)
     return _start(windowed, "topic_window_counts", checkpoint, once=once, mode="update", foreach_batch=table.write_batch)
 
@@ -385,7 +408,7 @@ def topic_count_job(
     decoded = decode_text(texts, ["topic", "partition", "offset", "text"], F.col("text"))
     good = decoded.filter(F.col("reason").isNull())
     bad = decoded.filter(F.col("reason").isNotNull()).select("topic", "partition", "offset", "text", "reason")
-    table = UpsertTable(counts, KEYS)
+    table = UpsertTable(counts, KEYS, snapshot_every=SNAPSHOT_EVERY)
     return [
         _start(bad, "topic_rejects", f"{checkpoint}/rejects", once=once, path=rejects),
         _start(running_counts(good, window=window), "topic_counts", f"{checkpoint}/counts", once=once,

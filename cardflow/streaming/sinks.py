@@ -7,6 +7,8 @@
   stream on plain Parquet.  Each micro-batch's changed rows are written to
   their own ``batch_id=N`` folder with overwrite, so a replayed batch
   rewrites identical content; readers keep the newest version of each key.
+  A snapshot (``_snapshots/upto=N``) folds all batches up to N into one row
+  per key, so readers only merge the batches after the latest snapshot.
 """
 
 from __future__ import annotations
@@ -17,22 +19,67 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _fs(spark: SparkSession, path: str):
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
+
+
 class UpsertTable:
     """A Parquet table merged by key from micro-batches."""
 
-    def __init__(self, path: str, keys: Sequence[str]):
+    def __init__(self, path: str, keys: Sequence[str], *, snapshot_every: int | None = None):
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.snapshot_every = snapshot_every
 
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` callback: store the batch's new values of the changed keys."""
         changes.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
+            self.snapshot(changes.sparkSession, batch_id)
+
+    def _latest_snapshot(self, spark: SparkSession) -> int | None:
+        fs, root = _fs(spark, f"{self.path}/_snapshots")
+        if not fs.exists(root):
+            return None
+        done = [
+            int(s.getPath().getName().split("=", 1)[1])
+            for s in fs.listStatus(root)
+            if s.getPath().getName().startswith("upto=")
+            and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
+        ]
+        return max(done) if done else None
+
+    def _values(self, log: DataFrame) -> list[str]:
+        return [c for c in log.columns if c not in self.keys and c not in ("batch_id", "upto")]
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current table: one row per key, from the newest batch that changed it."""
         log = spark.read.parquet(self.path)
-        values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
+        upto = self._latest_snapshot(spark)
+        values = self._values(log)
+        if upto is not None:
+            base = spark.read.parquet(f"{self.path}/_snapshots/upto={upto}").withColumn(
+                "batch_id", F.lit(upto)
+            )
+            log = base.unionByName(log.filter(F.col("batch_id") > upto).select(*base.columns))
         latest = log.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
         )
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+    def snapshot(self, spark: SparkSession, upto: int) -> None:
+        """Fold every batch up to ``upto`` into one row per key.  Idempotent:
+        rewriting a snapshot gives the same rows."""
+        log = spark.read.parquet(self.path).filter(F.col("batch_id") <= upto)
+        previous = self._latest_snapshot(spark)
+        values = self._values(log)
+        if previous is not None and previous < upto:
+            base = spark.read.parquet(f"{self.path}/_snapshots/upto={previous}").withColumn(
+                "batch_id", F.lit(previous)
+            )
+            log = base.unionByName(log.filter(F.col("batch_id") > previous).select(*base.columns))
+        folded = log.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
+        ).select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+        folded.write.mode("overwrite").parquet(f"{self.path}/_snapshots/upto={upto}")

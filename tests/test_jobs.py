@@ -109,3 +109,49 @@ def test_synthetic_feed_is_deterministic_and_skewed(spark):
     share = a.filter(F.col("account_id") == 0).count() / 20000
     assert 0.08 < share < 0.12
     assert fraud.feed_alerts(a).count() > 0
+
+
+def test_transaction_count_job_counts_within_watermark_bounds(spark, scratch):
+    root = f"{scratch}/landing"
+    os.makedirs(root)
+    # Made-up landed files in arrival order: the third file's 2nd line is far behind the watermark.
+    files = [
+        ['{"accountId":1,"timestamp":10000,"amount":1}', '{"accountId":1,"timestamp":20000,"amount":1}', "{bad"],
+        ['{"accountId":1,"timestamp":400000,"amount":1}', '{"accountId":2}'],
+        ['{"accountId":1,"timestamp":410000,"amount":1}', '{"accountId":1,"timestamp":30000,"amount":1}'],
+    ]
+    base = time.time() - 100
+    for i, lines in enumerate(files):
+        path = f"{root}/f{i}.jsonl"
+        with open(path, "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+        os.utime(path, (base + i, base + i))
+    run(jobs.transaction_count_job(spark, source=root, counts=f"{scratch}/counts", rejects=f"{scratch}/rej",
+                                   prints=f"{scratch}/prints", checkpoint=f"{scratch}/cp",
+                                   max_files_per_trigger=1, once=True))
+    got = {(r["account_id"], r["window_start"]): r["txn_count"]
+           for r in UpsertTable(f"{scratch}/counts", KEYS).read(spark).collect()}
+    assert sum(got.values()) in (5, 6)  # the late row may be dropped, every safe row counts
+    assert sorted(got.values()) in ([1, 2, 2], [1, 2, 3])
+    assert [r["reason"] for r in spark.read.parquet(f"{scratch}/rej").collect()] == ["not_json"]
+    assert len(spark.read.text(f"{scratch}/prints").collect()) == 6
+
+
+def test_topic_ingest_stops_on_a_bad_value_unless_skipping(spark, scratch):
+    rows = [(b"1", b'{"a":1}', "card-tx", 0, 1, 0), (None, None, "card-tx", 0, 2, 0), (b"1", b"{bad", "card-tx", 0, 3, 0)]
+    df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, ts long")
+    df = df.withColumn("timestamp", F.timestamp_seconds("ts")).withColumn("timestampType", F.lit(0)).drop("ts")
+    df.coalesce(1).write.parquet(f"{scratch}/in")
+    q = jobs.topic_json_ingest(spark, source=f"{scratch}/in", output=f"{scratch}/out", checkpoint=f"{scratch}/cp", once=True)
+    with pytest.raises(Exception):
+        q.awaitTermination()
+    run(jobs.topic_json_ingest(spark, source=f"{scratch}/in", output=f"{scratch}/out2", checkpoint=f"{scratch}/cp2",
+                               skip_bad=True, once=True))
+    assert [r["offset"] for r in spark.read.parquet(f"{scratch}/out2").collect()] == [1]
+
+
+def test_print_records_job_writes_one_line_per_transaction(spark, odd_dir, scratch):
+    jobs.print_records_job(spark, tables_dir=odd_dir, output=f"{scratch}/printed")
+    lines = [json.loads(r["value"]) for r in spark.read.text(f"{scratch}/printed").collect()]
+    assert len(lines) == tables.feed(spark, odd_dir).count()
+    assert all(set(x) == {"seq", "account_id", "ts_ms", "amount"} for x in lines)

@@ -112,3 +112,12 @@ def test_bucketed_and_per_account_state_agree_on_skewed_feed(spark, scratch):
         results.append(sorted(tuple(r) for r in spark.read.parquet(out).collect()))
     batch = sorted(tuple(r) for r in fraud.feed_alerts(feed).collect())
     assert results[0] == results[1] == batch and batch
+
+
+def test_upsert_snapshots_bound_reads_and_keep_results(spark, scratch):
+    table = UpsertTable(f"{scratch}/t", ["k"], snapshot_every=2)
+    for batch_id, rows in enumerate([[(1, 1), (2, 1)], [(1, 2)], [(3, 1)], [(2, 5)], [(1, 9)]]):
+        table.write_batch(spark.createDataFrame(rows, "k int, v int"), batch_id)
+    table.write_batch(spark.createDataFrame([(2, 5)], "k int, v int"), 3)
+    assert table._latest_snapshot(spark) == 3
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == [(1, 9), (2, 5), (3, 1)]

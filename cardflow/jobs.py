@@ -503,58 +503,81 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="cardflow.jobs", description=__doc__)
     sub = parser.add_subparsers(dest="job", required=True)
 
-    def common(p, *outs):
-        p.add_argument("--source", required=True, help="input folder")
+    def stream(name, *outs, source_help="input folder"):
+        p = sub.add_parser(name)
+        p.add_argument("--source", required=True, help=source_help)
         for o in outs:
             p.add_argument(f"--{o}", required=True)
-        p.add_argument("--checkpoint", required=False)
+        p.add_argument("--checkpoint", required=True)
         p.add_argument("--once", action="store_true", help="process available input, then stop")
         p.add_argument("--max-files-per-trigger", type=int)
+        return p
 
-    p = sub.add_parser("fraud-alerts")
-    common(p, "alerts")
-    p.add_argument("--prints")
+    def batch(name, *args):
+        p = sub.add_parser(name)
+        for a in args:
+            p.add_argument(f"--{a}", required=True)
+        return p
+
+    p = stream("fraud-alerts", "alerts")
+    p.add_argument("--prints", help="folder for the print fan-out, or 'console'")
     p.add_argument("--small", type=float, default=SMALL_AMOUNT)
     p.add_argument("--large", type=float, default=LARGE_AMOUNT)
-    p = sub.add_parser("transaction-counts")
-    common(p, "counts", "rejects")
+    p = stream("transaction-counts", "counts", "rejects")
     p.add_argument("--prints")
-    p = sub.add_parser("topic-ingest")
-    common(p, "output")
+    p = stream("window-counts", "counts")
+    p.add_argument("--watermark", default=WATERMARK_DELAY, help="delay, or 'none' to keep every row")
+    for name in ("topic-ingest", "topic-archive"):
+        p = stream(name, "output")
+        p.add_argument("--topic", default=TOPIC)
+        p.add_argument("--skip-bad", action="store_true")
+    p = stream("topic-counts", "counts", "rejects")
+    p.add_argument("--topic", default=TOPIC)
+    p = stream("topic-fraud", "alerts")
     p.add_argument("--topic", default=TOPIC)
-    p.add_argument("--skip-bad", action="store_true")
-    p = sub.add_parser("file-ingest")
-    common(p, "output", "rejects")
-    p = sub.add_parser("person-ingest")
-    common(p, "output", "rejects")
-    p = sub.add_parser("topic-archive")
-    common(p, "output")
+    stream("topic-load", "table", "quarantine")
+    stream("file-fraud", "alerts")
+    stream("person-ingest", "output", "rejects")
+    batch("file-ingest", "source", "output", "rejects")
+    batch("file-load", "source", "table", "quarantine")
+    batch("print-records", "tables", "output")
+    p = batch("fraud-scorer", "tables", "model", "scores")
+    p.add_argument("--cut-ms", type=int, required=True)
     args = parser.parse_args(argv)
 
     spark = build_session(f"cardflow-{args.job}")
-    mft = args.max_files_per_trigger
     if args.job == "file-ingest":
-        file_json_ingest(spark, source=args.source, output=args.output, rejects=args.rejects)
-        return
-    if not args.checkpoint:
-        parser.error("--checkpoint is required for streaming jobs")
+        return file_json_ingest(spark, source=args.source, output=args.output, rejects=args.rejects)
+    if args.job == "file-load":
+        return transaction_file_load(spark, source=args.source, table=args.table, quarantine=args.quarantine)
+    if args.job == "print-records":
+        return print_records_job(spark, tables_dir=args.tables, output=args.output)
+    if args.job == "fraud-scorer":
+        return fraud_scorer_job(spark, tables_dir=args.tables, model=args.model, scores=args.scores, cut_ms=args.cut_ms)
+
+    common = dict(source=args.source, checkpoint=args.checkpoint, once=args.once,
+                  max_files_per_trigger=args.max_files_per_trigger)
     if args.job == "fraud-alerts":
-        qs = fraud_alert_job(spark, source=args.source, alerts=args.alerts, checkpoint=args.checkpoint,
-                             prints=args.prints, small=args.small, large=args.large,
-                             max_files_per_trigger=mft, once=args.once)
+        qs = fraud_alert_job(spark, alerts=args.alerts, prints=args.prints, small=args.small, large=args.large, **common)
     elif args.job == "transaction-counts":
-        qs = transaction_count_job(spark, source=args.source, counts=args.counts, rejects=args.rejects,
-                                   checkpoint=args.checkpoint, prints=args.prints,
-                                   max_files_per_trigger=mft, once=args.once)
+        qs = transaction_count_job(spark, counts=args.counts, rejects=args.rejects, prints=args.prints, **common)
+    elif args.job == "window-counts":
+        watermark = None if args.watermark.lower() == "none" else args.watermark
+        qs = window_count_job(spark, counts=args.counts, watermark=watermark, **common)
     elif args.job == "topic-ingest":
-        qs = topic_json_ingest(spark, source=args.source, output=args.output, checkpoint=args.checkpoint,
-                               topic=args.topic, skip_bad=args.skip_bad, max_files_per_trigger=mft, once=args.once)
-    elif args.job == "person-ingest":
-        qs = person_ingest_stream(spark, source=args.source, output=args.output, rejects=args.rejects,
-                                  checkpoint=args.checkpoint, max_files_per_trigger=mft, once=args.once)
+        qs = topic_json_ingest(spark, output=args.output, topic=args.topic, skip_bad=args.skip_bad, **common)
+    elif args.job == "topic-archive":
+        qs = topic_raw_archive(spark, output=args.output, **common)
+    elif args.job == "topic-counts":
+        qs = topic_count_job(spark, counts=args.counts, rejects=args.rejects, topic=args.topic, **common)
+    elif args.job == "topic-fraud":
+        qs = topic_fraud_job(spark, alerts=args.alerts, topic=args.topic, **common)
+    elif args.job == "topic-load":
+        qs = topic_transaction_load_job(spark, table=args.table, quarantine=args.quarantine, **common)
+    elif args.job == "file-fraud":
+        qs = file_fraud_job(spark, alerts=args.alerts, **common)
     else:
-        qs = topic_raw_archive(spark, source=args.source, output=args.output, checkpoint=args.checkpoint,
-                               max_files_per_trigger=mft, once=args.once)
+        qs = person_ingest_stream(spark, output=args.output, rejects=args.rejects, **common)
     _await(qs)
 
 

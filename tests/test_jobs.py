@@ -155,3 +155,15 @@ def test_print_records_job_writes_one_line_per_transaction(spark, odd_dir, scrat
     lines = [json.loads(r["value"]) for r in spark.read.text(f"{scratch}/printed").collect()]
     assert len(lines) == tables.feed(spark, odd_dir).count()
     assert all(set(x) == {"seq", "account_id", "ts_ms", "amount"} for x in lines)
+
+
+def test_command_line_runs_jobs(spark, scratch):
+    root = f"{scratch}/landing"
+    os.makedirs(root)
+    # Made-up landed file for the command-line run.
+    with open(f"{root}/a.jsonl", "w") as fh:
+        fh.write('{"accountId":1,"timestamp":5,"amount":0.5}\n{"accountId":1,"timestamp":6,"amount":800}\nnope\n')
+    jobs.main(["file-fraud", "--source", root, "--alerts", f"{scratch}/alerts", "--checkpoint", f"{scratch}/cp", "--once"])
+    assert spark.read.parquet(f"{scratch}/alerts").count() == 1
+    jobs.main(["file-ingest", "--source", root, "--output", f"{scratch}/docs", "--rejects", f"{scratch}/rej"])
+    assert spark.read.parquet(f"{scratch}/rej").count() == 1

@@ -278,13 +278,11 @@ def topic_tail(
     checkpoint and reused on every restart.
     """
     end_path = f"{checkpoint}/log_end"
-    try:
-        end = spark.read.parquet(end_path)
-    except Exception:
-        ingest.log_end(spark.read.schema(sources.TOPIC_SCHEMA).parquet(source)).write.mode(
-            "errorifexists"
-        ).parquet(end_path)
-        end = spark.read.parquet(end_path)
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{end_path}/_SUCCESS")
+    if not marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker):
+        existing = spark.read.schema(sources.TOPIC_SCHEMA).parquet(source)
+        ingest.log_end(existing).write.mode("overwrite").parquet(end_path)
+    end = spark.read.parquet(end_path)
     records = sources.read_topic_files(spark, source).filter(F.col("topic") == topic)
     docs = ingest.parse_values(ingest.distinct_records(ingest.after_end(records, end)), skip_bad=True)
     return _start(docs, "topic_tail", f"{checkpoint}/stream", once=once, path=output)

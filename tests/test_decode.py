@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cardflow.functions.json import transaction_struct
 from cardflow.operators import decode
 from cardflow.sources import tables
-from tests import reference_json as ref
+from tests import json_model as ref
 
 # Made-up transaction lines covering each kind of damage the decoders must handle.
 CASES = [
@@ -63,13 +63,13 @@ def test_golden_cases(spark):
         assert _same(got[i], reason, values), (text, got[i])
 
 
-def test_python_reference_agrees_on_golden_cases():
+def test_python_model_agrees_on_golden_cases():
     for text, reason, values in CASES:
         assert ref.lenient(text) == (reason, values), text
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-def test_lenient_rule_matches_reference_on_landed_data(spark, data_root, folder):
+def test_lenient_rule_matches_python_model_on_landed_data(spark, data_root, folder):
     base = f"{data_root}/{folder}"
     lines = [r["line"] for r in tables.transaction_lines(spark, base).select("line").distinct().collect()]
     values = [

@@ -14,7 +14,7 @@ def test_scores_cover_later_rows_and_rank_fraud_first(spark, data_root):
     assert scores.join(later, "seq", "left_anti").count() == 0
     assert scores.filter((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
     labels = tables.chargebacks(spark, base).select("seq").distinct().withColumn("label", F.lit(1.0))
-    judged = scores.join(labels, "seq", "left").fillna(0.0, ["label"])
-    assert judged.agg(F.sum("label")).first()[0] >= 50
-    auc = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(judged)
+    labelled = scores.join(labels, "seq", "left").fillna(0.0, ["label"])
+    assert labelled.agg(F.sum("label")).first()[0] >= 50
+    auc = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(labelled)
     assert auc >= 0.85

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from cardflow.operators import decode, sketches, topics
 from cardflow.sources import tables
-from tests import reference_json as ref
+from tests import json_model as ref
 
 KEYS = ["topic", "partition", "offset"]
 

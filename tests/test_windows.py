@@ -2,7 +2,7 @@ import datetime as dt
 
 from cardflow.operators import windows
 
-# Transactions shaped like the reference's sample file: nine rows, 60 s apart.
+# Nine made-up transactions over four accounts, 60 s apart.
 SAMPLE = [(1727473778492 + 60_000 * i, acc) for i, acc in enumerate([1, 1, 3, 4, 3, 4, 4, 2, 2])]
 
 

@@ -93,6 +93,7 @@ def test_lenient_decode_keeps_each_line_once(spark, odd_dir):
 
 
 def test_strict_rejects_unknown_fields(spark):
+    # Made-up lines: allowed fields only, an unknown field, a misspelt field, a bad quote.
     rows = [
         ("f", 1, '{"id":1,"timestamp":5,"accountId":1,"amount":2}'),
         ("f", 2, '{"timestamp":5,"accountId":1,"amount":2,"memo":"x"}'),
@@ -107,6 +108,7 @@ def test_strict_rejects_unknown_fields(spark):
 
 
 def test_strict_fail_mode_stops_on_invalid_line(spark):
+    # A made-up line with an unknown field.
     df = spark.createDataFrame([("f", 1, '{"memo":1}')], "path string, line_no long, line string")
     with pytest.raises(Exception, match="invalid transaction line"):
         decode.strict(df, fail=True).collect()

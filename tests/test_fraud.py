@@ -74,6 +74,7 @@ def test_rule_matches_state_machine(spark, accounts):
 
 
 def test_hot_account_split_equals_plain_lag(spark):
+    # Made-up feed where account 100 holds two thirds of the rows.
     rows = [(s, 100 if s % 3 else s % 7, s * 10, float((s * 37) % 11) / 10.0 * (600 if s % 5 == 0 else 1))
             for s in range(1, 3001)]
     feed = spark.createDataFrame(rows, "seq long, account_id long, ts_ms long, amount double")
@@ -97,6 +98,7 @@ def test_max_before_is_a_global_running_max(spark):
 
 
 def test_max_gap_limits_the_rule(spark):
+    # Made-up pairs: within the gap, beyond it, and with the small row's time later.
     rows = [(1, 1, 0, 0.5), (2, 1, 10, 900.0), (3, 1, 20, 0.5), (4, 1, 10_000, 900.0), (5, 2, 50, 0.5), (6, 2, 0, 900.0)]
     feed = spark.createDataFrame(rows, "seq long, account_id long, ts_ms long, amount double")
     got = sorted((r["seq"], r["gap_ms"]) for r in fraud.feed_alerts(feed, max_gap_ms=100).collect())

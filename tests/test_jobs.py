@@ -94,6 +94,7 @@ def test_file_jobs(spark, scratch):
 
 
 def test_committed_offsets_become_kafka_starting_offsets(spark):
+    # Made-up commit history: the later commit of partition 0 wins, group h is ignored.
     offsets = spark.createDataFrame(
         [("g", "t", 0, 10, "2024-01-01 00:00:00"), ("g", "t", 0, 7, "2024-01-02 00:00:00"),
          ("g", "t", 1, 3, "2024-01-01 00:00:00"), ("h", "t", 2, 5, "2024-01-01 00:00:00")],
@@ -138,6 +139,7 @@ def test_transaction_count_job_counts_within_watermark_bounds(spark, scratch):
 
 
 def test_topic_ingest_stops_on_a_bad_value_unless_skipping(spark, scratch):
+    # Made-up topic records: one good value, one null value, one truncated value.
     rows = [(b"1", b'{"a":1}', "card-tx", 0, 1, 0), (None, None, "card-tx", 0, 2, 0), (b"1", b"{bad", "card-tx", 0, 3, 0)]
     df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, ts long")
     df = df.withColumn("timestamp", F.timestamp_seconds("ts")).withColumn("timestampType", F.lit(0)).drop("ts")

@@ -78,12 +78,12 @@ def feed_alerts(
     One row per alert: ``seq, account_id, amount, prev_seq, prev_amount``
     (plus ``gap_ms`` when asked, and any ``extra`` columns of the alerting row).
     """
-    prev = with_previous_transaction(
-        feed, order=["seq"], carry=["seq", "amount", "ts_ms"], chunk=seq_chunk()
-    )
+    timed = with_gap or max_gap_ms is not None
+    carry = ["seq", "amount"] + (["ts_ms"] if timed else [])
+    prev = with_previous_transaction(feed, order=["seq"], carry=carry, chunk=seq_chunk())
     alerts = prev.filter(alert_condition(small=small, large=large, max_gap_ms=max_gap_ms))
     cols = ["seq", "account_id", "amount", "prev_seq", "prev_amount"]
-    if with_gap or max_gap_ms is not None:
+    if timed:
         alerts = alerts.withColumn("gap_ms", F.col("ts_ms") - F.col("prev_ts_ms"))
         cols.append("gap_ms")
     return alerts.select(*cols, *extra)

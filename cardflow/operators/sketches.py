@@ -5,7 +5,7 @@
   folds its rows into at most ``k`` counters inside ``mapInPandas``, and the
   summaries meet in one small grouped sum.  Each estimate undercounts by at
   most ``N / (k + 1)``.
-* Distinct counts are Spark's HyperLogLog++ (``approx_count_distinct``).
+* Distinct counts are Spark's DataSketches HyperLogLog aggregate.
 * Quantiles are Spark's Greenwald-Khanna based ``percentile_approx``, whose
   answers are values present in the input.
 """
@@ -70,16 +70,18 @@ def heavy_hitters(df: DataFrame, column: str, *, share: float, error: float) ->
 
 
 def distinct_per_group(
-    df: DataFrame, group: str, column: str, *, out: str, rsd: float = 0.007
+    df: DataFrame, group: str, column: str, *, out: str, lg_k: int = 15
 ) -> DataFrame:
     """Estimated distinct ``column`` values per ``group`` (at least 1 for a non-empty group).
 
-    At ``rsd = 0.007`` Spark uses 2^15 registers: a standard error near
-    0.6%, so a 2% bound holds at about 3.5 standard errors, and small
-    groups are counted almost exactly by linear counting.
+    Uses Spark's DataSketches HyperLogLog aggregate with 2^``lg_k``
+    registers: each task builds one compact sketch per group, the sketches
+    are merged after the shuffle, and small groups stay in the sketch's
+    exact sparse mode.  At ``lg_k = 15`` the relative standard error is
+    about 0.6%, so a 2% bound holds at roughly 3.5 standard errors.
     """
     return df.groupBy(group).agg(
-        F.greatest(F.approx_count_distinct(column, rsd=rsd), F.lit(1)).cast("bigint").alias(out)
+        F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)), F.lit(1)).cast("bigint").alias(out)
     )
 
 

@@ -178,7 +178,7 @@ def heavy_accounts_approx(
 
 
 def distinct_accounts_daily_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct active accounts per UTC day (HyperLogLog++)."""
+    """Estimated distinct active accounts per UTC day (HyperLogLog sketches)."""
     feed = tables.feed(spark, tables_dir)
     return sketches.distinct_per_group(
         feed.withColumn("day", utc_day("ts_ms")), "day", "account_id", out="est_accounts"

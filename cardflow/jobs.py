@@ -198,16 +198,20 @@ def topic_json_ingest(
     skip_bad: bool = False,
     kafka: Mapping[str, str] | None = None,
     max_files_per_trigger: int | None = None,
+    dedupe_within: str | None = None,
     once: bool = False,
 ) -> StreamingQuery:
     """Parse every record of ``topic`` as JSON and deliver it to ``output``.
 
-    No event time is assigned.  A null or malformed value stops the job
+    Redelivered copies of a record are dropped; ``dedupe_within`` (a broker
+    time delay such as ``"1 hour"``) bounds how long addresses are
+    remembered, otherwise every address is kept in state.  No event time is
+    assigned.  A null or malformed value stops the job
     unless ``skip_bad`` is set.  From Kafka the job starts at the latest
     offset by default (``kafka["starting_offsets"]``).
     """
     records = sources.read_topic(spark, source, kafka=kafka, max_files_per_trigger=max_files_per_trigger)
-    records = ingest.distinct_records(records.filter(F.col("topic") == topic))
+    records = ingest.distinct_records(records.filter(F.col("topic") == topic), within=dedupe_within)
     docs = ingest.parse_values(records, skip_bad=skip_bad)
     return _start(docs, "topic_ingest", checkpoint, once=once, path=output)
 
@@ -225,6 +229,7 @@ def topic_json_ingest_resumable(
     kafka: Mapping[str, str] | None = None,
     max_files_per_trigger: int | None = None,
     interval: str = CHECKPOINT_INTERVAL,
+    dedupe_within: str | None = None,
     once: bool = False,
 ) -> StreamingQuery:
     """Ingest ``topic`` from ``group``'s committed offsets, checkpointing every ``interval``.
@@ -243,7 +248,7 @@ def topic_json_ingest_resumable(
         records = ingest.from_committed(
             records.filter(F.col("topic") == topic), ingest.committed_start(offsets, topic, group)
         )
-    docs = ingest.parse_values(ingest.distinct_records(records), skip_bad=skip_bad)
+    docs = ingest.parse_values(ingest.distinct_records(records, within=dedupe_within), skip_bad=skip_bad)
     return _start(docs, "topic_ingest_resumable", checkpoint, once=once, interval=interval, path=output)
 
 
@@ -255,11 +260,12 @@ def topic_raw_archive(
     checkpoint: str,
     kafka: Mapping[str, str] | None = None,
     max_files_per_trigger: int | None = None,
+    dedupe_within: str | None = None,
     once: bool = False,
 ) -> StreamingQuery:
     """Every raw record once, in folders by topic and broker date."""
     records = sources.read_topic(spark, source, kafka=kafka, max_files_per_trigger=max_files_per_trigger)
-    rows = ingest.archive_rows(ingest.distinct_records(records))
+    rows = ingest.archive_rows(ingest.distinct_records(records, within=dedupe_within))
     return _start(rows, "topic_archive", checkpoint, once=once, path=output, partition_by=["topic", "broker_date"])
 
 
@@ -299,12 +305,13 @@ def topic_window_counts(
     delay: str = WATERMARK_DELAY,
     kafka: Mapping[str, str] | None = None,
     max_files_per_trigger: int | None = None,
+    dedupe_within: str | None = None,
     once: bool = False,
 ) -> StreamingQuery:
     """Watermarked window counts of decoded topic transactions, late records dropped."""
     use_utc(spark)
     records = sources.read_topic(spark, source, kafka=kafka, max_files_per_trigger=max_files_per_trigger)
-    records = ingest.distinct_records(records.filter(F.col("topic") == topic))
+    records = ingest.distinct_records(records.filter(F.col("topic") == topic), within=dedupe_within)
     texts = records.select(F.decode("value", "UTF-8").alias("text"))
     txns = decode_text(texts, [], F.col("text")).filter(F.col("reason").isNull()).select("account_id", "ts_ms")
     table = UpsertTable(counts, KEYS, snapshot_every=SNAPSHOT_EVERY)
@@ -395,13 +402,14 @@ def topic_count_job(
     window: str = WINDOW,
     kafka: Mapping[str, str] | None = None,
     max_files_per_trigger: int | None = None,
+    dedupe_within: str | None = None,
     once: bool = False,
 ) -> list[StreamingQuery]:
     """Final window counts of decoded ``topic`` records, however late; undecodable values
     are recorded in ``rejects``."""
     use_utc(spark)
     records = sources.read_topic(spark, source, kafka=kafka, max_files_per_trigger=max_files_per_trigger)
-    records = ingest.distinct_records(records.filter(F.col("topic") == topic))
+    records = ingest.distinct_records(records.filter(F.col("topic") == topic), within=dedupe_within)
     texts = records.select("topic", "partition", "offset", F.decode("value", "UTF-8").alias("text"))
     decoded = decode_text(texts, ["topic", "partition", "offset", "text"], F.col("text"))
     good = decoded.filter(F.col("reason").isNull())
@@ -425,11 +433,12 @@ def topic_fraud_job(
     large: float = LARGE_AMOUNT,
     kafka: Mapping[str, str] | None = None,
     max_files_per_trigger: int | None = None,
+    dedupe_within: str | None = None,
     once: bool = False,
 ) -> StreamingQuery:
     """The fraud rule over decoded ``topic`` records in broker arrival order per account."""
     records = sources.read_topic(spark, source, kafka=kafka, max_files_per_trigger=max_files_per_trigger)
-    records = ingest.distinct_records(records.filter(F.col("topic") == topic))
+    records = ingest.distinct_records(records.filter(F.col("topic") == topic), within=dedupe_within)
     texts = records.select("topic", "partition", "offset", "timestamp", F.decode("value", "UTF-8").alias("text"))
     txns = decode_text(texts, ["topic", "partition", "offset", "timestamp"], F.col("text")).filter(
         F.col("reason").isNull()

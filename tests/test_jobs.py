@@ -169,3 +169,13 @@ def test_command_line_runs_jobs(spark, scratch):
     assert spark.read.parquet(f"{scratch}/alerts").count() == 1
     jobs.main(["file-ingest", "--source", root, "--output", f"{scratch}/docs", "--rejects", f"{scratch}/rej"])
     assert spark.read.parquet(f"{scratch}/rej").count() == 1
+
+
+def test_bounded_dedupe_drops_copies_within_the_delay(spark, odd_dir, scratch):
+    records = tables.topic_records(spark, odd_dir)
+    land_topic(spark, records, f"{scratch}/in", 3)
+    run(jobs.topic_raw_archive(spark, source=f"{scratch}/in", output=f"{scratch}/out", checkpoint=f"{scratch}/cp",
+                               dedupe_within="1 hour", max_files_per_trigger=1, once=True))
+    archived = spark.read.parquet(f"{scratch}/out")
+    keys = ["topic", "partition", "offset"]
+    assert archived.count() == archived.select(*keys).distinct().count() == records.select(*keys).distinct().count()

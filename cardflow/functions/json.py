@@ -54,8 +54,11 @@ def clean_text(text: str | Column) -> Column:
 
 
 def utf8_text(value: str | Column) -> Column:
-    """Decode a binary message value as UTF-8 text (null stays null)."""
-    return F.decode(col_of(value), "UTF-8")
+    """Decode a binary message value as UTF-8 text (null stays null).
+
+    Invalid byte sequences become U+FFFD instead of failing the job.
+    """
+    return F.make_valid_utf8(col_of(value).cast("string"))
 
 
 def _raw_fields(clean: Column, fields: Sequence[str]) -> Column:

@@ -28,6 +28,7 @@ from cardflow.defaults import (
     WATERMARK_DELAY,
     WINDOW,
 )
+from cardflow.functions.json import utf8_text
 from cardflow.operators import documents
 from cardflow.operators.decode import LINE_KEY, decode_text
 from cardflow.operators.render import transaction_json
@@ -312,7 +313,7 @@ def topic_window_counts(
     use_utc(spark)
     records = sources.read_topic(spark, source, kafka=kafka, max_files_per_trigger=max_files_per_trigger)
     records = ingest.distinct_records(records.filter(F.col("topic") == topic), within=dedupe_within)
-    texts = records.select(F.decode("value", "UTF-8").alias("text"))
+    texts = records.select(utf8_text("value").alias("text"))
     txns = decode_text(texts, [], F.col("text")).filter(F.col("reason").isNull()).select("account_id", "ts_ms")
     table = UpsertTable(counts, KEYS, snapshot_every=SNAPSHOT_EVERY)
     windowed = watermarked_counts(txns, window=window, delay=delay)
@@ -410,7 +411,7 @@ def topic_count_job(
     use_utc(spark)
     records = sources.read_topic(spark, source, kafka=kafka, max_files_per_trigger=max_files_per_trigger)
     records = ingest.distinct_records(records.filter(F.col("topic") == topic), within=dedupe_within)
-    texts = records.select("topic", "partition", "offset", F.decode("value", "UTF-8").alias("text"))
+    texts = records.select("topic", "partition", "offset", utf8_text("value").alias("text"))
     decoded = decode_text(texts, ["topic", "partition", "offset", "text"], F.col("text"))
     good = decoded.filter(F.col("reason").isNull())
     bad = decoded.filter(F.col("reason").isNotNull()).select("topic", "partition", "offset", "text", "reason")
@@ -439,7 +440,7 @@ def topic_fraud_job(
     """The fraud rule over decoded ``topic`` records in broker arrival order per account."""
     records = sources.read_topic(spark, source, kafka=kafka, max_files_per_trigger=max_files_per_trigger)
     records = ingest.distinct_records(records.filter(F.col("topic") == topic), within=dedupe_within)
-    texts = records.select("topic", "partition", "offset", "timestamp", F.decode("value", "UTF-8").alias("text"))
+    texts = records.select("topic", "partition", "offset", "timestamp", utf8_text("value").alias("text"))
     txns = decode_text(texts, ["topic", "partition", "offset", "timestamp"], F.col("text")).filter(
         F.col("reason").isNull()
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardflow.functions.json import utf8_text
 from cardflow.operators.decode import RECORD_KEY, accepted_records
 
 PARTITION_KEY = ["topic", "partition"]
@@ -111,7 +112,7 @@ def duplicate_ids(records: DataFrame) -> DataFrame:
 def key_mismatch(records: DataFrame) -> DataFrame:
     """Accepted records whose message key is not the account id's decimal digits."""
     decoded = accepted_records(records)
-    key_text = F.decode(F.col("key"), "UTF-8")
+    key_text = utf8_text("key")
     digits = F.col("account_id").cast("string")
     matches = key_text.rlike("^[0-9]+$") & (key_text == digits)
     return decoded.filter(~F.coalesce(matches, F.lit(False))).select(

@@ -188,3 +188,17 @@ def threshold_grid(
         _ratio(F.col("true_alerts"), F.col("alerts")).alias("precision"),
         _ratio(F.col("true_alerts"), total_fraud).alias("recall"),
     )
+
+
+def recall_by_reason(alerts: DataFrame, chargebacks: DataFrame, feed: DataFrame) -> DataFrame:
+    """Per chargeback reason: reported feed transactions, how many the rule alerted on, recall.
+
+    A transaction reported under several reasons counts once under each;
+    a null reason is its own group.
+    """
+    reported = chargebacks.select("seq", "reason").distinct().join(feed.select("seq"), "seq", "left_semi")
+    caught = reported.join(alerts.select("seq", F.lit(True).alias("_alerted")), "seq", "left")
+    return caught.groupBy("reason").agg(
+        F.count(F.lit(1)).alias("reported"),
+        F.count(F.col("_alerted")).alias("alerted"),
+    ).withColumn("recall", F.col("alerted") / F.col("reported"))

@@ -159,6 +159,12 @@ def fraud_rule_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fraud.rule_evaluation(fraud.feed_alerts(feed), labels)
 
 
+def rule_recall_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each kind of reported fraud the default rule catches."""
+    feed = tables.feed(spark, tables_dir)
+    return fraud.recall_by_reason(fraud.feed_alerts(feed), tables.chargebacks(spark, tables_dir), feed)
+
+
 GRID_SMALL = (0.5, 1.0, 2.0, 5.0)
 GRID_LARGE = (200.0, 500.0, 1000.0, 2000.0)
 
@@ -357,3 +363,10 @@ def fraud_scorer_train(spark: SparkSession, tables_dir: str, cut_ms: int = SCORI
     return train_and_score(
         tables.feed(spark, tables_dir), tables.chargebacks(spark, tables_dir), cut_ms
     )
+
+RULE_RECALL_BY_REASON_SQL = f"""
+WITH a AS ({_alerts_sql()}),
+r AS (SELECT DISTINCT c.seq, c.reason FROM chargebacks c JOIN txn_feed f ON f.seq = c.seq)
+SELECT r.reason, count(*) AS reported, count(a.seq) AS alerted, count(a.seq) / count(*) AS recall
+FROM r LEFT JOIN a ON a.seq = r.seq GROUP BY r.reason
+"""

@@ -23,6 +23,7 @@ CASES = [
     (feed.reported_transactions, feed.REPORTED_TRANSACTIONS_SQL),
     (feed.fraud_rule_evaluation, feed.FRAUD_RULE_EVALUATION_SQL),
     (feed.fraud_threshold_grid, feed.FRAUD_THRESHOLD_GRID_SQL),
+    (feed.rule_recall_by_reason, feed.RULE_RECALL_BY_REASON_SQL),
     (events.events_window_counts, events.EVENTS_WINDOW_COUNTS_SQL),
     (events.events_fraud_alerts, events.EVENTS_FRAUD_ALERTS_SQL),
     (topic.topic_offset_gaps, topic.TOPIC_OFFSET_GAPS_SQL),

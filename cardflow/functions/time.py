@@ -13,26 +13,31 @@ from pyspark.sql import functions as F
 
 DAY_MS = 24 * 60 * 60 * 1000
 
+# Largest epoch-ms magnitude a timestamp (microseconds in 64 bits) can hold.
+MAX_TIMESTAMP_MS = (2**63 - 1) // 1000
+
 
 def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def millis_to_timestamp(ms: str | Column) -> Column:
-    """Epoch milliseconds to a ``TimestampType`` value (UTC)."""
-    return F.timestamp_millis(col_of(ms))
+    """Epoch milliseconds to a ``TimestampType`` value (UTC); null beyond the timestamp range
+    rather than an error, so one absurd record cannot fail a job."""
+    ms = col_of(ms)
+    return F.when(ms.between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS), F.timestamp_millis(ms))
 
 
 def window_start_ms(ms: str | Column, size_ms: int) -> Column:
     """Start, in epoch ms, of the epoch-aligned window of ``size_ms`` holding ``ms``."""
     ms = col_of(ms)
-    return ms - F.pmod(ms, F.lit(size_ms))
+    return F.try_subtract(ms, F.pmod(ms, F.lit(size_ms)))
 
 
 def window_bounds(ms: str | Column, size_ms: int) -> tuple[Column, Column]:
     """``(window_start, window_end)`` timestamps of the tumbling window holding ``ms``."""
     start = window_start_ms(ms, size_ms)
-    return millis_to_timestamp(start), millis_to_timestamp(start + F.lit(size_ms))
+    return millis_to_timestamp(start), millis_to_timestamp(F.try_add(start, F.lit(size_ms)))
 
 
 def utc_day(ms: str | Column) -> Column:

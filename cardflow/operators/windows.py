@@ -18,7 +18,7 @@ from cardflow.operators.fraud import is_large, is_small
 
 def _with_bounds(df: DataFrame, size_ms: int) -> DataFrame:
     return df.withColumn("window_start", millis_to_timestamp("_start")).withColumn(
-        "window_end", millis_to_timestamp(F.col("_start") + F.lit(size_ms))
+        "window_end", millis_to_timestamp(F.try_add(F.col("_start"), F.lit(size_ms)))
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.defaults import LARGE_AMOUNT, SMALL_AMOUNT, WATERMARK_DELAY_MS, WINDOW_MS
-from cardflow.functions.time import DAY_MS, utc_day
+from cardflow.functions.time import DAY_MS, utc_day, window_start_ms
 from cardflow.operators import fraud, sketches, windows
 from cardflow.operators.sequence import max_before
 from cardflow.sources import tables
@@ -109,11 +109,9 @@ def alert_window_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     start): a key join between two aggregates, never a join of rows.
     """
     feed = tables.feed(spark, tables_dir)
-    alerts = fraud.feed_alerts(feed, extra=["ts_ms"]).withColumn(
-        "_start", F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(WINDOW_MS))
-    )
+    alerts = fraud.feed_alerts(feed, extra=["ts_ms"]).withColumn("_start", window_start_ms("ts_ms", WINDOW_MS))
     counts = (
-        feed.withColumn("_start", F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(WINDOW_MS)))
+        feed.withColumn("_start", window_start_ms("ts_ms", WINDOW_MS))
         .groupBy("account_id", "_start")
         .agg(F.count(F.lit(1)).alias("window_count"))
     )

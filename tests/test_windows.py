@@ -44,3 +44,10 @@ def test_sums_propagate_nan_and_refunds(spark):
     )
     got = {r["account_id"]: r["amount_sum"] for r in windows.window_amount_sums(df).collect()}
     assert got[1] == 6.0 and got[2] != got[2]
+
+
+def test_extreme_times_do_not_fail_the_job(spark):
+    # Made-up decoded times at the edges of the 64-bit range.
+    df = spark.createDataFrame([(9223372036854775000, 1), (-9223372036854775000, 1), (0, 1)], "ts_ms long, account_id long")
+    rows = windows.window_counts(df).collect()
+    assert sum(r["txn_count"] for r in rows) == 3

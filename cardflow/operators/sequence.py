@@ -50,20 +50,29 @@ def with_previous(
     ``order`` must be a total order within a key, up to rows that are
     identical in every carried column.  ``chunk`` must never decrease along
     ``order``; it only matters for keys with more than ``hot_rows`` rows.
-    The hot-key list has at most ``rows / hot_rows`` entries (about half a
-    million keys for 2 * 10^12 rows at the default), so it is broadcast.  The
-    per-chunk summary is joined without a hint: adaptive execution broadcasts
-    it when its measured size is small and joins it on the window's own
-    partitioning otherwise.
+
+    The hot keys are counted first (a map-side combined aggregate).  There
+    are at most ``rows / hot_rows`` of them (about half a million for
+    2 * 10^12 rows at the default), so the list is collected and broadcast.
+    Without hot keys the result is a plain ``lag`` over one shuffle by key.
+    With them, the per-chunk summary is joined without a hint: adaptive
+    execution broadcasts it when its measured size is small and joins it on
+    the window's own partitioning otherwise.
     """
     keys = list(keys)
     order_cols = _cols(order)
-    hot = (
-        df.groupBy(*keys)
-        .count()
-        .filter(F.col("count") > hot_rows)
-        .select(*keys, F.lit(True).alias(_HOT))
+    # Hot keys: at most rows / hot_rows of them, so collecting the list is bounded.
+    hot_list = (
+        df.groupBy(*keys).count().filter(F.col("count") > hot_rows).select(*keys).collect()
     )
+    if not hot_list:
+        plain = Window.partitionBy(*keys).orderBy(*order_cols)
+        out = df
+        for c in carry:
+            out = out.withColumn(prefix + c, F.lag(c).over(plain))
+        return out
+    key_schema = df.select(*keys).schema
+    hot = df.sparkSession.createDataFrame(hot_list, key_schema).withColumn(_HOT, F.lit(True))
     tagged = (
         df.join(F.broadcast(hot), keys, "left")
         .withColumn(_HOT, F.coalesce(F.col(_HOT), F.lit(False)))

@@ -34,27 +34,6 @@ def window_start_ms(ms: str | Column, size_ms: int) -> Column:
     return F.try_subtract(ms, F.pmod(ms, F.lit(size_ms)))
 
 
-def window_bounds(ms: str | Column, size_ms: int) -> tuple[Column, Column]:
-    """``(window_start, window_end)`` timestamps of the tumbling window holding ``ms``."""
-    start = window_start_ms(ms, size_ms)
-    return millis_to_timestamp(start), millis_to_timestamp(F.try_add(start, F.lit(size_ms)))
-
-
 def utc_day(ms: str | Column) -> Column:
     """UTC calendar date of an epoch-ms time."""
     return F.to_date(millis_to_timestamp(ms))
-
-
-def parse_duration_ms(text: str) -> int:
-    """Milliseconds in a duration such as ``"2 minutes"`` or ``"1 day"``."""
-    amount, unit = text.split()
-    unit = unit.lower().rstrip("s")
-    scale = {
-        "millisecond": 1,
-        "second": 1000,
-        "minute": 60_000,
-        "hour": 3_600_000,
-        "day": DAY_MS,
-        "week": 7 * DAY_MS,
-    }[unit]
-    return int(float(amount) * scale)

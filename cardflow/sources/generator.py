@@ -62,16 +62,28 @@ def synthetic_transactions(
 
 def synthetic_stream(
     spark: SparkSession,
-    rows_per_second: int,
+    rows_per_batch: int,
     *,
     accounts: int = 1000,
     hot_share: float = 0.1,
+    start_ms: int = 1_709_251_200_000,
+    millis_per_batch: int = 1000,
     seed: int = 42,
 ) -> DataFrame:
-    """The same kind of feed as an unbounded stream driven by Spark's rate source;
-    event time is the rate source's own timestamp."""
+    """The same feed as an unbounded stream from Spark's ``rate-micro-batch`` source.
+
+    Each micro-batch carries ``rows_per_batch`` rows; event time starts at
+    ``start_ms`` and advances ``millis_per_batch`` per batch, so a replayed
+    batch yields the same rows.
+    """
     account, amount = _account_and_amount(seed, accounts, hot_share)
-    rate = spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
+    rate = (
+        spark.readStream.format("rate-micro-batch")
+        .option("rowsPerBatch", rows_per_batch)
+        .option("startTimestamp", start_ms)
+        .option("advanceMillisPerBatch", millis_per_batch)
+        .load()
+    )
     return rate.select(F.col("value").alias("id"), "timestamp").select(
         F.col("id").alias("seq"), account, F.unix_millis("timestamp").alias("ts_ms"), amount
     )

@@ -179,3 +179,21 @@ def test_bounded_dedupe_drops_copies_within_the_delay(spark, odd_dir, scratch):
     archived = spark.read.parquet(f"{scratch}/out")
     keys = ["topic", "partition", "offset"]
     assert archived.count() == archived.select(*keys).distinct().count() == records.select(*keys).distinct().count()
+
+
+def test_synthetic_stream_feeds_the_detector(spark, scratch):
+    from cardflow.sources.generator import synthetic_stream
+    from cardflow.streaming.fraud import detect_stream
+
+    stream = synthetic_stream(spark, 2000, accounts=20, seed=5)
+    q = (detect_stream(stream, state_buckets=4).writeStream.format("parquet")
+         .option("path", f"{scratch}/alerts").option("checkpointLocation", f"{scratch}/cp")
+         .trigger(processingTime="1 second").start())
+    try:
+        deadline = time.time() + 120
+        while time.time() < deadline and len([p for p in q.recentProgress if p["numInputRows"] > 0]) < 2:
+            time.sleep(1)
+    finally:
+        q.stop()
+    batches = [p for p in q.recentProgress if p["numInputRows"] > 0]
+    assert len(batches) >= 2 and all(p["numInputRows"] == 2000 for p in batches)

@@ -30,10 +30,18 @@ def insert_new(
     *,
     partition_by: Sequence[str] = (),
 ) -> None:
-    """Append the rows whose ``keys`` are not yet in the table at ``path``."""
+    """Append the rows whose ``keys`` are not yet in the table at ``path``.
+
+    The table's keys are first narrowed to those of the incoming rows with a
+    semi join (the incoming side is small: adaptive execution broadcasts it
+    and the table's key column is scanned without a shuffle), then the
+    incoming rows are anti-joined with that narrowed set.
+    """
+    keys = list(keys)
     if _exists(spark, path):
-        known = spark.read.parquet(path).select(*keys)
-        rows = rows.join(known, list(keys), "left_anti")
+        incoming = rows.select(*keys).distinct()
+        known = spark.read.parquet(path).select(*keys).join(incoming, keys, "left_semi")
+        rows = rows.join(known, keys, "left_anti")
     writer = rows.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -16,28 +16,34 @@ def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: offset range, distinct records, missing and repeated offsets."""
     return topics.offset_gaps(tables.topic_records(spark, tables_dir))
 
 
 def topic_redelivered_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic records the export delivered more than once, with their number of copies."""
     return topics.redelivered(tables.topic_records(spark, tables_dir))
 
 
 def topic_partition_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per consumer group and partition: current commit, log range and records still to read."""
     return topics.partition_lag(
         tables.group_offsets(spark, tables_dir), tables.topic_records(spark, tables_dir)
     )
 
 
 def duplicate_transaction_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction ids carried by several topic records, and how many distinct versions they have."""
     return topics.duplicate_ids(tables.topic_records(spark, tables_dir))
 
 
 def topic_key_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded topic records whose message key is not the account id's decimal digits."""
     return topics.key_mismatch(tables.topic_records(spark, tables_dir))
 
 
 def account_partition_spread(spark: SparkSession, tables_dir: str, topic: str = TOPIC) -> DataFrame:
+    """Accounts whose records of ``topic`` sit in more than one partition."""
     return topics.partition_spread(tables.topic_records(spark, tables_dir), topic)
 
 

@@ -104,9 +104,13 @@ def flag_state(feed: DataFrame, *, small: float = SMALL_AMOUNT) -> DataFrame:
 
 
 def fraud_labels(chargebacks: DataFrame, feed: DataFrame) -> DataFrame:
-    """Distinct reported ``seq`` values that exist in the feed (one row each)."""
+    """Distinct reported ``seq`` values that exist in the feed (one row each).
+
+    The feed drives the semi join (``seq`` is unique in it), so the small
+    report list is the side adaptive execution can broadcast.
+    """
     reported = chargebacks.select("seq").distinct()
-    return reported.join(feed.select("seq"), "seq", "left_semi")
+    return feed.select("seq").join(reported, "seq", "left_semi")
 
 
 def reported_transactions(chargebacks: DataFrame, feed: DataFrame) -> DataFrame:
@@ -196,7 +200,7 @@ def recall_by_reason(alerts: DataFrame, chargebacks: DataFrame, feed: DataFrame)
     A transaction reported under several reasons counts once under each;
     a null reason is its own group.
     """
-    reported = chargebacks.select("seq", "reason").distinct().join(feed.select("seq"), "seq", "left_semi")
+    reported = feed.select("seq").join(chargebacks.select("seq", "reason").distinct(), "seq")
     caught = reported.join(alerts.select("seq", F.lit(True).alias("_alerted")), "seq", "left")
     return caught.groupBy("reason").agg(
         F.count(F.lit(1)).alias("reported"),

@@ -134,3 +134,14 @@ def test_quarantine_and_reject_reports_match_python(spark, odd_dir):
             want_lines[(r["path"], reason)] = (n + 1, r["line_no"] if first is None else min(first, r["line_no"]))
     got_lines = {(r["path"], r["reason"]): (r["lines"], r["first_line_no"]) for r in file_reject_reasons(spark, odd_dir).collect()}
     assert got_lines == want_lines
+
+
+def test_decoding_before_or_after_dropping_copies_agrees(spark, odd_dir):
+    records = tables.topic_records(spark, odd_dir)
+    cols = ["topic", "partition", "offset", "reason", "account_id", "ts_ms", "amount", "id"]
+    first = decode.decode_records(records, with_id=True, decode_first=True)
+    later = decode.decode_records(records, with_id=True, decode_first=False)
+    assert sorted(map(repr, first.select(*cols).collect())) == sorted(map(repr, later.select(*cols).collect()))
+    bad_first = first.filter("reason is not null").select("offset", "text").collect()
+    bad_later = later.filter("reason is not null").select("offset", "text").collect()
+    assert sorted(map(repr, bad_first)) == sorted(map(repr, bad_later))

@@ -40,10 +40,25 @@ from cardflow.streaming.sinks import UpsertTable
 from cardflow.streaming.windows import KEYS, running_counts, watermarked_counts
 
 
-# State rows for the fraud detectors: enough buckets to spread over a large
-# cluster's state partitions, few enough that each micro-batch pays the Python
-# state API's per-group cost a bounded number of times.
-STATE_BUCKETS = 1024
+# The fraud detectors group accounts into state buckets: twice the shuffle
+# partitions at a job's first start, so every state partition has work while a
+# micro-batch pays the Python state API's per-group cost a bounded number of
+# times.  The count is recorded beside the checkpoint and reused on restart,
+# because flags must stay in the bucket they were written to.
+AUTO = "auto"
+
+
+def state_buckets_for(spark: SparkSession, checkpoint: str, requested) -> int | None:
+    """Resolve ``requested`` (an int, ``None`` for one state row per account, or
+    ``"auto"``) to the bucket count this checkpoint uses."""
+    if requested != AUTO:
+        return requested
+    path = f"{checkpoint}/state_buckets"
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    if not marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker):
+        buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).first()["buckets"]
 
 # Upsert tables fold their change log into a snapshot this often (micro-batches).
 SNAPSHOT_EVERY = 50
@@ -100,22 +115,24 @@ def fraud_alert_job(
     small: float = SMALL_AMOUNT,
     large: float = LARGE_AMOUNT,
     max_files_per_trigger: int | None = None,
-    state_buckets: int | None = STATE_BUCKETS,
+    state_buckets: int | str | None = AUTO,
     once: bool = False,
 ) -> list[StreamingQuery]:
     """Alerts on typed transactions landing in ``source``, appended to ``alerts``.
 
     Per-account flags live in the checkpoint's state store and survive
     restarts together with the source progress.  ``state_buckets`` groups
-    accounts into that many state rows (``None`` keeps one row per account);
-    it is fixed by the checkpoint and cannot change on restart.
+    accounts into that many state rows (``None`` keeps one row per account,
+    ``"auto"`` picks and records a count at first start); it is fixed by the
+    checkpoint and cannot change on restart.
     """
     use_utc(spark)
     txns = sources.read_feed_files(spark, source, max_files_per_trigger=max_files_per_trigger)
     queries = []
     if prints:
         queries.append(print_sink(txns, prints, f"{checkpoint}/print", once=once))
-    found = detect_stream(txns, small=small, large=large, state_buckets=state_buckets)
+    buckets = state_buckets_for(spark, checkpoint, state_buckets)
+    found = detect_stream(txns, small=small, large=large, state_buckets=buckets)
     queries.append(_start(found, "fraud_alerts", f"{checkpoint}/alerts", once=once, path=alerts))
     return queries
 
@@ -451,9 +468,9 @@ def topic_fraud_job(
         output=("topic", "partition", "offset", "account_id", "amount", "prev_offset", "prev_amount"),
         small=small,
         large=large,
-        state_buckets=STATE_BUCKETS,
+        state_buckets=state_buckets_for(spark, checkpoint, AUTO),
     )
-    return _start(found, "topic_fraud_alerts", checkpoint, once=once, path=alerts)
+    return _start(found, "topic_fraud_alerts", f"{checkpoint}/alerts", once=once, path=alerts)
 
 
 def file_fraud_job(
@@ -477,9 +494,9 @@ def file_fraud_job(
         output=("path", "line_no", "account_id", "amount", "prev_path", "prev_line_no", "prev_amount"),
         small=small,
         large=large,
-        state_buckets=STATE_BUCKETS,
+        state_buckets=state_buckets_for(spark, checkpoint, AUTO),
     )
-    return _start(found, "file_fraud_alerts", checkpoint, once=once, path=alerts)
+    return _start(found, "file_fraud_alerts", f"{checkpoint}/alerts", once=once, path=alerts)
 
 
 def transaction_file_load(spark: SparkSession, *, source: str, table: str, quarantine: str) -> None:

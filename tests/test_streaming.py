@@ -121,3 +121,19 @@ def test_upsert_snapshots_bound_reads_and_keep_results(spark, scratch):
     table.write_batch(spark.createDataFrame([(2, 5)], "k int, v int"), 3)
     assert table._latest_snapshot(spark) == 3
     assert sorted(tuple(r) for r in table.read(spark).collect()) == [(1, 9), (2, 5), (3, 1)]
+
+
+def test_bucket_count_is_kept_across_restarts(spark, scratch):
+    land(f"{scratch}/in", [[(1, 1, 0, 0.5), (2, 2, 0, 0.5)]])
+    args = dict(source=f"{scratch}/in", alerts=f"{scratch}/alerts", checkpoint=f"{scratch}/cp", once=True)
+    run(jobs.fraud_alert_job(spark, **args))
+    first = jobs.state_buckets_for(spark, f"{scratch}/cp", jobs.AUTO)
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        land(f"{scratch}/in", [[(3, 1, 1, 700.0), (4, 2, 1, 800.0)]], start=1)
+        run(jobs.fraud_alert_job(spark, **args))
+        assert jobs.state_buckets_for(spark, f"{scratch}/cp", jobs.AUTO) == first
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    got = sorted((r["seq"], r["prev_seq"]) for r in spark.read.parquet(f"{scratch}/alerts").collect())
+    assert got == [(3, 1), (4, 2)]

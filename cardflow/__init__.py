@@ -8,4 +8,12 @@ resumes streaming jobs from checkpoints.  Every operator is a plain
 Catalyst plans it and the same code serves batch and streaming input.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run in Python workers (mapInPandas, applyInPandasWithState)
+# are shipped by value, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["defaults"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.defaults import LARGE_AMOUNT, SMALL_AMOUNT, WATERMARK_DELAY_MS, WINDOW_MS
+from cardflow.defaults import WATERMARK_DELAY_MS, WINDOW_MS
 from cardflow.functions.time import DAY_MS, utc_day, window_start_ms
 from cardflow.operators import fraud, sketches, windows
 from cardflow.operators.sequence import max_before

@@ -558,6 +558,14 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--skip-bad", action="store_true")
     p = stream("topic-counts", "counts", "rejects")
     p.add_argument("--topic", default=TOPIC)
+    p = stream("topic-ingest-resumable", "offsets", "output")
+    p.add_argument("--topic", default=TOPIC)
+    p.add_argument("--group", default=GROUP)
+    p.add_argument("--skip-bad", action="store_true")
+    p = stream("topic-tail", "output")
+    p.add_argument("--topic", default=TOPIC)
+    p = stream("topic-window-counts", "counts")
+    p.add_argument("--topic", default=TOPIC)
     p = stream("topic-fraud", "alerts")
     p.add_argument("--topic", default=TOPIC)
     stream("topic-load", "table", "quarantine")
@@ -593,6 +601,15 @@ def main(argv: list[str] | None = None) -> None:
         qs = topic_json_ingest(spark, output=args.output, topic=args.topic, skip_bad=args.skip_bad, **common)
     elif args.job == "topic-archive":
         qs = topic_raw_archive(spark, output=args.output, **common)
+    elif args.job == "topic-ingest-resumable":
+        offsets = spark.read.parquet(args.offsets)
+        qs = topic_json_ingest_resumable(spark, offsets=offsets, output=args.output, topic=args.topic,
+                                         group=args.group, skip_bad=args.skip_bad, **common)
+    elif args.job == "topic-tail":
+        qs = topic_tail(spark, source=args.source, output=args.output, checkpoint=args.checkpoint,
+                        topic=args.topic, once=args.once)
+    elif args.job == "topic-window-counts":
+        qs = topic_window_counts(spark, counts=args.counts, topic=args.topic, **common)
     elif args.job == "topic-counts":
         qs = topic_count_job(spark, counts=args.counts, rejects=args.rejects, topic=args.topic, **common)
     elif args.job == "topic-fraud":

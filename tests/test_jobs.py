@@ -197,3 +197,12 @@ def test_synthetic_stream_feeds_the_detector(spark, scratch):
         q.stop()
     batches = [p for p in q.recentProgress if p["numInputRows"] > 0]
     assert len(batches) >= 2 and all(p["numInputRows"] == 2000 for p in batches)
+
+
+def test_command_line_topic_tail(spark, odd_dir, scratch):
+    records = tables.topic_records(spark, odd_dir)
+    land_topic(spark, records, f"{scratch}/in", 2)
+    jobs.main(["topic-tail", "--source", f"{scratch}/in", "--output", f"{scratch}/out",
+               "--checkpoint", f"{scratch}/cp", "--once"])
+    # Everything present at the first start is behind the recorded log end.
+    assert spark.read.parquet(f"{scratch}/out").count() == 0

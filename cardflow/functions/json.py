@@ -194,6 +194,7 @@ _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def variant_type(v: Column) -> Column:
+    """Spark type name of a variant value, such as ``BIGINT`` or ``OBJECT<...>``."""
     return F.schema_of_variant(v)
 
 
@@ -219,6 +220,7 @@ def json_kind(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
+    """Whether a parsed document is a JSON object (false for null)."""
     return F.coalesce(variant_type(v).startswith("OBJECT"), F.lit(False))
 
 

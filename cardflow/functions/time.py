@@ -18,6 +18,7 @@ MAX_TIMESTAMP_MS = (2**63 - 1) // 1000
 
 
 def col_of(c: str | Column) -> Column:
+    """A column given by name or as a column."""
     return F.col(c) if isinstance(c, str) else c
 
 

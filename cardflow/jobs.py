@@ -138,6 +138,7 @@ def fraud_alert_job(
 
 
 def decoded_lines(lines: DataFrame) -> DataFrame:
+    """File lines with their lenient decode: reason (null when accepted) and typed fields."""
     return decode_text(lines, [*LINE_KEY, "line"], F.col("line"))
 
 
@@ -525,6 +526,7 @@ def _await(queries) -> None:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Command-line entry point: ``python -m cardflow.jobs <job> [options]``."""
     parser = argparse.ArgumentParser(prog="cardflow.jobs", description=__doc__)
     sub = parser.add_subparsers(dest="job", required=True)
 

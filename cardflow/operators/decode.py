@@ -141,6 +141,7 @@ def decode_records(
 
 
 def accepted_records(records: DataFrame, *, with_id: bool = False) -> DataFrame:
+    """Topic records the lenient rule accepts, each address once."""
     return decode_records(records, with_id=with_id).filter(F.col("reason").isNull())
 
 

@@ -58,6 +58,7 @@ def alert_condition(
     time: str = "ts_ms",
     prev_time: str = "prev_ts_ms",
 ) -> Column:
+    """The rule as a predicate on a row carrying its previous row's columns."""
     cond = is_small(F.col(prev_amount), small) & is_large(F.col(amount), large)
     if max_gap_ms is not None:
         cond = cond & ((F.col(time) - F.col(prev_time)) <= F.lit(max_gap_ms))

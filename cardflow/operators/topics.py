@@ -40,6 +40,7 @@ def offset_gaps(records: DataFrame) -> DataFrame:
 
 
 def redelivered(records: DataFrame) -> DataFrame:
+    """Record addresses delivered more than once, with their number of copies."""
     return offset_copies(records).filter(F.col("copies") > 1)
 
 
@@ -89,6 +90,7 @@ def partition_lag(offsets: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def with_usable_id(records: DataFrame) -> DataFrame:
+    """Accepted records whose ``id`` decodes to a 64-bit integer."""
     return accepted_records(records, with_id=True).filter(F.col("id").isNotNull())
 
 

@@ -44,12 +44,14 @@ def window_aggregate(
 
 
 def window_counts(txns: DataFrame, *, size_ms: int = WINDOW_MS, key: str = "account_id", time_ms: str = "ts_ms") -> DataFrame:
+    """Transactions per key and tumbling window: ``key, window_start, window_end, txn_count``."""
     return window_aggregate(
         txns, F.count(F.lit(1)).alias("txn_count"), size_ms=size_ms, key=key, time_ms=time_ms
     )
 
 
 def window_amount_sums(txns: DataFrame, *, size_ms: int = WINDOW_MS) -> DataFrame:
+    """Count and amount sum per account and window; a NaN amount makes the sum NaN."""
     return window_aggregate(
         txns,
         F.count(F.lit(1)).alias("txn_count"),
@@ -73,12 +75,14 @@ def window_totals(txns: DataFrame, *, size_ms: int = WINDOW_MS) -> DataFrame:
 
 
 def burst_windows(txns: DataFrame, *, min_count: int = 5, size_ms: int = WINDOW_MS) -> DataFrame:
+    """Account windows holding at least ``min_count`` transactions."""
     return window_counts(txns, size_ms=size_ms).filter(F.col("txn_count") >= min_count)
 
 
 def account_daily_activity(
     txns: DataFrame, *, small: float = SMALL_AMOUNT, large: float = LARGE_AMOUNT
 ) -> DataFrame:
+    """Per account and UTC day: count, amount sum, and small and large amounts."""
     amount = F.col("amount")
     return (
         txns.withColumn("day", utc_day("ts_ms"))

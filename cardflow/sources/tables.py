@@ -14,6 +14,7 @@ from cardflow.session import table_path, use_utc
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """A named Parquet table of the folder ``base``; pins the session zone to UTC."""
     use_utc(spark)
     return spark.read.parquet(table_path(base, name))
 
@@ -34,14 +35,17 @@ def transaction_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def person_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Landed person files, one row per line: ``path, line_no, line``."""
     return read_table(spark, base, "person_lines").select("path", "line_no", "line")
 
 
 def group_offsets(spark: SparkSession, base: str) -> DataFrame:
+    """History of consumer-group offset commits per topic partition."""
     return read_table(spark, base, "group_offsets")
 
 
 def chargebacks(spark: SparkSession, base: str) -> DataFrame:
+    """Fraud reports naming feed transactions by ``seq``."""
     return read_table(spark, base, "chargebacks")
 
 

@@ -38,6 +38,7 @@ def _counts(events: DataFrame, window: str, key: str) -> DataFrame:
 
 
 def with_event_time(txns: DataFrame, time_ms: str = "ts_ms") -> DataFrame:
+    """Add ``event_time``, the epoch-ms time as a UTC timestamp."""
     return txns.withColumn("event_time", millis_to_timestamp(time_ms))
 
 
@@ -49,6 +50,7 @@ def watermarked_counts(
     key: str = "account_id",
     time_ms: str = "ts_ms",
 ) -> DataFrame:
+    """Per-account window counts that drop rows of windows the watermark has closed."""
     events = with_event_time(txns, time_ms).withWatermark("event_time", delay)
     return _counts(events, window, key)
 
@@ -56,4 +58,5 @@ def watermarked_counts(
 def running_counts(
     txns: DataFrame, *, window: str = WINDOW, key: str = "account_id", time_ms: str = "ts_ms"
 ) -> DataFrame:
+    """Per-account window counts with every window kept open (no row is late)."""
     return _counts(with_event_time(txns, time_ms), window, key)

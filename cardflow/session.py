@@ -37,20 +37,6 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder for checkpoints and intermediate tables.
-
-    Read from ``spark.checkpoint.dir``; a job never invents a machine-local
-    folder, because executors on other hosts could not see it.
-    """
-    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
-        )
-    return path.rstrip("/")
-
-
 def table_path(base: str, name: str) -> str:
     """Path of a named Parquet table inside a folder of tables."""
     return os.path.join(base, f"{name}.parquet")

@@ -34,8 +34,13 @@ COVERS = {
     57: (0, 1, 3, 13, 32, 36, 43, 52),
 }
 
-SPAN = pa.schema([("hash", pa.int64()), ("check", pa.int32()), ("doc", pa.int64()), ("start", pa.int32()), ("stop", pa.int32()), ("known", pa.bool_())])
-SPAN_DDL = "hash long, check int, doc long, start int, stop int, known boolean"
+#: Anchors only point to candidates, so 48 bits of their hashes are enough.
+ANCHOR_SHIFT = U64(16)
+
+#: ``run`` is 0 where the place ``start`` asks for partners, the length of a run of places
+#: known to repeat, or -1 where a hash only answers others.
+SPAN = pa.schema([("hash", pa.int64()), ("doc", pa.int64()), ("start", pa.int32()), ("run", pa.int32())])
+SPAN_DDL = "hash long, doc long, start int, run int"
 
 
 def pick_period(length: int) -> int:
@@ -44,7 +49,7 @@ def pick_period(length: int) -> int:
     return max(fitting, default=1)
 
 
-def _spans(doc_ids: np.ndarray, doc: np.ndarray, start: np.ndarray, hashes: np.ndarray, checks: np.ndarray) -> pa.RecordBatch:
+def _spans(doc_ids: np.ndarray, doc: np.ndarray, start: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
     """Rows for the hashes of one batch.
 
     A hash found once asks whether other batches have it.  One found more
@@ -57,7 +62,8 @@ def _spans(doc_ids: np.ndarray, doc: np.ndarray, start: np.ndarray, hashes: np.n
     new[1:] = ordered[1:] != ordered[:-1]
     first = np.flatnonzero(new)
     many = np.diff(np.append(first, len(order))) > 1
-    single, spokesman = order[first[~many]], order[first[many]]
+    # In text order, so that equal ids lie side by side and compress.
+    single, spokesman = np.sort(order[first[~many]]), order[first[many]]
 
     repeats = np.ones(len(order), bool)
     repeats[single] = False
@@ -66,29 +72,26 @@ def _spans(doc_ids: np.ndarray, doc: np.ndarray, start: np.ndarray, hashes: np.n
     begins[1:] = (doc[at[1:]] != doc[at[:-1]]) | (start[at[1:]] != start[at[:-1]] + 1)
     head = np.flatnonzero(begins)
     tail = np.append(head[1:], len(at)) - 1
-    runs_doc, runs_start, runs_stop = doc_ids[doc[at[head]]], start[at[head]], start[at[tail]] + 1
+    runs_doc, runs_start = doc_ids[doc[at[head]]], start[at[head]]
     # Runs need no partner; any evenly spread value will do for their hash.
     spread = mix(runs_doc.astype(U64) + runs_start.astype(U64))
 
-    none = np.zeros(len(spokesman), np.int64)
     columns = [
         np.concatenate([hashes[single], hashes[spokesman], spread]).view(np.int64),
-        np.concatenate([checks[single], checks[spokesman], np.zeros(len(head), np.int32)]),
-        np.concatenate([doc_ids[doc[single]], none, runs_doc]),
-        np.concatenate([start[single], none, runs_start]).astype(np.int32),
-        np.concatenate([start[single] + 1, none, runs_stop]).astype(np.int32),
-        np.repeat([False, False, True], [len(single), len(spokesman), len(head)]),
+        np.concatenate([doc_ids[doc[single]], np.zeros(len(spokesman), np.int64), runs_doc]),
+        np.concatenate([start[single], np.zeros(len(spokesman), np.int64), runs_start]).astype(np.int32),
+        np.concatenate([np.zeros(len(single)), np.full(len(spokesman), -1), start[at[tail]] + 1 - runs_start]).astype(np.int32),
     ]
     return pa.record_batch([pa.array(c) for c in columns], schema=SPAN)
 
 
 def _repeated(spans: DataFrame) -> DataFrame:
     """Per document, the places whose hash occurs more than once: ``doc, starts, stops``."""
-    same = Window.partitionBy("hash", "check")
-    found = spans.withColumn("n", F.count(F.lit(1)).over(same)).filter(
-        (F.col("known") | (F.col("n") > 1)) & (F.col("stop") > F.col("start"))
+    found = spans.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("hash"))).filter(
+        (F.col("run") > 0) | ((F.col("run") == 0) & (F.col("n") > 1))
     )
-    return found.groupBy("doc").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
+    stop = F.col("start") + F.greatest("run", F.lit(1))
+    return found.groupBy("doc").agg(F.collect_list("start").alias("starts"), F.collect_list(stop).alias("stops"))
 
 
 def _covered(lengths: np.ndarray, doc: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
@@ -143,7 +146,7 @@ def _anchors(length: int):
             use &= counts[doc] >= length
             place = np.flatnonzero(use)
             hashes = run_hashes(rolling(words.hashes, 0xD6E8FEB86659FD93), place, anchor)
-            yield _spans(batch.column("doc").to_numpy(), doc[place], at[place], hashes, np.zeros(len(place), np.int32))
+            yield _spans(batch.column("doc").to_numpy(), doc[place], at[place], hashes >> ANCHOR_SHIFT)
 
     return find
 
@@ -162,8 +165,7 @@ def _extensions(length: int):
             at = np.arange(len(doc)) - words.first[doc]
             place = np.flatnonzero(near & (at + length <= counts[doc]))
             hashes = run_hashes(rolling(words.hashes, 0xD6E8FEB86659FD93), place, length)
-            checks = run_hashes(rolling(mix(words.hashes), 0xA0761D6478BD642F), place, length)
-            yield _spans(batch.column("doc").to_numpy(), doc[place], at[place], hashes, checks.astype(np.int32))
+            yield _spans(batch.column("doc").to_numpy(), doc[place], at[place], hashes)
 
     return extend
 
@@ -195,14 +197,18 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
     same words also start anywhere else, in another document or in the same one.
     Windows are judged on the input, so every copy goes, the first one too.
 
+    Windows are compared by 64-bit hashes; among 10^11 windows about one in 10^8
+    would be taken for a repeat by chance.
+
     Null has no words; documents shorter than a window are returned whole.
     Repeated rows are copies like any other.  Other columns are ignored; an
     empty table gives no rows.
     """
     keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("doc"), "text")
     anchors = _repeated(keyed.select("doc", "text").mapInArrow(_anchors(length), SPAN_DDL))
-    near = keyed.join(landed(anchors, "anchors"), "doc")
-    windows = landed(_repeated(near.select("doc", "text", "starts", "stops").mapInArrow(_extensions(length), SPAN_DDL)), "windows")
+    # Both joins take the same columns of the texts, so Spark shuffles them once.
+    near = keyed.join(landed(anchors, "anchors"), "doc").select(*keyed.columns, "starts", "stops")
+    windows = _repeated(near.mapInArrow(_extensions(length), SPAN_DDL))
     none = F.array().cast("array<int>")
     marked = keyed.join(windows, "doc", "left").select(
         "doc_id", "text", F.coalesce("starts", none).alias("starts"), F.coalesce("stops", none).alias("stops")

@@ -8,7 +8,9 @@ darts up to a rank that should fill all coordinates are thrown, so the cost
 follows the text's size, not size times coordinates.
 
 Signatures are cut into bands; texts that agree in a band share a bucket.
-Within a bucket texts are compared with its most connected member instead of
+Short bands find the few texts that resemble any other.  Only those get a longer
+signature with long bands, whose buckets stay small even where thousands of
+different texts share a passage.  Within a bucket texts are compared with its most connected member instead of
 with each other, groups are joined, and only members that no comparison has
 joined yet are compared further.  Every reported link is verified on the
 shingles themselves.
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.llm.landing import landed
@@ -31,8 +33,8 @@ from cardflow.llm.wordhash import U64, hash_words, mix, plain_bytes, rolling, ru
 SHINGLE_BITS = 44
 
 #: Another pass with one member per bucket is cheaper than comparing the rest
-#: of all buckets outright while that would take more pairs than this per text.
-PAIRS_PER_TEXT = 4
+#: of all buckets outright while that would look at more pairs than this per text.
+PAIRS_PER_TEXT = 1000
 
 
 def shingle_sets(texts: pa.Array, words_each: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -93,6 +95,18 @@ def dart_signatures(text: np.ndarray, element: np.ndarray, weight: np.ndarray, n
     return earliest
 
 
+def _band_column(earliest: np.ndarray, bands: int, rows: int) -> pa.Array:
+    """One hash for every band of ``rows`` coordinates, as a list per text."""
+    n = len(earliest)
+    ranks = earliest.view(U64).reshape(n, bands, rows)
+    keys = np.zeros((n, bands), U64)
+    for row in range(rows):
+        keys = mix(keys + ranks[:, :, row])
+    keys ^= mix(np.arange(bands, dtype=U64) + U64(1))
+    offsets = np.arange(n + 1, dtype=np.int32) * bands
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.reshape(-1).view(np.int64)))
+
+
 def _sketch(words_each: int, bands: int, rows: int, weighted: bool):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -105,19 +119,13 @@ def _sketch(words_each: int, bands: int, rows: int, weighted: bool):
             summed = np.concatenate([np.zeros(1, U64), np.cumsum(mix(element + U64(7)) * (count.astype(U64) if weighted else U64(1)))])
             first = np.searchsorted(text, np.arange(n + 1))
             node = mix(summed[first[1:]] - summed[first[:-1]] + size.astype(U64))
-            keys = np.full((n, bands), U64(0))
-            ranks = earliest.view(U64).reshape(n, bands, rows)
-            for row in range(rows):
-                keys = mix(keys + ranks[:, :, row])
-            keys ^= mix(np.arange(bands, dtype=U64) + U64(1))
-            offsets = np.arange(n + 1, dtype=np.int32) * bands
             yield pa.record_batch(
                 {
                     "doc_id": batch.column("doc_id"),
                     "key": batch.column("key"),
                     "node": pa.array(node.view(np.int64), mask=size == 0),
                     "size": pa.array(size, pa.int64()),
-                    "bands": pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.reshape(-1).view(np.int64))),
+                    "bands": _band_column(earliest, bands, rows),
                 }
             )
 
@@ -145,12 +153,35 @@ def _sets(words_each: int):
 
 
 def _elements(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    _, offsets, data = column.cast(pa.large_binary()).buffers()
+    column = column.cast(pa.large_binary())
+    _, offsets, data = column.buffers()
     bounds = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1] // 4
     pair = np.repeat(np.arange(len(column)), np.diff(bounds))
     return pair, np.frombuffer(data, np.uint32)[bounds[0] : bounds[-1]]
 
 
+def _fine_bands(bands: int, rows: int):
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "shingles", 1 << 20):
+            text, element = _elements(batch.column("shingles"))
+            size = np.bincount(text, minlength=len(batch))
+            earliest = dart_signatures(text, element.astype(U64), np.ones(len(text)), len(batch), bands * rows)
+            # One bit of every coordinate: equal for equal darts, else equal half of the time.
+            marks = np.packbits((mix(earliest.view(U64)) & U64(1)).astype(bool)[:, : bands * rows // 64 * 64], axis=1)
+            marks = np.ascontiguousarray(marks).view(np.int64)
+            offsets = np.arange(len(batch) + 1, dtype=np.int32) * marks.shape[1]
+            yield pa.record_batch(
+                {
+                    "node": batch.column("node"),
+                    "size": pa.array(size, pa.int64()),
+                    "bands": _band_column(earliest, bands, rows),
+                    "marks": pa.ListArray.from_arrays(pa.array(offsets), pa.array(marks.reshape(-1))),
+                }
+            )
+
+    return sketch
+
+
 def _compare(similarity: float):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "other", 8 << 20):
@@ -197,13 +228,21 @@ def _pairs(buckets: DataFrame, similarity: float) -> DataFrame:
     ).distinct()
 
 
-def _links(buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+def _may_match(marks: Column, other: Column, similarity: float) -> Column:
+    """Whether two texts' marks allow the similarity, with four standard deviations to spare."""
+    differ = F.aggregate(F.zip_with(marks, other, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda a, x: a + x)
+    bits = F.size(marks) * 64
+    expected = (1 - similarity) / 2
+    return differ <= bits * expected + 4 * F.sqrt(bits * expected * (1 - expected))
+
+
+def _links(buckets: DataFrame, sets: DataFrame, marks: DataFrame, similarity: float) -> DataFrame:
     """Links that join all nodes which a chain of similar bucket mates connects.
 
     ``buckets`` has ``bucket, node, size, crowd``, where ``crowd`` counts a node's
     bucket mates.  Each pass compares one member of every bucket with the rest, the
     most crowded that hasn't had its turn and isn't in the bucket's largest
-    group; once few pairs remain, they are all compared.
+    group; once few pairs remain, all whose ``marks`` allow it are compared.
     """
     texts = buckets.select("node").distinct().count()
     pivot = F.max_by(F.struct(F.col("node").alias("other"), F.col("size").alias("other_size")), F.struct("crowd", "node"))
@@ -231,12 +270,24 @@ def _links(buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
             ).select("bucket", "p.*")
             asking = landed(asking, "pivots")
             turns = turns.unionByName(asking.select("bucket", F.col("other").alias("node")))
-        more = grouped.join(asking.drop("crowd"), "bucket").filter("root <> other_root")
+        more = grouped
+        if last:
+            more = more.join(marks, "node")
+            asking = asking.join(marks.toDF("other", "other_marks"), "other")
+        more = more.join(asking.drop("crowd"), "bucket").filter("root <> other_root")
+        if last:
+            more = more.filter(_may_match(F.col("marks"), F.col("other_marks"), similarity))
         links = links.unionByName(_verified(_pairs(more, similarity), sets, similarity))
         if last:
             return links
 
 
+def _with_mates(spread: DataFrame) -> DataFrame:
+    """Rows whose ``bucket`` isn't theirs alone, with its number of ``mates``."""
+    shared = spread.groupBy("bucket").agg(F.count(F.lit(1)).alias("mates")).filter("mates > 1")
+    return spread.join(shared, "bucket")
+
+
 def near_duplicates(
     docs: DataFrame,
     *,
@@ -244,6 +295,7 @@ def near_duplicates(
     similarity: float = 0.8,
     bands: int = 24,
     rows: int = 5,
+    fine_bands: tuple[int, int] = (130, 12),
     weighted: bool = False,
 ) -> DataFrame:
     """The group of near-duplicates that each document belongs to.
@@ -254,8 +306,9 @@ def near_duplicates(
     ``similarity``, and a group is what links connect.  With ``weighted``, signatures
     count repeated shingles as often as they occur.
 
-    With 24 bands of 5 rows, two texts at similarity 0.8 share a bucket with
-    probability 0.9999.  Texts with equal shingles are one node of the search.
+    With 24 bands of 5 rows, two texts at similarity 0.8 are found with probability
+    0.9999; with 130 of 12 for those that have a match, they share a bucket with
+    the same probability.  Texts with equal shingles are one node of the search.
     Texts without words (null, empty) are each a group of their own, with
     their ``doc_id`` for an id.  Other columns are ignored; an empty table gives no rows.
     """
@@ -268,15 +321,18 @@ def near_duplicates(
     nodes = sketches.filter(F.col("node").isNotNull())
     distinct = nodes.groupBy("node").agg(F.min(F.struct("key", "size", "bands")).alias("one")).select("node", "one.*")
     spread = distinct.select("node", "key", "size", F.explode("bands").alias("bucket"))
-    shared = spread.groupBy("bucket").agg(F.count(F.lit(1)).alias("mates")).filter("mates > 1")
-    met = landed(spread.join(shared, "bucket"), "met")
-    crowds = landed(met.groupBy("node", "key").agg(F.sum("mates").alias("crowd")), "crowds")
-    buckets = landed(met.join(crowds.drop("key"), "node").select("bucket", "node", "size", "crowd"), "buckets")
-    texts = keyed.join(crowds.select("node", "key"), "key").select("node", "text")
+    met = landed(_with_mates(spread).select("node", "key").distinct(), "met")
+    texts = keyed.join(met, "key").select("node", "text")
     sets = landed(texts.mapInArrow(_sets(words_each), "node long, shingles binary"), "shingles")
-    if sets.count() > crowds.count():  # rows repeated with id and text
+    if sets.count() > met.count():  # rows repeated with id and text
         sets = landed(sets.dropDuplicates(["node"]), "shingles")
-    roots = connected(_links(buckets, sets, similarity))
+    fine = landed(
+        sets.mapInArrow(_fine_bands(*fine_bands), "node long, size long, bands array<long>, marks array<long>"), "fine"
+    )
+    mates = landed(_with_mates(fine.select("node", "size", F.explode("bands").alias("bucket"))), "mates")
+    crowds = mates.groupBy("node").agg(F.sum("mates").alias("crowd"))
+    buckets = landed(mates.join(crowds, "node").select("bucket", "node", "size", "crowd"), "buckets")
+    roots = connected(_links(buckets, sets, fine.select("node", "marks"), similarity))
 
     members = sketches.select("doc_id", "key", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     members = landed(members, "members")

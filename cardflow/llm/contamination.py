@@ -13,17 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardflow.llm.landing import landed
+from cardflow.llm.landing import broadcast_if_small, landed
 from cardflow.llm.text import lower_ascii, row_key, words
 
-#: A table of up to this many rows of short strings (under 100 MB) is sent to
-#: every executor; a larger one is joined by shuffling.
-BROADCAST_ROWS = 500_000
-
-
-def _maybe_broadcast(table: DataFrame) -> DataFrame:
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
-
 
 def item_windows(items: DataFrame, length: int) -> DataFrame:
     """Windows of ``length`` consecutive words of every item, ``item_id, tokens``.
@@ -56,7 +48,7 @@ def contaminated_spans(docs: DataFrame, items: DataFrame, length: int = 10) -> D
     windows = landed(item_windows(items, length), "windows")
     vocabulary = windows.select(F.explode("tokens").alias("word")).select(F.lower("word").alias("word")).distinct()
     spoken = tokens.select(F.explode("w").alias("word")).select(F.lower("word").alias("word"))
-    frequency = spoken.join(_maybe_broadcast(landed(vocabulary, "vocabulary")), "word").groupBy("word").agg(
+    frequency = spoken.join(broadcast_if_small(landed(vocabulary, "vocabulary")), "word").groupBy("word").agg(
         F.count(F.lit(1)).alias("n")
     )
     wanted = landed(_by_rarest_word(windows, frequency), "prefixes")
@@ -66,7 +58,7 @@ def contaminated_spans(docs: DataFrame, items: DataFrame, length: int = 10) -> D
     fits = (start >= 0) & (start + F.col("size") <= F.size("w"))
     passage = F.array_join(F.slice("w", F.greatest(start, F.lit(0)) + 1, F.col("size")), " ")
     return (
-        heard.join(_maybe_broadcast(wanted), F.lower("spoken") == F.col("word"))
+        heard.join(broadcast_if_small(wanted), F.lower("spoken") == F.col("word"))
         .filter(fits)
         .filter(lower_ascii(passage) == F.col("passage"))
         .select("key_a", "key_b", start.alias("start"), "size", "items")

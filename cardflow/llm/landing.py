@@ -6,10 +6,21 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardflow.session import CHECKPOINT_CONF
 
 
+#: A table of up to this many short rows (under 100 MB) is sent to every
+#: executor; a larger one is joined by shuffling.
+BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark ``table`` for a broadcast join if it has few rows; counts it, so pass a stored one."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path below the session's checkpoint folder.
 

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.llm.landing import landed
+from cardflow.llm.landing import broadcast_if_small, landed
 from cardflow.llm.text import row_key
 from cardflow.llm.wordhash import U64, hash_words, mix, plain_bytes, rolling, run_hashes, small_batches
 
@@ -322,7 +322,7 @@ def near_duplicates(
     distinct = nodes.groupBy("node").agg(F.min(F.struct("key", "size", "bands")).alias("one")).select("node", "one.*")
     spread = distinct.select("node", "key", "size", F.explode("bands").alias("bucket"))
     met = landed(_with_mates(spread).select("node", "key").distinct(), "met")
-    texts = keyed.join(met, "key").select("node", "text")
+    texts = keyed.join(broadcast_if_small(met), "key").select("node", "text")
     sets = landed(texts.mapInArrow(_sets(words_each), "node long, shingles binary"), "shingles")
     if sets.count() > met.count():  # rows repeated with id and text
         sets = landed(sets.dropDuplicates(["node"]), "shingles")

@@ -253,22 +253,33 @@ def topic_json_ingest_resumable(
 ) -> StreamingQuery:
     """Ingest ``topic`` from ``group``'s committed offsets, checkpointing every ``interval``.
 
-    With Kafka the committed offsets become ``startingOffsets`` (partitions
-    without a commit start at the latest offset); on a first start only, as
-    the checkpoint decides afterwards.  From a folder the same rule is a
-    filter against the commit table.
+    Partitions without a commit start at the latest offset.  Both are
+    decided at the first start only: with Kafka as ``startingOffsets`` (which
+    the checkpoint then replaces; ``kafka["partitions"]`` tells how many the topic has), from a
+    folder as a table written next to the checkpoint.  Commits that the group makes
+    later never skip a record.
     """
     if kafka:
         opts = dict(kafka)
-        opts["starting_offsets"] = ingest.starting_offsets_json(offsets, topic, group)
+        opts["starting_offsets"] = ingest.starting_offsets_json(offsets, topic, group, int(opts.pop("partitions")))
         records = sources.read_kafka(spark, **opts)
     else:
         records = sources.read_topic_files(spark, source, max_files_per_trigger=max_files_per_trigger)
-        records = ingest.from_committed(
-            records.filter(F.col("topic") == topic), ingest.committed_start(offsets, topic, group)
-        )
+        existing = spark.read.schema(sources.TOPIC_SCHEMA).parquet(source).filter(F.col("topic") == topic)
+        points = ingest.resume_points(existing, ingest.committed_start(offsets, topic, group))
+        start = _at_first_start(points, f"{checkpoint}/start_offsets")
+        records = ingest.from_committed(records.filter(F.col("topic") == topic), start)
     docs = ingest.parse_values(ingest.distinct_records(records, within=dedupe_within), skip_bad=skip_bad)
-    return _start(docs, "topic_ingest_resumable", checkpoint, once=once, interval=interval, path=output)
+    return _start(docs, "topic_ingest_resumable", f"{checkpoint}/stream", once=once, interval=interval, path=output)
+
+
+def _at_first_start(table: DataFrame, path: str) -> DataFrame:
+    """``table`` as it was when a job first started; later starts read what was saved."""
+    spark = table.sparkSession
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    if not marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker):
+        table.write.mode("overwrite").parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
 
 
 def topic_raw_archive(
@@ -295,21 +306,19 @@ def topic_tail(
     output: str,
     checkpoint: str,
     topic: str = TOPIC,
+    skip_bad: bool = False,
     once: bool = False,
 ) -> StreamingQuery:
     """Only records that reach ``topic`` after the job first starts (the ingest default).
 
     On a folder the log end at first start is written next to the
-    checkpoint and reused on every restart.
+    checkpoint and reused on every restart.  A null or malformed value stops
+    the job unless ``skip_bad`` is set.
     """
-    end_path = f"{checkpoint}/log_end"
-    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{end_path}/_SUCCESS")
-    if not marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker):
-        existing = spark.read.schema(sources.TOPIC_SCHEMA).parquet(source)
-        ingest.log_end(existing).write.mode("overwrite").parquet(end_path)
-    end = spark.read.parquet(end_path)
+    existing = spark.read.schema(sources.TOPIC_SCHEMA).parquet(source)
+    end = _at_first_start(ingest.log_end(existing), f"{checkpoint}/log_end")
     records = sources.read_topic_files(spark, source).filter(F.col("topic") == topic)
-    docs = ingest.parse_values(ingest.distinct_records(ingest.after_end(records, end)), skip_bad=True)
+    docs = ingest.parse_values(ingest.distinct_records(ingest.after_end(records, end)), skip_bad=skip_bad)
     return _start(docs, "topic_tail", f"{checkpoint}/stream", once=once, path=output)
 
 

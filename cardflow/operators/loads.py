@@ -40,7 +40,8 @@ def insert_new(
     keys = list(keys)
     if _exists(spark, path):
         incoming = rows.select(*keys).distinct()
-        known = spark.read.parquet(path).select(*keys).join(incoming, keys, "left_semi")
+        # A first run that died or accepted nothing leaves a folder without data files.
+        known = spark.read.schema(rows.schema).parquet(path).select(*keys).join(incoming, keys, "left_semi")
         rows = rows.join(known, keys, "left_anti")
     writer = rows.write.mode("append")
     if partition_by:

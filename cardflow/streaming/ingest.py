@@ -61,20 +61,33 @@ def committed_start(offsets: DataFrame, topic: str, group: str) -> DataFrame:
     )
 
 
-def starting_offsets_json(offsets: DataFrame, topic: str, group: str) -> str:
+def starting_offsets_json(offsets: DataFrame, topic: str, group: str, partitions: int) -> str:
     """Kafka ``startingOffsets`` JSON: the group's committed offsets, ``-1`` (latest)
-    for partitions it never committed.  One row per partition reaches the
-    driver, a size fixed by the topic's layout."""
-    rows = committed_start(offsets, topic, group).collect()
-    return json.dumps({topic: {str(r["partition"]): int(r["_start"]) for r in rows}})
+    for those of the topic's ``partitions`` that it never committed.
+
+    Spark requires every partition to be listed.  One row per partition
+    reaches the driver, a size fixed by the topic's layout."""
+    starts = dict.fromkeys(map(str, range(partitions)), -1)
+    starts |= {str(r["partition"]): int(r["_start"]) for r in committed_start(offsets, topic, group).collect()}
+    return json.dumps({topic: starts})
+
+
+def resume_points(records: DataFrame, committed: DataFrame) -> DataFrame:
+    """Where each partition starts: at the committed offset, else behind the last of ``records``."""
+    latest = log_end(records).withColumn("_latest", F.col("_end") + 1).drop("_end")
+    return latest.join(committed, ["topic", "partition"], "full").select(
+        "topic", "partition", F.coalesce("_start", "_latest").alias("_start")
+    )
 
 
 def from_committed(records: DataFrame, start: DataFrame) -> DataFrame:
-    """Records at or above each partition's start offset; partitions without a
-    start offset begin at the latest offset, so nothing already present is read."""
-    return records.join(F.broadcast(start), ["topic", "partition"]).filter(
-        F.col("offset") >= F.col("_start")
-    ).drop("_start")
+    """Records at or above each partition's start offset; partitions that
+    appear later are read from their first record."""
+    return (
+        records.join(F.broadcast(start), ["topic", "partition"], "left")
+        .filter(F.col("_start").isNull() | (F.col("offset") >= F.col("_start")))
+        .drop("_start")
+    )
 
 
 def log_end(records: DataFrame) -> DataFrame:

@@ -17,6 +17,10 @@ TOPIC_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset bigint, "
     "timestamp timestamp, timestampType int"
 )
+#: Files are read however old they are; by default Spark passes over files that
+#: land more than a week older than the newest it has seen.
+ANY_AGE = {"maxFileAge": "36500d"}
+
 FEED_SCHEMA = "seq bigint, account_id bigint, ts_ms bigint, amount double"
 
 
@@ -54,7 +58,7 @@ def read_topic_files(
     spark: SparkSession, folder: str, *, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """A folder of Kafka-shaped Parquet files as a topic stream."""
-    reader = spark.readStream.schema(TOPIC_SCHEMA)
+    reader = spark.readStream.options(**ANY_AGE).schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
@@ -77,7 +81,7 @@ def read_feed_files(
     spark: SparkSession, folder: str, *, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Typed transactions landing as Parquet files, in file modification order."""
-    reader = spark.readStream.schema(FEED_SCHEMA)
+    reader = spark.readStream.options(**ANY_AGE).schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
@@ -94,11 +98,11 @@ def read_line_files(
     file source records every processed path in its checkpoint, so a file
     listed again is not read twice.
     """
-    reader = spark.readStream.option("recursiveFileLookup", "true")
+    reader = spark.readStream.options(**ANY_AGE).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.text(folder, wholetext=True).select(F.col("_metadata.file_path").alias("_file"), "value")
-    body = F.regexp_replace("value", r"(\r\n|\r|\n)$", "")
+    body = F.regexp_replace("value", r"(\r\n|\r|\n)\z", "")
     lines = files.select(
         "_file",
         F.posexplode(F.when(F.col("value") == "", F.array()).otherwise(F.split(body, r"\r\n|\r|\n", -1))),

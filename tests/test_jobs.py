@@ -100,7 +100,7 @@ def test_committed_offsets_become_kafka_starting_offsets(spark):
          ("g", "t", 1, 3, "2024-01-01 00:00:00"), ("h", "t", 2, 5, "2024-01-01 00:00:00")],
         "group_id string, topic string, partition int, committed_offset long, committed_at string",
     ).withColumn("committed_at", F.to_timestamp("committed_at"))
-    assert json.loads(starting_offsets_json(offsets, "t", "g")) == {"t": {"0": 7, "1": 3}}
+    assert json.loads(starting_offsets_json(offsets, "t", "g", 4)) == {"t": {"0": 7, "1": 3, "2": -1, "3": -1}}
 
 
 def test_synthetic_feed_is_deterministic_and_skewed(spark):

@@ -2,25 +2,20 @@ import datetime as dt
 
 from cardflow.operators import windows
 
-# Nine made-up transactions over four accounts, 60 s apart.
-SAMPLE = [(1727473778492 + 60_000 * i, acc) for i, acc in enumerate([1, 1, 3, 4, 3, 4, 4, 2, 2])]
+# Made up for this test: two accounts share a window, one row lies on a window's
+# first millisecond and one on its last.
+START = 1_700_000_040_000
+ROWS = [(START, 7), (START + 119_999, 7), (START + 120_000, 7), (START + 60_000, 8), (START + 500_000, 9)]
 
 
-def test_two_minute_counts_of_sample(spark):
-    df = spark.createDataFrame(SAMPLE, "ts_ms long, account_id long")
+def test_two_minute_counts(spark):
+    df = spark.createDataFrame(ROWS, "ts_ms long, account_id long")
     got = sorted(
-        (int(r["window_start"].replace(tzinfo=dt.timezone.utc).timestamp() * 1000), r["account_id"], r["txn_count"])
+        (int(r["window_start"].replace(tzinfo=dt.timezone.utc).timestamp() * 1000) - START, r["account_id"], r["txn_count"])
         for r in windows.window_counts(df).collect()
     )
-    assert got == [
-        (1727473680000, 1, 1),
-        (1727473800000, 1, 1),
-        (1727473800000, 3, 1),
-        (1727473920000, 3, 1),
-        (1727473920000, 4, 1),
-        (1727474040000, 4, 2),
-        (1727474160000, 2, 2),
-    ]
+    assert START % 120_000 == 0
+    assert got == [(0, 7, 2), (0, 8, 1), (120_000, 7, 1), (480_000, 9, 1)]
 
 
 def test_windows_before_the_epoch(spark):
@@ -33,7 +28,7 @@ def test_windows_before_the_epoch(spark):
 
 
 def test_window_end_is_start_plus_size(spark):
-    df = spark.createDataFrame(SAMPLE, "ts_ms long, account_id long")
+    df = spark.createDataFrame(ROWS, "ts_ms long, account_id long")
     for r in windows.window_counts(df, size_ms=86_400_000).collect():
         assert r["window_end"] - r["window_start"] == dt.timedelta(days=1)
 

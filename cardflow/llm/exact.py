@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 
 from cardflow.llm.landing import landed, scratch_path
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk, without the megabytes that each partition's store would reserve in advance.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -66,8 +69,9 @@ def digest_table(
         # A replayed batch overwrites its own folder, so no change counts twice.
         changes.write.mode("overwrite").parquet(f"{state}/changes/batch={batch}")
 
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
+    for name, value in STATE_STORE.items():
+        spark.conf.set(name, value)
     try:
         query = (
             seen.writeStream.outputMode("update")
@@ -78,10 +82,8 @@ def digest_table(
         )
         query.awaitTermination()
     finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     changes = spark.read.schema(seen.schema).parquet(f"{state}/changes")
     # Both only grow from batch to batch, so the largest is the latest.
     return changes.groupBy("digest").agg(F.max("keep").alias("keep"), F.max("group_size").alias("group_size"))

@@ -86,7 +86,11 @@ def build_model(samples: dict[str, bytes]) -> Model:
     """Fit one automaton per language on its sample."""
     symbols = _alphabet(samples)
     width = int(symbols.max(initial=0)) + 1
-    tables, roots, at = [], [], 0
+    # An automaton has fewer than two states a symbol, so one table of that size takes
+    # them all; memory that stays unused is never touched.
+    most = sum(2 * len(sample) + 1 for sample in samples.values()) * width
+    table = np.empty(most, np.int32 if 2 * most < 2**31 else np.int64).reshape(-1, width)
+    roots, at = [], 0
     for sample in samples.values():
         states = suffix_automaton(symbols[np.frombuffer(sample, np.uint8)].tolist())
         root = at * width
@@ -94,16 +98,13 @@ def build_model(samples: dict[str, bytes]) -> Model:
         fresh = np.full(width, root * 2 + 1, np.int64)
         for symbol, target in states[0].items():
             fresh[symbol] = (at + target) * width * 2 + 1
-        table = np.tile(fresh, (len(states), 1))
-        for state, steps in enumerate(states):
+        table[at : at + len(states)] = fresh
+        for state, steps in enumerate(states, at):
             for symbol, target in steps.items():
                 table[state, symbol] = (at + target) * width * 2
-        tables.append(table.ravel())
         roots.append(root)
         at += len(states)
-    steps = np.concatenate(tables)
-    if steps.max() < 2**31:
-        steps = steps.astype(np.int32)
+    steps = table[:at].ravel()
     # A phrase costs the bits that point to a place in the sample.
     bits = np.array([math.log2(max(len(s), 2)) for s in samples.values()])
     return Model(list(samples), bits, np.array(roots), symbols, steps)

@@ -189,7 +189,8 @@ def language_of(spark: SparkSession, samples: dict[str, bytes]):
             )
         return pa.concat_arrays(found) if found else pa.array([], RESULT)
 
-    return F.arrow_udf(identify, "language string, score double")
+    # Spark repeats deterministic functions in a filter and in what follows it.
+    return F.arrow_udf(identify, "language string, score double").asNondeterministic()
 
 
 def with_language(docs: DataFrame, *, sample_bytes: int = 256 << 10) -> DataFrame:

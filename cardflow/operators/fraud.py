@@ -207,3 +207,28 @@ def recall_by_reason(alerts: DataFrame, chargebacks: DataFrame, feed: DataFrame)
         F.count(F.lit(1)).alias("reported"),
         F.count(F.col("_alerted")).alias("alerted"),
     ).withColumn("recall", F.col("alerted") / F.col("reported"))
+
+
+def block_impact(alerts: DataFrame, chargebacks: DataFrame, feed: DataFrame) -> DataFrame:
+    """What blocking each account from its first alert on would have stopped and refused.
+
+    Fraud is every transaction with a chargeback.  Only rows of alerted
+    accounts meet the reports; NaN amounts count as 0.
+    """
+    first = alerts.groupBy("account_id").agg(F.min("seq").alias("first_alert_seq"))
+    reported = chargebacks.select("seq").distinct().withColumn("_fraud", F.lit(True))
+    rows = feed.select("account_id", "seq", F.nanvl("amount", F.lit(0.0)).alias("amount")).join(first, "account_id")
+    rows = rows.join(reported, "seq", "left")
+    is_fraud = F.col("_fraud").isNotNull()
+    after = F.col("seq") >= F.col("first_alert_seq")
+
+    def total(which: Column) -> Column:
+        return F.coalesce(F.sum(F.when(which, F.col("amount"))), F.lit(0.0))
+
+    return rows.groupBy("account_id", "first_alert_seq").agg(
+        F.count_if(is_fraud & ~after).alias("fraud_before"),
+        F.count_if(is_fraud & after).alias("fraud_stopped"),
+        F.count_if(~is_fraud & after).alias("good_refused"),
+        total(is_fraud & after).alias("fraud_amount"),
+        total(~is_fraud & after).alias("good_amount"),
+    )

@@ -89,6 +89,36 @@ def partition_lag(offsets: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def start_offsets(offsets: DataFrame, records: DataFrame) -> DataFrame:
+    """Where a job that takes over from a consumer group starts, for every group and partition.
+
+    A group without a commit starts behind the last record.  ``to_read`` and
+    ``skipped`` count the records present from there on and before.  Groups and
+    partitions are fixed by the deployment, so only their combinations meet the records.
+    """
+    present = records.select(*RECORD_KEY).distinct()
+    ends = present.groupBy(*PARTITION_KEY).agg((F.max("offset") + 1).alias("_end"))
+    groups = offsets.select(F.array_sort(F.collect_set("group_id"))).scalar()
+    partitions = offsets.select(*PARTITION_KEY).unionByName(records.select(*PARTITION_KEY)).distinct()
+    commits = current_commits(offsets).select("group_id", *PARTITION_KEY, "committed_offset")
+    starts = (
+        partitions.select(F.explode(groups).alias("group_id"), *PARTITION_KEY)
+        .join(commits, ["group_id", *PARTITION_KEY], "left")
+        .join(ends, PARTITION_KEY, "left")
+        .select(
+            "group_id",
+            *PARTITION_KEY,
+            F.col("committed_offset").isNotNull().alias("committed"),
+            F.coalesce("committed_offset", "_end").alias("start_offset"),
+        )
+    )
+    counts = present.join(starts, PARTITION_KEY).groupBy("group_id", *PARTITION_KEY).agg(
+        F.count_if(F.col("offset") >= F.col("start_offset")).alias("to_read"),
+        F.count_if(F.col("offset") < F.col("start_offset")).alias("skipped"),
+    )
+    return starts.join(counts, ["group_id", *PARTITION_KEY], "left").fillna(0, ["to_read", "skipped"])
+
+
 def with_usable_id(records: DataFrame) -> DataFrame:
     """Accepted records whose ``id`` decodes to a 64-bit integer."""
     return accepted_records(records, with_id=True).filter(F.col("id").isNotNull())

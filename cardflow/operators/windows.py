@@ -8,6 +8,8 @@ streaming forms in :mod:`cardflow.streaming.windows` add the watermark).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -113,3 +115,34 @@ def busiest_accounts(txns: DataFrame, *, k: int = 10) -> DataFrame:
         "txn_count",
         (F.col("txn_count") / total).alias("share"),
     )
+
+
+def delay_losses(behind: DataFrame, delays_ms: Sequence[int]) -> DataFrame:
+    """What a watermark could drop under each delay: rows, and windows in part and whole.
+
+    ``behind`` has ``account_id, window, behind_ms``: how far a row's window had ended
+    before the largest event time that arrived earlier (null for the first
+    row).  Rows are summed per window first; the delays add columns, not rows.
+    """
+    late = [F.coalesce(F.col("behind_ms") >= delay, F.lit(False)) for delay in delays_ms]
+    per_window = behind.groupBy("account_id", "window").agg(
+        F.count(F.lit(1)).alias("n"), *(F.count_if(x).alias(f"late_{i}") for i, x in enumerate(late))
+    )
+    sums = []
+    for i in range(len(delays_ms)):
+        n = F.col(f"late_{i}")
+        sums += [
+            F.coalesce(F.sum(n), F.lit(0)).alias(f"rows_{i}"),
+            F.count_if((n > 0) & (n < F.col("n"))).alias(f"short_{i}"),
+            F.count_if(n == F.col("n")).alias(f"lost_{i}"),
+        ]
+    rows = [
+        F.struct(
+            F.lit(delay).cast("long").alias("delay_ms"),
+            F.col(f"rows_{i}").alias("rows_at_risk"),
+            F.col(f"short_{i}").alias("windows_short"),
+            F.col(f"lost_{i}").alias("windows_lost"),
+        )
+        for i, delay in enumerate(delays_ms)
+    ]
+    return per_window.agg(*sums).select(F.inline(F.array(*rows)))

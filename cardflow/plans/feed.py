@@ -135,6 +135,25 @@ def late_rows(spark: SparkSession, tables_dir: str, delay_ms: int = WATERMARK_DE
     )
 
 
+DELAYS_MS = (0, WATERMARK_DELAY_MS, 300_000, 1_800_000, 21_600_000, 86_400_000, 259_200_000)
+
+
+def watermark_delay_grid(spark: SparkSession, tables_dir: str, delays_ms: tuple[int, ...] = DELAYS_MS) -> DataFrame:
+    """Transactions and window counts that a stream could lose under each watermark delay."""
+    scanned = max_before(tables.feed(spark, tables_dir), "seq", "ts_ms", "_max_before")
+    start = window_start_ms("ts_ms", WINDOW_MS)
+    behind = scanned.select(
+        "account_id", start.alias("window"), (F.col("_max_before") - start - F.lit(WINDOW_MS)).alias("behind_ms")
+    )
+    return windows.delay_losses(behind, delays_ms)
+
+
+def account_block_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud stopped and good transactions refused if each account were blocked at its first alert."""
+    feed = tables.feed(spark, tables_dir)
+    return fraud.block_impact(fraud.feed_alerts(feed), tables.chargebacks(spark, tables_dir), feed)
+
+
 def print_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every transaction as one line of JSON, as the jobs print them."""
     from cardflow.operators.render import transaction_json
@@ -368,3 +387,31 @@ r AS (SELECT DISTINCT c.seq, c.reason FROM chargebacks c JOIN txn_feed f ON f.se
 SELECT r.reason, count(*) AS reported, count(a.seq) AS alerted, count(a.seq) / count(*) AS recall
 FROM r LEFT JOIN a ON a.seq = r.seq GROUP BY r.reason
 """
+
+WATERMARK_DELAY_GRID_SQL = f"""
+WITH r AS (
+  SELECT account_id, {_WIN.format(w=120000)} AS start_ms,
+         max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+  FROM txn_feed),
+w AS (
+  SELECT delay_ms, account_id, start_ms, count(*) AS n,
+         count(*) FILTER (start_ms + 120000 <= seen - delay_ms) AS late
+  FROM r, unnest({list(DELAYS_MS)}) AS d(delay_ms) GROUP BY ALL)
+SELECT delay_ms, sum(late)::BIGINT AS rows_at_risk, count(*) FILTER (late > 0 AND late < n) AS windows_short,
+       count(*) FILTER (late = n) AS windows_lost
+FROM w GROUP BY delay_ms
+"""
+
+ACCOUNT_BLOCK_IMPACT_SQL = f"""
+WITH a AS (SELECT account_id, min(seq) AS first_alert_seq FROM ({_alerts_sql()}) GROUP BY account_id),
+r AS (
+  SELECT a.account_id, first_alert_seq, f.seq >= first_alert_seq AS after,
+         f.seq IN (SELECT seq FROM chargebacks WHERE seq IS NOT NULL) AS fraud,
+         CASE WHEN f.amount::VARCHAR LIKE '%nan%' THEN 0 ELSE f.amount END AS amount
+  FROM txn_feed f JOIN a ON a.account_id = f.account_id)
+SELECT account_id, first_alert_seq, count(*) FILTER (fraud AND NOT after) AS fraud_before,
+       count(*) FILTER (fraud AND after) AS fraud_stopped, count(*) FILTER (NOT fraud AND after) AS good_refused,
+       coalesce(sum(amount) FILTER (fraud AND after), 0) AS fraud_amount,
+       coalesce(sum(amount) FILTER (NOT fraud AND after), 0) AS good_amount
+FROM r GROUP BY ALL
+"""

@@ -32,6 +32,11 @@ def topic_partition_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def topic_start_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per consumer group and partition: where a job taking over starts, and what it reads and skips."""
+    return topics.start_offsets(tables.group_offsets(spark, tables_dir), tables.topic_records(spark, tables_dir))
+
+
 def duplicate_transaction_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transaction ids carried by several topic records, and how many distinct versions they have."""
     return topics.duplicate_ids(tables.topic_records(spark, tables_dir))
@@ -115,6 +120,24 @@ SELECT c.group_id, c.topic, c."partition", c.committed_offset, r.earliest_offset
 FROM c LEFT JOIN r ON r.topic = c.topic AND r."partition" = c."partition"
 """
 
+TOPIC_START_OFFSETS_SQL = """
+WITH c AS (
+  SELECT group_id, topic, "partition", committed_offset FROM group_offsets
+  QUALIFY row_number() OVER (PARTITION BY group_id, topic, "partition"
+                             ORDER BY committed_at DESC, committed_offset DESC) = 1),
+o AS (SELECT DISTINCT topic, "partition", "offset" FROM txn_topic),
+p AS (SELECT topic, "partition" FROM group_offsets UNION SELECT topic, "partition" FROM txn_topic),
+s AS (
+  SELECT g.group_id, p.topic, p."partition", c.committed_offset IS NOT NULL AS committed,
+         coalesce(c.committed_offset, (SELECT max("offset") + 1 FROM o
+           WHERE o.topic = p.topic AND o."partition" = p."partition")) AS start_offset
+  FROM (SELECT DISTINCT group_id FROM group_offsets WHERE group_id IS NOT NULL) g CROSS JOIN p
+  LEFT JOIN c ON c.group_id = g.group_id AND c.topic = p.topic AND c."partition" = p."partition")
+SELECT s.*, count(o."offset") FILTER (o."offset" >= start_offset) AS to_read,
+       count(o."offset") FILTER (o."offset" < start_offset) AS skipped
+FROM s LEFT JOIN o ON o.topic = s.topic AND o."partition" = s."partition" GROUP BY ALL
+"""
+
 
 def quarantine_reasons_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined topic records per topic, UTC broker day and reason."""

@@ -24,11 +24,14 @@ CASES = [
     (feed.fraud_rule_evaluation, feed.FRAUD_RULE_EVALUATION_SQL),
     (feed.fraud_threshold_grid, feed.FRAUD_THRESHOLD_GRID_SQL),
     (feed.rule_recall_by_reason, feed.RULE_RECALL_BY_REASON_SQL),
+    (feed.watermark_delay_grid, feed.WATERMARK_DELAY_GRID_SQL),
+    (feed.account_block_impact, feed.ACCOUNT_BLOCK_IMPACT_SQL),
     (events.events_window_counts, events.EVENTS_WINDOW_COUNTS_SQL),
     (events.events_fraud_alerts, events.EVENTS_FRAUD_ALERTS_SQL),
     (topic.topic_offset_gaps, topic.TOPIC_OFFSET_GAPS_SQL),
     (topic.topic_redelivered_records, topic.TOPIC_REDELIVERED_RECORDS_SQL),
     (topic.topic_partition_lag, topic.TOPIC_PARTITION_LAG_SQL),
+    (topic.topic_start_offsets, topic.TOPIC_START_OFFSETS_SQL),
 ]
 
 

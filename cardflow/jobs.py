@@ -30,7 +30,7 @@ from cardflow.defaults import (
 )
 from cardflow.functions.json import utf8_text
 from cardflow.operators import documents
-from cardflow.operators.decode import LINE_KEY, decode_text
+from cardflow.operators.decode import DECODED, LINE_KEY, RECORD_KEY, decode_records, decode_text
 from cardflow.operators.render import transaction_json
 from cardflow.session import build_session, use_utc
 from cardflow.sources.lines import scan_json_lines
@@ -114,6 +114,7 @@ def fraud_alert_job(
     prints: str | None = None,
     small: float = SMALL_AMOUNT,
     large: float = LARGE_AMOUNT,
+    max_gap_ms: int | None = None,
     max_files_per_trigger: int | None = None,
     state_buckets: int | str | None = AUTO,
     once: bool = False,
@@ -124,7 +125,8 @@ def fraud_alert_job(
     restarts together with the source progress.  ``state_buckets`` groups
     accounts into that many state rows (``None`` keeps one row per account,
     ``"auto"`` picks and records a count at first start); it is fixed by the
-    checkpoint and cannot change on restart.
+    checkpoint and cannot change on restart, nor can the presence of
+    ``max_gap_ms``, the longest event time from the small to the large amount.
     """
     use_utc(spark)
     txns = sources.read_feed_files(spark, source, max_files_per_trigger=max_files_per_trigger)
@@ -132,7 +134,7 @@ def fraud_alert_job(
     if prints:
         queries.append(print_sink(txns, prints, f"{checkpoint}/print", once=once))
     buckets = state_buckets_for(spark, checkpoint, state_buckets)
-    found = detect_stream(txns, small=small, large=large, state_buckets=buckets)
+    found = detect_stream(txns, small=small, large=large, max_gap=max_gap_ms, state_buckets=buckets)
     queries.append(_start(found, "fraud_alerts", f"{checkpoint}/alerts", once=once, path=alerts))
     return queries
 
@@ -397,7 +399,6 @@ def topic_transaction_load_job(
     carry no usable id go to ``quarantine`` (one folder per micro-batch,
     rewritten on replay).
     """
-    from cardflow.operators.decode import decode_records
     from cardflow.operators.loads import insert_new
     from cardflow.operators.topics import first_by_id_of
 
@@ -450,6 +451,29 @@ def topic_count_job(
     ]
 
 
+def topic_decode_job(
+    spark: SparkSession,
+    *,
+    source: str,
+    output: str,
+    quarantine: str,
+    checkpoint: str,
+    kafka: Mapping[str, str] | None = None,
+    max_files_per_trigger: int | None = None,
+    dedupe_within: str | None = None,
+    once: bool = False,
+) -> list[StreamingQuery]:
+    """Every topic record once: decoded to ``output``, or with the reason it can't be to ``quarantine``."""
+    records = sources.read_topic(spark, source, kafka=kafka, max_files_per_trigger=max_files_per_trigger)
+    decoded = decode_records(ingest.distinct_records(records, within=dedupe_within), distinct=False)
+    good = decoded.filter(F.col("reason").isNull()).select(*RECORD_KEY, *DECODED)
+    bad = decoded.filter(F.col("reason").isNotNull()).select(*RECORD_KEY, F.col("text").alias("value"), "reason")
+    return [
+        _start(good, "topic_decoded", f"{checkpoint}/decoded", once=once, path=output),
+        _start(bad, "topic_quarantine", f"{checkpoint}/quarantine", once=once, path=quarantine),
+    ]
+
+
 def topic_fraud_job(
     spark: SparkSession,
     *,
@@ -459,27 +483,40 @@ def topic_fraud_job(
     topic: str = TOPIC,
     small: float = SMALL_AMOUNT,
     large: float = LARGE_AMOUNT,
+    max_gap_ms: int | None = None,
     kafka: Mapping[str, str] | None = None,
     max_files_per_trigger: int | None = None,
     dedupe_within: str | None = None,
     once: bool = False,
 ) -> StreamingQuery:
-    """The fraud rule over decoded ``topic`` records in broker arrival order per account."""
+    """The fraud rule over decoded ``topic`` records in broker arrival order per account.
+
+    With ``max_gap_ms`` a small amount's flag expires that long after its broker time,
+    and alerts carry both records' times.
+    """
     records = sources.read_topic(spark, source, kafka=kafka, max_files_per_trigger=max_files_per_trigger)
     records = ingest.distinct_records(records.filter(F.col("topic") == topic), within=dedupe_within)
     texts = records.select("topic", "partition", "offset", "timestamp", utf8_text("value").alias("text"))
     txns = decode_text(texts, ["topic", "partition", "offset", "timestamp"], F.col("text")).filter(
         F.col("reason").isNull()
-    )
+    ).withColumn("broker_us", F.unix_micros("timestamp"))
     found = detect_stream(
         txns,
-        order=("timestamp", "partition", "offset"),
-        carry=("offset", "amount"),
-        output=("topic", "partition", "offset", "account_id", "amount", "prev_offset", "prev_amount"),
+        order=("broker_us", "partition", "offset"),
+        carry=("offset", "broker_us", "amount"),
+        output=("topic", "partition", "offset", "broker_us", "account_id", "amount", "prev_offset", "prev_broker_us", "prev_amount"),
         small=small,
         large=large,
+        max_gap=None if max_gap_ms is None else max_gap_ms * 1000,
+        time_col="broker_us",
         state_buckets=state_buckets_for(spark, checkpoint, AUTO),
     )
+    found = found.select(
+        "topic", "partition", "offset", F.timestamp_micros("broker_us").alias("timestamp"), "account_id", "amount",
+        "prev_offset", F.timestamp_micros("prev_broker_us").alias("prev_timestamp"), "prev_amount",
+    )
+    if max_gap_ms is None:
+        found = found.drop("timestamp", "prev_timestamp")
     return _start(found, "topic_fraud_alerts", f"{checkpoint}/alerts", once=once, path=alerts)
 
 
@@ -549,6 +586,13 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--max-files-per-trigger", type=int)
         return p
 
+    def topic_stream(name, *outs):
+        p = stream(name, *outs, source_help="folder of topic records; not read with --bootstrap-servers")
+        p.add_argument("--topic", default=TOPIC)
+        p.add_argument("--bootstrap-servers", help="read the topic from this Kafka cluster")
+        p.add_argument("--dedupe-within", help="remember record addresses for this broker time, such as '1 hour'")
+        return p
+
     def batch(name, *args):
         p = sub.add_parser(name)
         for a in args:
@@ -559,26 +603,25 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--prints", help="folder for the print fan-out, or 'console'")
     p.add_argument("--small", type=float, default=SMALL_AMOUNT)
     p.add_argument("--large", type=float, default=LARGE_AMOUNT)
+    p.add_argument("--max-gap-ms", type=int, help="longest event time between the two amounts")
     p = stream("transaction-counts", "counts", "rejects")
     p.add_argument("--prints")
     p = stream("window-counts", "counts")
     p.add_argument("--watermark", default=WATERMARK_DELAY, help="delay, or 'none' to keep every row")
     for name in ("topic-ingest", "topic-archive"):
-        p = stream(name, "output")
-        p.add_argument("--topic", default=TOPIC)
+        p = topic_stream(name, "output")
         p.add_argument("--skip-bad", action="store_true")
-    p = stream("topic-counts", "counts", "rejects")
-    p.add_argument("--topic", default=TOPIC)
-    p = stream("topic-ingest-resumable", "offsets", "output")
-    p.add_argument("--topic", default=TOPIC)
+    topic_stream("topic-counts", "counts", "rejects")
+    topic_stream("topic-decode", "output", "quarantine")
+    p = topic_stream("topic-ingest-resumable", "offsets", "output")
+    p.add_argument("--partitions", type=int, help="how many partitions the Kafka topic has")
     p.add_argument("--group", default=GROUP)
     p.add_argument("--skip-bad", action="store_true")
     p = stream("topic-tail", "output")
     p.add_argument("--topic", default=TOPIC)
-    p = stream("topic-window-counts", "counts")
-    p.add_argument("--topic", default=TOPIC)
-    p = stream("topic-fraud", "alerts")
-    p.add_argument("--topic", default=TOPIC)
+    topic_stream("topic-window-counts", "counts")
+    p = topic_stream("topic-fraud", "alerts")
+    p.add_argument("--max-gap-ms", type=int, help="longest broker time between the two amounts")
     stream("topic-load", "table", "quarantine")
     stream("file-fraud", "alerts")
     stream("person-ingest", "output", "rejects")
@@ -601,8 +644,15 @@ def main(argv: list[str] | None = None) -> None:
 
     common = dict(source=args.source, checkpoint=args.checkpoint, once=args.once,
                   max_files_per_trigger=args.max_files_per_trigger)
+    if "bootstrap_servers" in args:
+        common["dedupe_within"] = args.dedupe_within
+        if args.bootstrap_servers:
+            common["kafka"] = {"bootstrap_servers": args.bootstrap_servers, "topics": args.topic}
     if args.job == "fraud-alerts":
-        qs = fraud_alert_job(spark, alerts=args.alerts, prints=args.prints, small=args.small, large=args.large, **common)
+        qs = fraud_alert_job(spark, alerts=args.alerts, prints=args.prints, small=args.small, large=args.large,
+                             max_gap_ms=args.max_gap_ms, **common)
+    elif args.job == "topic-decode":
+        qs = topic_decode_job(spark, output=args.output, quarantine=args.quarantine, **common)
     elif args.job == "transaction-counts":
         qs = transaction_count_job(spark, counts=args.counts, rejects=args.rejects, prints=args.prints, **common)
     elif args.job == "window-counts":
@@ -614,6 +664,8 @@ def main(argv: list[str] | None = None) -> None:
         qs = topic_raw_archive(spark, output=args.output, **common)
     elif args.job == "topic-ingest-resumable":
         offsets = spark.read.parquet(args.offsets)
+        if "kafka" in common:
+            common["kafka"]["partitions"] = args.partitions
         qs = topic_json_ingest_resumable(spark, offsets=offsets, output=args.output, topic=args.topic,
                                          group=args.group, skip_bad=args.skip_bad, **common)
     elif args.job == "topic-tail":
@@ -624,7 +676,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "topic-counts":
         qs = topic_count_job(spark, counts=args.counts, rejects=args.rejects, topic=args.topic, **common)
     elif args.job == "topic-fraud":
-        qs = topic_fraud_job(spark, alerts=args.alerts, topic=args.topic, **common)
+        qs = topic_fraud_job(spark, alerts=args.alerts, topic=args.topic, max_gap_ms=args.max_gap_ms, **common)
     elif args.job == "topic-load":
         qs = topic_transaction_load_job(spark, table=args.table, quarantine=args.quarantine, **common)
     elif args.job == "file-fraud":

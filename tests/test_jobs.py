@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardflow import jobs
 from cardflow.operators import fraud, topics, windows
-from cardflow.operators.decode import accepted_records
+from cardflow.operators.decode import accepted_records, quarantine
 from cardflow.sources import tables
 from cardflow.sources.generator import synthetic_transactions
 from cardflow.streaming.ingest import starting_offsets_json
@@ -206,3 +206,56 @@ def test_command_line_topic_tail(spark, odd_dir, scratch):
                "--checkpoint", f"{scratch}/cp", "--once"])
     # Everything present at the first start is behind the recorded log end.
     assert spark.read.parquet(f"{scratch}/out").count() == 0
+
+
+def test_topic_decode_job_delivers_every_record_once(spark, odd_dir, scratch):
+    records = tables.topic_records(spark, odd_dir)
+    files = land_topic(spark, records, f"{scratch}/all", 4)
+    os.makedirs(f"{scratch}/in")
+    for half in (files[:2], files[2:]):
+        for path in half:
+            os.link(path, f"{scratch}/in/{os.path.basename(path)}")
+        run(jobs.topic_decode_job(spark, source=f"{scratch}/in", output=f"{scratch}/out",
+                                  quarantine=f"{scratch}/bad", checkpoint=f"{scratch}/cp", once=True))
+    for path, want in ((f"{scratch}/out", accepted_records(records)), (f"{scratch}/bad", quarantine(records))):
+        got = spark.read.parquet(path)
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, want.select(*got.columns).collect()))
+
+
+def test_topic_fraud_flags_expire_in_broker_time(spark, data_root, scratch):
+    hours = 6
+    records = tables.topic_records(spark, f"{data_root}/sf0.01")
+    land_topic(spark, records, f"{scratch}/in", 4)
+    run(jobs.topic_fraud_job(spark, source=f"{scratch}/in", alerts=f"{scratch}/alerts", checkpoint=f"{scratch}/cp",
+                             max_gap_ms=hours * 3_600_000, max_files_per_trigger=1, once=True))
+    last, want, all_alerts = {}, set(), 0
+    rows = accepted_records(records.filter("topic = 'card-tx'")).collect()
+    for r in sorted(rows, key=lambda r: (r.timestamp, r.partition, r.offset)):
+        before = last.get(r.account_id)
+        if before and before.amount < 1 and r.amount > 500:
+            all_alerts += 1
+            if (r.timestamp - before.timestamp).total_seconds() <= hours * 3600:
+                want.add((r.partition, r.offset, r.timestamp, before.offset, before.timestamp))
+        last[r.account_id] = r
+    got = spark.read.parquet(f"{scratch}/alerts").collect()
+    assert {(r.partition, r.offset, r.timestamp, r.prev_offset, r.prev_timestamp) for r in got} == want
+    assert len(got) == len(want) and 0 < len(want) < all_alerts
+
+
+def test_command_line_reads_topics_from_a_broker(monkeypatch, spark, odd_dir, scratch):
+    asked = {}
+
+    def no_broker(session, **options):
+        asked.update(options)
+        raise ConnectionError
+
+    monkeypatch.setattr(jobs.sources, "read_kafka", no_broker)
+    spark.createDataFrame([("g", "t", 1, 5, 0)], "group_id string, topic string, partition int, committed_offset long, at long").select(
+        "*", F.timestamp_seconds("at").alias("committed_at")
+    ).write.parquet(f"{scratch}/offsets")
+    with pytest.raises(ConnectionError):
+        jobs.main(["topic-ingest-resumable", "--source", "-", "--offsets", f"{scratch}/offsets", "--output", f"{scratch}/out",
+                   "--checkpoint", f"{scratch}/cp", "--topic", "t", "--group", "g", "--bootstrap-servers", "broker:9092",
+                   "--partitions", "3"])
+    assert asked["bootstrap_servers"] == "broker:9092" and asked["topics"] == "t"
+    assert json.loads(asked["starting_offsets"]) == {"t": {"0": -1, "1": 5, "2": -1}}

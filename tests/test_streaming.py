@@ -139,23 +139,21 @@ def test_bucket_count_is_kept_across_restarts(spark, scratch):
     assert got == [(3, 1), (4, 2)]
 
 
-def test_max_gap_on_a_stream_expires_flags_in_event_time(spark, scratch):
-    from pyspark.sql import functions as F
-
+def test_max_gap_keeps_late_rows(spark, scratch):
     from cardflow.streaming.fraud import detect_stream
     from cardflow.streaming.sources import read_feed_files
 
-    base = 1_709_251_200_000  # made-up times from 2024-03-01; Spark's first watermark is the epoch
+    base = 1_709_251_200_000  # made-up times from 2024-03-01
     land(f"{scratch}/in", [
-        [(1, 1, base, 0.5), (2, 2, base, 0.5)],
-        [(3, 1, base + 1_000, 900.0)],
-        [(4, 3, base + 500_000, 20.0)],
-        [(5, 2, base + 500_001, 900.0)],
+        [(1, 1, base, 0.5), (2, 2, base, 0.5), (3, 4, base + 500_000, 0.5)],
+        [(4, 1, base + 10_000, 900.0)],
+        [(5, 3, base + 500_000, 20.0), (6, 4, base, 50.0)],  # a late row between two of account 4
+        [(7, 2, base + 10_001, 900.0), (8, 4, base + 500_001, 900.0)],
     ])
-    txns = read_feed_files(spark, f"{scratch}/in", max_files_per_trigger=1)
-    txns = txns.withColumn("event_time", F.timestamp_millis("ts_ms")).withWatermark("event_time", "1 second")
-    found = detect_stream(txns, max_gap_ms=10_000, output=("seq", "account_id", "prev_seq", "gap_ms"))
-    q = (found.writeStream.format("parquet").option("path", f"{scratch}/alerts")
-         .option("checkpointLocation", f"{scratch}/cp").trigger(availableNow=True).start())
-    run(q)
-    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/alerts").collect()] == [(3, 1, 1, 1000)]
+    for buckets in (None, 2):
+        txns = read_feed_files(spark, f"{scratch}/in", max_files_per_trigger=1)
+        found = detect_stream(txns, max_gap=10_000, output=("seq", "account_id", "prev_seq", "gap"), state_buckets=buckets)
+        out = f"{scratch}/alerts-{buckets}"
+        run(found.writeStream.format("parquet").option("path", out)
+            .option("checkpointLocation", f"{out}-cp").trigger(availableNow=True).start())
+        assert [tuple(r) for r in spark.read.parquet(out).collect()] == [(4, 1, 1, 10_000)]

@@ -13,6 +13,7 @@ Run from the command line with ``python -m cardflow.jobs <job> --help``.
 from __future__ import annotations
 
 import argparse
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +37,8 @@ from cardflow.session import build_session, use_utc
 from cardflow.sources.lines import scan_json_lines
 from cardflow.streaming import ingest, sources
 from cardflow.streaming.fraud import detect_stream
-from cardflow.streaming.sinks import UpsertTable
-from cardflow.streaming.windows import KEYS, running_counts, watermarked_counts
+from cardflow.streaming.sinks import UpsertTable, saved_once
+from cardflow.streaming.windows import DAY, KEYS, open_windows, running_counts, watermarked_counts
 
 
 # The fraud detectors group accounts into state buckets: twice the shuffle
@@ -53,15 +54,16 @@ def state_buckets_for(spark: SparkSession, checkpoint: str, requested) -> int |
     ``"auto"``) to the bucket count this checkpoint uses."""
     if requested != AUTO:
         return requested
-    path = f"{checkpoint}/state_buckets"
-    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    if not marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker):
-        buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).first()["buckets"]
+    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    chosen = spark.createDataFrame([(buckets,)], "buckets int")
+    return saved_once(chosen, f"{checkpoint}/state_buckets").first()["buckets"]
 
-# Upsert tables fold their change log into a snapshot this often (micro-batches).
-SNAPSHOT_EVERY = 50
+
+def _running_table(spark: SparkSession, counts: str, checkpoint: str) -> UpsertTable:
+    """The table of running window counts that the job with this checkpoint writes."""
+    name = spark.createDataFrame([(uuid.uuid4().hex,)], "writer string")
+    writer = saved_once(name, f"{checkpoint}/writer").first()["writer"]
+    return UpsertTable(counts, KEYS, part=DAY, writer=writer)
 
 
 def _start(df: DataFrame, name: str, checkpoint: str, *, once: bool, interval: str | None = None, **sink):
@@ -102,7 +104,7 @@ def print_records_job(spark: SparkSession, *, tables_dir: str, output: str) -> N
     from cardflow.sources import tables
 
     feed = tables.feed(spark, tables_dir)
-    feed.select(transaction_json(feed).alias("value")).write.mode("overwrite").text(output)
+    feed.select(transaction_json(feed).alias("value")).write.text(output)
 
 
 def fraud_alert_job(
@@ -160,9 +162,9 @@ def transaction_count_job(
     """Window counts of transactions in JSON-lines files landing in ``source``.
 
     Lines that fail to decode are skipped and logged to ``rejects`` with
-    their reason; decoded transactions go to the ``prints`` fan-out; counts
-    are merged into the ``counts`` table every micro-batch, so the open
-    windows are there when the input ends.
+    their reason; decoded transactions go to the ``prints`` fan-out; each
+    window goes to ``counts`` once, when it closes.  At the end of input
+    :func:`write_open_windows` delivers the rest, from ``checkpoint/counts``.
     """
     use_utc(spark)
     decoded = decoded_lines(
@@ -175,11 +177,8 @@ def transaction_count_job(
         queries.append(
             print_sink(good.withColumn("seq", F.col("line_no")), prints, f"{checkpoint}/print", once=once)
         )
-    table = UpsertTable(counts, KEYS, snapshot_every=SNAPSHOT_EVERY)
     windowed = watermarked_counts(good, window=window, delay=delay)
-    queries.append(
-        _start(windowed, "window_counts", f"{checkpoint}/counts", once=once, mode="update", foreach_batch=table.write_batch)
-    )
+    queries.append(_start(windowed, "window_counts", f"{checkpoint}/counts", once=once, path=counts))
     return queries
 
 
@@ -194,19 +193,27 @@ def window_count_job(
     max_files_per_trigger: int | None = None,
     once: bool = False,
 ) -> StreamingQuery:
-    """Per-account window counts of typed transactions, merged into ``counts``.
+    """Per-account window counts of typed transactions, one row per window in ``counts``.
 
-    With ``watermark=None`` no row is ever late and every window stays open.
+    A window is written once, when the watermark closes it; at the end of
+    input :func:`write_open_windows` delivers the rest.  With
+    ``watermark=None`` no row is ever late, every window stays open and
+    ``counts`` is kept current with each micro-batch.
     """
     use_utc(spark)
     txns = sources.read_feed_files(spark, source, max_files_per_trigger=max_files_per_trigger)
-    windowed = (
-        watermarked_counts(txns, window=window, delay=watermark)
-        if watermark
-        else running_counts(txns, window=window)
-    )
-    table = UpsertTable(counts, KEYS, snapshot_every=SNAPSHOT_EVERY)
-    return _start(windowed, "window_counts", checkpoint, once=once, mode="update", foreach_batch=table.write_batch)
+    if watermark:
+        closed = watermarked_counts(txns, window=window, delay=watermark)
+        return _start(closed, "window_counts", checkpoint, once=once, path=counts)
+    table = _running_table(spark, counts, checkpoint)
+    return _start(running_counts(txns, window=window), "window_counts", checkpoint, once=once,
+                  mode="update", foreach_batch=table.write_batch)
+
+
+def write_open_windows(spark: SparkSession, *, checkpoint: str, output: str) -> None:
+    """At the end of input: write the windows that a stopped watermarked job left open to the new folder ``output``."""
+    use_utc(spark)
+    open_windows(spark, checkpoint).write.parquet(output)
 
 
 def topic_json_ingest(
@@ -269,21 +276,12 @@ def topic_json_ingest_resumable(
         records = sources.read_topic_files(spark, source, max_files_per_trigger=max_files_per_trigger)
         existing = spark.read.schema(sources.TOPIC_SCHEMA).parquet(source).filter(F.col("topic") == topic)
         points = ingest.resume_points(existing, ingest.committed_start(offsets, topic, group))
-        start = _at_first_start(points, f"{checkpoint}/start_offsets")
+        start = saved_once(points, f"{checkpoint}/start_offsets")
         records = ingest.from_committed(records.filter(F.col("topic") == topic), start)
     docs = ingest.parse_values(ingest.distinct_records(records, within=dedupe_within), skip_bad=skip_bad)
     return _start(docs, "topic_ingest_resumable", f"{checkpoint}/stream", once=once, interval=interval, path=output)
 
 
-def _at_first_start(table: DataFrame, path: str) -> DataFrame:
-    """``table`` as it was when a job first started; later starts read what was saved."""
-    spark = table.sparkSession
-    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    if not marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker):
-        table.write.mode("overwrite").parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
-
-
 def topic_raw_archive(
     spark: SparkSession,
     *,
@@ -318,7 +316,7 @@ def topic_tail(
     the job unless ``skip_bad`` is set.
     """
     existing = spark.read.schema(sources.TOPIC_SCHEMA).parquet(source)
-    end = _at_first_start(ingest.log_end(existing), f"{checkpoint}/log_end")
+    end = saved_once(ingest.log_end(existing), f"{checkpoint}/log_end")
     records = sources.read_topic_files(spark, source).filter(F.col("topic") == topic)
     docs = ingest.parse_values(ingest.distinct_records(ingest.after_end(records, end)), skip_bad=skip_bad)
     return _start(docs, "topic_tail", f"{checkpoint}/stream", once=once, path=output)
@@ -338,15 +336,17 @@ def topic_window_counts(
     dedupe_within: str | None = None,
     once: bool = False,
 ) -> StreamingQuery:
-    """Watermarked window counts of decoded topic transactions, late records dropped."""
+    """Watermarked window counts of decoded topic transactions, late records dropped.
+
+    Each window is written once, when it closes; see :func:`write_open_windows` for the end of input.
+    """
     use_utc(spark)
     records = sources.read_topic(spark, source, kafka=kafka, max_files_per_trigger=max_files_per_trigger)
     records = ingest.distinct_records(records.filter(F.col("topic") == topic), within=dedupe_within)
     texts = records.select(utf8_text("value").alias("text"))
     txns = decode_text(texts, [], F.col("text")).filter(F.col("reason").isNull()).select("account_id", "ts_ms")
-    table = UpsertTable(counts, KEYS, snapshot_every=SNAPSHOT_EVERY)
     windowed = watermarked_counts(txns, window=window, delay=delay)
-    return _start(windowed, "topic_window_counts", checkpoint, once=once, mode="update", foreach_batch=table.write_batch)
+    return _start(windowed, "topic_window_counts", checkpoint, once=once, path=counts)
 
 
 def person_ingest_stream(
@@ -373,11 +373,11 @@ def person_ingest_stream(
 def file_json_ingest(spark: SparkSession, *, source: str, output: str, rejects: str) -> None:
     """Batch ingest of a folder of JSON-lines files: documents and rejects tables.
 
-    A missing ``source`` fails the job.
+    A missing ``source`` fails the job, and so does an output that exists already.
     """
     lines = scan_json_lines(spark, source)
-    documents.documents(lines).write.mode("overwrite").parquet(output)
-    documents.rejects(lines).write.mode("overwrite").parquet(rejects)
+    documents.documents(lines).write.parquet(output)
+    documents.rejects(lines).write.parquet(rejects)
 
 
 def topic_transaction_load_job(
@@ -396,8 +396,7 @@ def topic_transaction_load_job(
     Each micro-batch keeps, per id, its record with the earliest broker time
     and appends the ids the table does not hold yet; a replayed batch finds
     its ids already present and adds nothing.  Records that fail to decode or
-    carry no usable id go to ``quarantine`` (one folder per micro-batch,
-    rewritten on replay).
+    carry no usable id go to ``quarantine`` once.
     """
     from cardflow.operators.loads import insert_new
     from cardflow.operators.topics import first_by_id_of
@@ -413,7 +412,7 @@ def topic_transaction_load_job(
                 "topic", "partition", "offset", F.col("text").alias("value"),
                 F.coalesce(F.col("reason"), F.lit("no_id")).alias("reason"),
             )
-            bad.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+            insert_new(batch.sparkSession, bad, quarantine, RECORD_KEY)
         finally:
             decoded.unpersist()
 
@@ -443,7 +442,7 @@ def topic_count_job(
     decoded = decode_text(texts, ["topic", "partition", "offset", "text"], F.col("text"))
     good = decoded.filter(F.col("reason").isNull())
     bad = decoded.filter(F.col("reason").isNotNull()).select("topic", "partition", "offset", "text", "reason")
-    table = UpsertTable(counts, KEYS, snapshot_every=SNAPSHOT_EVERY)
+    table = _running_table(spark, counts, f"{checkpoint}/counts")
     return [
         _start(bad, "topic_rejects", f"{checkpoint}/rejects", once=once, path=rejects),
         _start(running_counts(good, window=window), "topic_counts", f"{checkpoint}/counts", once=once,
@@ -563,7 +562,7 @@ def fraud_scorer_job(
     scored = train_and_score(
         tables.feed(spark, tables_dir), tables.chargebacks(spark, tables_dir), cut_ms, model_path=model
     )
-    scored.write.mode("overwrite").parquet(scores)
+    scored.write.parquet(scores)
 
 
 def _await(queries) -> None:
@@ -628,6 +627,7 @@ def main(argv: list[str] | None = None) -> None:
     batch("file-ingest", "source", "output", "rejects")
     batch("file-load", "source", "table", "quarantine")
     batch("print-records", "tables", "output")
+    batch("open-windows", "checkpoint", "output")
     p = batch("fraud-scorer", "tables", "model", "scores")
     p.add_argument("--cut-ms", type=int, required=True)
     args = parser.parse_args(argv)
@@ -639,6 +639,8 @@ def main(argv: list[str] | None = None) -> None:
         return transaction_file_load(spark, source=args.source, table=args.table, quarantine=args.quarantine)
     if args.job == "print-records":
         return print_records_job(spark, tables_dir=args.tables, output=args.output)
+    if args.job == "open-windows":
+        return write_open_windows(spark, checkpoint=args.checkpoint, output=args.output)
     if args.job == "fraud-scorer":
         return fraud_scorer_job(spark, tables_dir=args.tables, model=args.model, scores=args.scores, cut_ms=args.cut_ms)
 

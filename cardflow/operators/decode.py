@@ -102,42 +102,22 @@ def strict(
     )
 
 
-def _wide_scan(df: DataFrame) -> bool:
-    """Whether ``df`` already has at least as many partitions as a shuffle would."""
-    if df.isStreaming:
-        return False
-    target = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.rdd.getNumPartitions() >= target
-
-
-def decode_records(
-    records: DataFrame,
-    *,
-    with_id: bool = False,
-    distinct: bool = True,
-    decode_first: bool | None = None,
-) -> DataFrame:
+def decode_records(records: DataFrame, *, with_id: bool = False, distinct: bool = True) -> DataFrame:
     """Topic records with ``text`` (UTF-8 value), ``reason`` and decoded fields.
 
     Keeps the record address, key and broker timestamp.  Copies share their
-    address, so they can be dropped before or after decoding with the same
-    result.  Decoding first moves only the small decoded columns through the
-    de-duplication shuffle (``text`` is kept for rejected records only, the
-    ones that need it) instead of every raw value; it pays off when the scan
-    is at least as wide as the shuffle, which ``decode_first=None`` checks.
+    address and are dropped after decoding, so that only the small decoded
+    columns are shuffled (``text`` is then kept for rejected records only,
+    the ones that need it) instead of every raw value.
     """
-    if decode_first is None:
-        decode_first = distinct and _wide_scan(records)
-    src = records if (decode_first or not distinct) else distinct_records(records)
-    with_text = src.select(*RECORD_KEY, "key", "timestamp", utf8_text("value").alias("text"))
+    with_text = records.select(*RECORD_KEY, "key", "timestamp", utf8_text("value").alias("text"))
     decoded = decode_text(
         with_text, [*RECORD_KEY, "key", "timestamp", "text"], F.col("text"),
         is_null=F.col("text").isNull(), with_id=with_id,
     )
-    if decode_first and distinct:
-        decoded = decoded.withColumn("text", F.when(F.col("reason").isNotNull(), F.col("text")))
-        decoded = decoded.dropDuplicates(RECORD_KEY)
-    return decoded
+    if not distinct:
+        return decoded
+    return decoded.withColumn("text", F.when(F.col("reason").isNotNull(), F.col("text"))).dropDuplicates(RECORD_KEY)
 
 
 def accepted_records(records: DataFrame, *, with_id: bool = False) -> DataFrame:

@@ -117,6 +117,29 @@ def busiest_accounts(txns: DataFrame, *, k: int = 10) -> DataFrame:
     )
 
 
+def closed_before_arrival(
+    txns: DataFrame, *, files: int, delay_ms: int, size_ms: int = WINDOW_MS
+) -> DataFrame:
+    """Rows that a watermarked count drops when the feed arrives as ``files`` files, one per micro-batch.
+
+    The files cut the range of ``seq`` evenly.  A row is dropped when its
+    window had ended ``delay_ms`` before the largest event time of all
+    earlier files; rows of one file never make each other late.  Returns
+    ``seq, account_id, ts_ms, window_start, file``.
+    """
+    low, high = txns.select(F.min("seq")).scalar(), txns.select(F.max("seq")).scalar()
+    offset = F.col("seq").cast("decimal(20,0)") - low
+    width = high.cast("decimal(20,0)") - low + 1
+    filed = txns.withColumn("file", F.floor(offset * files / width).cast("int"))
+    latest = filed.groupBy("file").agg(F.max("ts_ms").alias("_latest"))
+    # One row per file.
+    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    reached = latest.select("file", F.max("_latest").over(earlier).alias("_reached"))
+    start = window_start_ms("ts_ms", size_ms)
+    late = filed.join(reached, "file").filter(start + size_ms <= F.col("_reached") - delay_ms)
+    return late.select("seq", "account_id", "ts_ms", millis_to_timestamp(start).alias("window_start"), "file")
+
+
 def delay_losses(behind: DataFrame, delays_ms: Sequence[int]) -> DataFrame:
     """What a watermark could drop under each delay: rows, and windows in part and whole.
 

@@ -135,6 +135,23 @@ def late_rows(spark: SparkSession, tables_dir: str, delay_ms: int = WATERMARK_DE
     )
 
 
+def window_counts_late_exact(
+    spark: SparkSession, tables_dir: str, files: int = 10, delay_ms: int = WATERMARK_DELAY_MS
+) -> DataFrame:
+    """Exactly the rows that the watermarked count drops when the feed arrives in ``files`` files."""
+    return windows.closed_before_arrival(tables.feed(spark, tables_dir), files=files, delay_ms=delay_ms)
+
+
+WINDOW_COUNTS_LATE_EXACT_SQL = """
+WITH r AS (SELECT min(seq)::HUGEINT AS lo, max(seq)::HUGEINT AS hi FROM txn_feed),
+f AS (SELECT t.*, ((10 * (seq::HUGEINT - lo)) // (hi - lo + 1))::INTEGER AS file,
+             ts_ms - ((ts_ms % 120000) + 120000) % 120000 AS start_ms
+      FROM txn_feed t, r)
+SELECT seq, account_id, ts_ms, make_timestamp(start_ms * 1000) AS window_start, file
+FROM f WHERE start_ms + 120000 <= (SELECT max(e.ts_ms) FROM f e WHERE e.file < f.file) - 60000
+"""
+
+
 DELAYS_MS = (0, WATERMARK_DELAY_MS, 300_000, 1_800_000, 21_600_000, 86_400_000, 259_200_000)
 
 

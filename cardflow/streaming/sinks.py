@@ -1,85 +1,120 @@
 """Sinks with exactly-once results after restarts.
 
-* Append-only outputs (alerts, documents, archives) use Spark's file sink,
-  whose commit log in the checkpoint makes a replayed micro-batch write
-  nothing twice.
+* Append-only outputs (alerts, documents, archives, closed windows) use
+  Spark's file sink, whose commit log in the checkpoint makes a replayed
+  micro-batch write nothing twice.
 * :class:`UpsertTable` keeps a keyed table current from an update-mode
-  stream on plain Parquet.  Each micro-batch's changed rows are written to
-  their own ``batch_id=N`` folder with overwrite, so a replayed batch
-  rewrites identical content; readers keep the newest version of each key.
-  A snapshot (``_snapshots/upto=N``) folds all batches up to N into one row
-  per key, so readers only merge the batches after the latest snapshot.
+  stream on plain Parquet.  Its folder always holds one row per key, for any
+  Parquet reader.
+* :func:`saved_once` keeps what a job decided at its first start.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: The column that cuts an upsert table into folders.
+PART = "part"
+
 
 def _fs(spark: SparkSession, path: str):
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
+def _finished(spark: SparkSession, path: str) -> list[str]:
+    """Folders below ``path`` whose write was completed."""
+    fs, root = _fs(spark, path)
+    if not fs.exists(root):
+        return []
+    found = [s.getPath() for s in fs.listStatus(root)]
+    return sorted(p.toString() for p in found if fs.exists(_fs(spark, f"{p.toString()}/_SUCCESS")[1]))
+
+
+def saved_once(table: DataFrame, path: str) -> DataFrame:
+    """``table`` as it was when a job first started; later starts read what was saved."""
+    spark = table.sparkSession
+    if not _finished(spark, path):
+        table.write.parquet(f"{path}/{uuid.uuid4().hex}")
+    return spark.read.schema(table.schema).parquet(_finished(spark, path)[0])
+
+
 class UpsertTable:
-    """A Parquet table merged by key from micro-batches."""
+    """A Parquet table merged by key from micro-batches.
+
+    ``part``, an SQL expression over the keys that is never null, cuts the table into
+    folders.  A micro-batch rewrites the folders whose keys it changes and no
+    others: the merged rows are first written aside in full, then moved into
+    place folder by folder.  A run that dies on the way leaves the merged
+    rows behind, and the replayed batch moves the rest.  While a folder is
+    being replaced, readers may miss it for a moment.
 
-    def __init__(self, path: str, keys: Sequence[str], *, snapshot_every: int | None = None):
+    Folders that this object wrote are deleted once replaced; those of
+    earlier runs are moved to ``_replaced``, which readers pass over and the
+    table's owner may empty.  ``writer`` names the stream, so that the
+    batch numbers of another one are never taken for its own.
+    """
+
+    def __init__(self, path: str, keys: Sequence[str], *, part: str = "0", writer: str = "stream"):
         self.path = path.rstrip("/")
         self.keys = list(keys)
-        self.snapshot_every = snapshot_every
+        self.part = part
+        self.writer = writer
+        self._own: set[str] = set()
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table's rows without the column that names their folder."""
+        return spark.read.parquet(self.path).drop(PART)
 
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` callback: store the batch's new values of the changed keys."""
-        changes.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
-        if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
-            self.snapshot(changes.sparkSession, batch_id)
-
-    def _latest_snapshot(self, spark: SparkSession) -> int | None:
-        fs, root = _fs(spark, f"{self.path}/_snapshots")
-        if not fs.exists(root):
-            return None
-        done = [
-            int(s.getPath().getName().split("=", 1)[1])
-            for s in fs.listStatus(root)
-            if s.getPath().getName().startswith("upto=")
-            and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
-        ]
-        return max(done) if done else None
-
-    def _values(self, log: DataFrame) -> list[str]:
-        return [c for c in log.columns if c not in self.keys and c not in ("batch_id", "upto")]
+        """``foreachBatch`` callback: insert or replace the rows of the batch's keys."""
+        spark = changes.sparkSession
+        aside = f"{self.path}/_merged/{self.writer}-{batch_id}"
+        left = _finished(spark, aside)
+        merged = left[0] if left else f"{aside}/{uuid.uuid4().hex}"
+        if not left:
+            self._merge(changes, merged)
+        self._publish(spark, merged, batch_id)
+        if not left:
+            fs, folder = _fs(spark, merged)
+            fs.delete(folder, True)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current table: one row per key, from the newest batch that changed it."""
-        log = spark.read.parquet(self.path)
-        upto = self._latest_snapshot(spark)
-        values = self._values(log)
-        if upto is not None:
-            base = spark.read.parquet(f"{self.path}/_snapshots/upto={upto}").withColumn(
-                "batch_id", F.lit(upto)
-            )
-            log = base.unionByName(log.filter(F.col("batch_id") > upto).select(*base.columns))
-        latest = log.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
-        )
-        return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-    def snapshot(self, spark: SparkSession, upto: int) -> None:
-        """Fold every batch up to ``upto`` into one row per key.  Idempotent:
-        rewriting a snapshot gives the same rows."""
-        log = spark.read.parquet(self.path).filter(F.col("batch_id") <= upto)
-        previous = self._latest_snapshot(spark)
-        values = self._values(log)
-        if previous is not None and previous < upto:
-            base = spark.read.parquet(f"{self.path}/_snapshots/upto={previous}").withColumn(
-                "batch_id", F.lit(previous)
-            )
-            log = base.unionByName(log.filter(F.col("batch_id") > previous).select(*base.columns))
-        folded = log.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
-        ).select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-        folded.write.mode("overwrite").parquet(f"{self.path}/_snapshots/upto={upto}")
+    def _merge(self, changes: DataFrame, target: str) -> None:
+        """Write the folders that ``changes`` touch, as they will be, to ``target``."""
+        spark = changes.sparkSession
+        fs, root = _fs(spark, self.path)
+        fs.mkdirs(root)
+        changes = changes.withColumn(PART, F.expr(self.part)).persist()
+        try:
+            touched = [r[PART] for r in changes.select(PART).distinct().collect()]
+            current = spark.read.schema(changes.schema).parquet(self.path).filter(F.col(PART).isin(touched))
+            new = changes.select(*[F.col(k).alias(f"_new_{k}") for k in self.keys])
+            same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in self.keys])
+            rows = current.join(new, same, "left_anti").unionByName(changes)
+            rows.hint("rebalance", PART).write.partitionBy(PART).parquet(target)
+        finally:
+            changes.unpersist()
+
+    def _publish(self, spark: SparkSession, merged: str, batch_id: int) -> None:
+        """Move every folder of ``merged`` into the table."""
+        fs, source = _fs(spark, merged)
+        for name in [s.getPath().getName() for s in fs.listStatus(source) if s.isDirectory()]:
+            new, current = (_fs(spark, f"{root}/{name}")[1] for root in (merged, self.path))
+            if fs.exists(current) and name in self._own:
+                fs.delete(current, True)
+            elif fs.exists(current):
+                replaced = _fs(spark, f"{self.path}/_replaced/{self.writer}-{batch_id}/{name}")[1]
+                fs.mkdirs(replaced.getParent())
+                self._move(fs, current, replaced)
+            self._move(fs, new, current)
+            self._own.add(name)
+
+    @staticmethod
+    def _move(fs, source, target) -> None:
+        if not fs.rename(source, target):
+            raise OSError(f"cannot move {source.toString()} to {target.toString()}")

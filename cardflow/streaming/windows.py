@@ -7,22 +7,24 @@
   earlier event time minus the delay is never dropped.
 * :func:`running_counts` keeps every window open (no row is ever late).
 
-Both run in update mode into an :class:`~cardflow.streaming.sinks.UpsertTable`:
-every micro-batch merges the new counts of the windows it touched, so the
-table holds each window once, and the open windows are present when input
-ends (append mode would hold the last windows back until later data moved
-the watermark).
+Watermarked counts run in append mode: each window is written once, with its
+final count, when it closes.  The windows still open when input ends are in
+the stream's state, where :func:`open_windows` reads them.  Running counts
+have no final value, so they run in update mode into an
+:class:`~cardflow.streaming.sinks.UpsertTable` cut by day (:data:`DAY`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.defaults import WATERMARK_DELAY, WINDOW
 from cardflow.functions.time import millis_to_timestamp
 
 KEYS = ["account_id", "window_start"]
+#: Days from 1970-01-01 to a window's start.
+DAY = "floor(unix_seconds(window_start) / 86400)"
 
 
 def _counts(events: DataFrame, window: str, key: str) -> DataFrame:
@@ -60,3 +62,19 @@ def running_counts(
 ) -> DataFrame:
     """Per-account window counts with every window kept open (no row is late)."""
     return _counts(with_event_time(txns, time_ms), window, key)
+
+
+def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The windows that a stopped job with this checkpoint has counted but not yet closed.
+
+    Reads the state as of the last finished micro-batch; there must be one.
+    """
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    counting = operators.filter("operatorName = 'stateStoreSave'").select("operatorId").first()
+    state = spark.read.format("statestore").option("operatorId", counting["operatorId"]).load(checkpoint)
+    return state.select(
+        F.col("key.account_id").alias("account_id"),
+        F.col("key.window.start").alias("window_start"),
+        F.col("key.window.end").alias("window_end"),
+        F.col("value.count").alias("txn_count"),
+    )

@@ -11,8 +11,8 @@ from cardflow.operators.decode import accepted_records, quarantine
 from cardflow.sources import tables
 from cardflow.sources.generator import synthetic_transactions
 from cardflow.streaming.ingest import starting_offsets_json
-from cardflow.streaming.sinks import UpsertTable
-from cardflow.streaming.windows import KEYS
+from cardflow.streaming.sinks import PART
+from cardflow.streaming.windows import open_windows
 
 
 def land_topic(spark, records, folder, parts):
@@ -54,7 +54,7 @@ def test_topic_counts_and_alerts_streams_equal_batch(spark, odd_dir, scratch):
     land_topic(spark, records, f"{scratch}/in", 4)
     run(jobs.topic_count_job(spark, source=f"{scratch}/in", counts=f"{scratch}/counts", rejects=f"{scratch}/rej",
                              checkpoint=f"{scratch}/cp1", max_files_per_trigger=1, once=True))
-    got = sorted(tuple(r) for r in UpsertTable(f"{scratch}/counts", KEYS).read(spark).collect())
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/counts").drop(PART).collect())
     want = sorted(tuple(r) for r in windows.window_counts(accepted_records(records)).collect())
     assert got == want
 
@@ -131,7 +131,7 @@ def test_transaction_count_job_counts_within_watermark_bounds(spark, scratch):
                                    prints=f"{scratch}/prints", checkpoint=f"{scratch}/cp",
                                    max_files_per_trigger=1, once=True))
     got = {(r["account_id"], r["window_start"]): r["txn_count"]
-           for r in UpsertTable(f"{scratch}/counts", KEYS).read(spark).collect()}
+           for r in spark.read.parquet(f"{scratch}/counts").unionByName(open_windows(spark, f"{scratch}/cp/counts")).collect()}
     assert sum(got.values()) in (5, 6)  # the late row may be dropped, every safe row counts
     assert sorted(got.values()) in ([1, 2, 2], [1, 2, 3])
     assert [r["reason"] for r in spark.read.parquet(f"{scratch}/rej").collect()] == ["not_json"]

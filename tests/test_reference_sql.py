@@ -24,6 +24,7 @@ CASES = [
     (feed.fraud_rule_evaluation, feed.FRAUD_RULE_EVALUATION_SQL),
     (feed.fraud_threshold_grid, feed.FRAUD_THRESHOLD_GRID_SQL),
     (feed.rule_recall_by_reason, feed.RULE_RECALL_BY_REASON_SQL),
+    (feed.window_counts_late_exact, feed.WINDOW_COUNTS_LATE_EXACT_SQL),
     (feed.watermark_delay_grid, feed.WATERMARK_DELAY_GRID_SQL),
     (feed.account_block_impact, feed.ACCOUNT_BLOCK_IMPACT_SQL),
     (events.events_window_counts, events.EVENTS_WINDOW_COUNTS_SQL),

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from cardflow import jobs
 from cardflow.operators import fraud
 from cardflow.streaming.sinks import UpsertTable
-from cardflow.streaming.windows import KEYS
+from cardflow.streaming.windows import open_windows
 
 FEED = [("seq", pa.int64()), ("account_id", pa.int64()), ("ts_ms", pa.int64()), ("amount", pa.float64())]
 
@@ -73,7 +73,10 @@ def test_watermark_drops_rows_of_closed_windows(spark, scratch):
     land(f"{scratch}/in", [[(i, 1, t, 1.0)] for i, t in enumerate(times)])
     run(jobs.window_count_job(spark, source=f"{scratch}/in", counts=f"{scratch}/counts", checkpoint=f"{scratch}/cp",
                               watermark="1 minute", max_files_per_trigger=1, once=True))
-    got = _starts(UpsertTable(f"{scratch}/counts", KEYS).read(spark).collect())
+    closed = spark.read.parquet(f"{scratch}/counts")
+    assert _starts(closed.collect()) == [(0, 2), (120000, 2)]
+    jobs.write_open_windows(spark, checkpoint=f"{scratch}/cp", output=f"{scratch}/open")
+    got = _starts(closed.unionByName(spark.read.parquet(f"{scratch}/open")).collect())
     assert got == [(0, 2), (120000, 2), (960000, 1)]
 
 
@@ -85,7 +88,7 @@ def test_running_counts_keep_every_row_and_survive_restarts(spark, scratch):
     run(jobs.window_count_job(spark, **args))
     land(f"{scratch}/in", [[(i, 1, t, 1.0)] for i, t in enumerate(times[3:], start=3)], start=3)
     run(jobs.window_count_job(spark, **args))
-    got = _starts(UpsertTable(f"{scratch}/counts", KEYS).read(spark).collect())
+    got = _starts(spark.read.parquet(f"{scratch}/counts").collect())
     assert got == [(0, 3), (120000, 2), (960000, 1)]
 
 
@@ -114,13 +117,67 @@ def test_bucketed_and_per_account_state_agree_on_skewed_feed(spark, scratch):
     assert results[0] == results[1] == batch and batch
 
 
-def test_upsert_snapshots_bound_reads_and_keep_results(spark, scratch):
-    table = UpsertTable(f"{scratch}/t", ["k"], snapshot_every=2)
-    for batch_id, rows in enumerate([[(1, 1), (2, 1)], [(1, 2)], [(3, 1)], [(2, 5)], [(1, 9)]]):
-        table.write_batch(spark.createDataFrame(rows, "k int, v int"), batch_id)
-    table.write_batch(spark.createDataFrame([(2, 5)], "k int, v int"), 3)
-    assert table._latest_snapshot(spark) == 3
-    assert sorted(tuple(r) for r in table.read(spark).collect()) == [(1, 9), (2, 5), (3, 1)]
+def test_upsert_folder_holds_one_row_per_key(spark, scratch):
+    path = f"{scratch}/t"
+    batches = [[(1, 1), (2, 1)], [(1, 2)], [(3, 1)], [(2, 5), (None, 1)], [(1, 9), (None, 2)]]
+    for batch_id, rows in enumerate(batches):
+        # A new object stands for a restarted job.
+        table = UpsertTable(path, ["k"], part="coalesce(k, 0) % 2")
+        for _ in range(2):
+            table.write_batch(spark.createDataFrame(rows, "k int, v int"), batch_id)
+        plain = [(r.k, r.v) for r in spark.read.parquet(path).collect()]
+        assert sorted(plain, key=str) == sorted(dict(sum(batches[:batch_id + 1], [])).items(), key=str)
+
+
+def test_upsert_rewrites_only_the_folders_it_changes(spark, scratch):
+    table = UpsertTable(f"{scratch}/t", ["k"], part="k % 2")
+    table.write_batch(spark.createDataFrame([(1, 1), (2, 1)], "k int, v int"), 0)
+    before = sorted(os.listdir(f"{scratch}/t/part=0"))
+    table.write_batch(spark.createDataFrame([(1, 2), (3, 1)], "k int, v int"), 1)
+    assert sorted(os.listdir(f"{scratch}/t/part=0")) == before
+
+
+def test_upsert_resumes_a_batch_that_died_between_two_folders(spark, scratch, monkeypatch):
+    path, rows = f"{scratch}/t", lambda *r: spark.createDataFrame(r, "k int, v int")
+    UpsertTable(path, ["k"], part="k % 2").write_batch(rows((1, 1), (2, 1), (3, 1), (4, 1)), 0)
+    move, moves = UpsertTable._move, []
+
+    def dying(fs, source, target):
+        moves.append(source)
+        if len(moves) == 2:
+            raise OSError("made-up failure")
+        move(fs, source, target)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(UpsertTable, "_move", staticmethod(dying))
+        with pytest.raises(OSError):
+            UpsertTable(path, ["k"], part="k % 2").write_batch(rows((1, 2), (2, 2)), 1)
+    UpsertTable(path, ["k"], part="k % 2").write_batch(rows((1, 2), (2, 2)), 1)
+    assert sorted((r.k, r.v) for r in spark.read.parquet(path).collect()) == [(1, 2), (2, 2), (3, 1), (4, 1)]
+
+
+def test_late_rows_are_those_the_stream_does_not_count(spark, scratch):
+    from cardflow.operators.windows import closed_before_arrival
+
+    # Made-up feed: event times jump back and forth, some far behind earlier files.
+    rows = [(s, s % 3, (s * 7919) % 900_000 + s * 20_000, 1.0) for s in range(100, 160)]
+    feed = spark.createDataFrame(rows, "seq long, account_id long, ts_ms long, amount double")
+    late = closed_before_arrival(feed, files=6, delay_ms=60_000).collect()
+    args = dict(source=f"{scratch}/in", counts=f"{scratch}/counts", checkpoint=f"{scratch}/cp", once=True)
+    for file in range(6):
+        land(f"{scratch}/in", [rows[file * 10:file * 10 + 10]], start=file)
+        run(jobs.window_count_job(spark, **args))
+    counted = {}
+    for r in spark.read.parquet(f"{scratch}/counts").unionByName(open_windows(spark, f"{scratch}/cp")).collect():
+        key = (r.account_id, int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp() * 1000))
+        assert key not in counted
+        counted[key] = r.txn_count
+    dropped, want = {r.seq for r in late}, {}
+    for seq, account, ts, _ in rows:
+        if seq not in dropped:
+            key = (account, ts - ts % 120_000)
+            want[key] = want.get(key, 0) + 1
+    assert dropped and counted == want
 
 
 def test_bucket_count_is_kept_across_restarts(spark, scratch):

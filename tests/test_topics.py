@@ -139,8 +139,8 @@ def test_quarantine_and_reject_reports_match_python(spark, odd_dir):
 def test_decoding_before_or_after_dropping_copies_agrees(spark, odd_dir):
     records = tables.topic_records(spark, odd_dir)
     cols = ["topic", "partition", "offset", "reason", "account_id", "ts_ms", "amount", "id"]
-    first = decode.decode_records(records, with_id=True, decode_first=True)
-    later = decode.decode_records(records, with_id=True, decode_first=False)
+    first = decode.decode_records(records, with_id=True)
+    later = decode.decode_records(decode.distinct_records(records), with_id=True, distinct=False)
     assert sorted(map(repr, first.select(*cols).collect())) == sorted(map(repr, later.select(*cols).collect()))
     bad_first = first.filter("reason is not null").select("offset", "text").collect()
     bad_later = later.filter("reason is not null").select("offset", "text").collect()

@@ -53,28 +53,20 @@ def with_previous(
 
     The hot keys are counted first (a map-side combined aggregate).  There
     are at most ``rows / hot_rows`` of them (about half a million for
-    2 * 10^12 rows at the default), so the list is collected and broadcast.
-    Without hot keys the result is a plain ``lag`` over one shuffle by key.
-    With them, the per-chunk summary is joined without a hint: adaptive
-    execution broadcasts it when its measured size is small and joins it on
-    the window's own partitioning otherwise.
+    2 * 10^12 rows at the default), so the list is collected.  All joins go
+    without a hint: Spark broadcasts the list and the per-chunk summary when
+    they are small, and where no key is hot its optimizer removes both, which
+    leaves one shuffle and one ``lag``.  ``df`` is read up to three times; pass a
+    :func:`~cardflow.session.stored` table if its rows are costly to compute.
     """
     keys = list(keys)
     order_cols = _cols(order)
-    # Hot keys: at most rows / hot_rows of them, so collecting the list is bounded.
-    hot_list = (
-        df.groupBy(*keys).count().filter(F.col("count") > hot_rows).select(*keys).collect()
-    )
-    if not hot_list:
-        plain = Window.partitionBy(*keys).orderBy(*order_cols)
-        out = df
-        for c in carry:
-            out = out.withColumn(prefix + c, F.lag(c).over(plain))
-        return out
-    key_schema = df.select(*keys).schema
-    hot = df.sparkSession.createDataFrame(hot_list, key_schema).withColumn(_HOT, F.lit(True))
+    counts = df.groupBy(*keys).count()
+    hot_list = counts.filter(F.col("count") > hot_rows).select(*keys).collect()
+    hot = df.sparkSession.createDataFrame(hot_list, df.select(*keys).schema).withColumn(_HOT, F.lit(True))
+    hot = hot.filter(F.lit(bool(hot_list)))  # tells the optimizer when the list is empty
     tagged = (
-        df.join(F.broadcast(hot), keys, "left")
+        df.join(hot, keys, "left")
         .withColumn(_HOT, F.coalesce(F.col(_HOT), F.lit(False)))
         .withColumn(_CHUNK, F.when(F.col(_HOT), chunk))
     )
@@ -103,6 +95,14 @@ def with_previous(
     return out.drop(*drop)
 
 
+def even_chunks(df: DataFrame, time: str, rows: int = CHUNK_ROWS) -> Column:
+    """Chunks of the timestamp ``time`` for ``df``: equal spans, one for every ``rows`` rows of the table."""
+    moment = F.unix_micros(time)
+    first, last = df.select(F.min(moment)).scalar(), df.select(F.max(moment)).scalar()
+    chunks = F.ceil(df.select(F.count(F.lit(1))).scalar() / F.lit(rows))
+    return F.floor((moment - first) / (last - first + 1) * chunks)
+
+
 def max_before(
     df: DataFrame,
     order: str,

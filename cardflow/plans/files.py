@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.operators import decode, documents, fraud
+from cardflow.session import stored
 from cardflow.sources import tables
 
 
@@ -35,7 +36,7 @@ def transaction_file_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def file_fraud_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fraud rule over decoded file lines in file order (path, then line number)."""
-    txns = decode.lenient(tables.transaction_lines(spark, tables_dir))
+    txns = stored(decode.lenient(tables.transaction_lines(spark, tables_dir)))
     prev = fraud.with_previous_transaction(
         txns, order=["path", "line_no"], carry=["path", "line_no", "amount"], chunk=F.col("path")
     )

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from cardflow.defaults import TOPIC
 from cardflow.operators import decode, fraud, sketches, topics, windows
+from cardflow.operators.sequence import even_chunks
+from cardflow.session import stored
 from cardflow.sources import tables
 
 
@@ -66,13 +68,13 @@ def topic_transaction_counts(spark: SparkSession, tables_dir: str, topic: str =
 def topic_fraud_alerts(spark: SparkSession, tables_dir: str, topic: str = TOPIC) -> DataFrame:
     """The fraud rule over decoded records of ``topic`` in broker arrival order per account."""
     records = tables.topic_records(spark, tables_dir).filter(F.col("topic") == topic)
-    txns = decode.accepted_records(records)
-    hour = F.floor(F.unix_millis("timestamp") / F.lit(3_600_000))
+    accepted = decode.accepted_records(records)
+    txns = stored(accepted.select(*decode.RECORD_KEY, "timestamp", "account_id", "amount"))
     prev = fraud.with_previous_transaction(
         txns,
         order=["timestamp", "partition", "offset"],
         carry=["offset", "amount"],
-        chunk=hour,
+        chunk=even_chunks(txns, "timestamp"),
     )
     return prev.filter(fraud.alert_condition()).select(
         "topic", "partition", "offset", "account_id", "amount", "prev_offset", "prev_amount"

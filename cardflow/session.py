@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -40,3 +41,14 @@ def use_utc(spark: SparkSession) -> None:
 def table_path(base: str, name: str) -> str:
     """Path of a named Parquet table inside a folder of tables."""
     return os.path.join(base, f"{name}.parquet")
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once, for plans that read it several times.
+
+    The rows go to the shared checkpoint folder, so a lost executor does not
+    force recomputing them; without such a folder they are cached.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cardflow.operators import fraud
-from cardflow.operators.sequence import max_before, with_previous
+from cardflow.operators.sequence import even_chunks, max_before, with_previous
 
 NAN = float("nan")
 
@@ -87,6 +87,20 @@ def test_hot_account_split_equals_plain_lag(spark):
     assert a == b
 
 
+def test_even_chunks_follow_time_and_table_size(spark):
+    df = spark.range(100).select(F.timestamp_seconds("id").alias("t"))
+    chunks = [r.c for r in df.select("t", even_chunks(df, "t", rows=30).alias("c")).orderBy("t").collect()]
+    assert chunks == sorted(chunks) and set(chunks) == {0, 1, 2, 3}
+    assert max(chunks.count(c) for c in set(chunks)) <= 30
+
+
+def test_without_hot_keys_one_shuffle_and_no_join(spark):
+    df = spark.createDataFrame([(1, 1), (1, 2)], "k int, s int")
+    prev = with_previous(df, ["k"], ["s"], ["s"], chunk=F.col("s"))
+    plan = spark._jvm.PythonSQLUtils.explainString(prev._jdf.queryExecution(), "simple")
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 def test_max_before_is_a_global_running_max(spark):
     rows = [(s, (s * 7919) % 1000) for s in range(0, 500)]
     df = spark.createDataFrame(rows, "seq long, ts long")

@@ -1,6 +1,9 @@
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from cardflow.jobs import fraud_scorer_job
+from cardflow.operators.scoring import features, score
 from cardflow.plans.feed import SCORING_CUT_MS, fraud_scorer_train
 from cardflow.sources import tables
 
@@ -18,3 +21,11 @@ def test_scores_cover_later_rows_and_rank_fraud_first(spark, data_root):
     assert labelled.agg(F.sum("label")).first()[0] >= 50
     auc = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(labelled)
     assert auc >= 0.85
+
+
+def test_saved_model_gives_the_written_scores(spark, sf001, scratch):
+    fraud_scorer_job(spark, tables_dir=sf001, model=f"{scratch}/model", scores=f"{scratch}/scores", cut_ms=SCORING_CUT_MS)
+    written = {r.seq: r.score for r in spark.read.parquet(f"{scratch}/scores").collect()}
+    model = PipelineModel.load(f"{scratch}/model")
+    again = {r.seq: r.score for r in score(model, features(tables.feed(spark, sf001)), SCORING_CUT_MS).collect()}
+    assert written and written == again

@@ -198,27 +198,35 @@ def variant_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def json_kind(v: Column) -> Column:
+def json_kind(v: Column, text: Column | None = None) -> Column:
     """Kind of a parsed JSON value: object, array, string, integer, number, boolean or null.
 
-    A variant stores integers that fit 64 bits as integer types and wider
-    integers as scale-0 decimals of 19 digits or more; every other number
-    (written with a fraction or an exponent) is a number.
+    An integer is a number written without fraction or exponent.  A variant
+    doesn't keep how numbers beyond 18 digits were written; ``text``, the
+    value's own JSON text, decides those.  It is computed for such numbers only.
     """
     t = variant_type(v)
+    wide = t.rlike(r"^(DOUBLE|DECIMAL\((19|[2-9][0-9]),0\))$")
+    digits = F.lit(None) if text is None else text.rlike("^-?[0-9]+$")
+    by_type = t.isin(*_INTEGER_TYPES) | t.startswith("DECIMAL(") & wide
     return (
         F.when(v.isNull(), F.lit(None))
         .when(t.startswith("OBJECT"), F.lit("object"))
         .when(t.startswith("ARRAY"), F.lit("array"))
         .when(t == "STRING", F.lit("string"))
-        .when(t.isin(*_INTEGER_TYPES), F.lit("integer"))
-        .when(t.rlike(r"^DECIMAL\((19|[2-9][0-9]),0\)$"), F.lit("integer"))
         .when(t == "BOOLEAN", F.lit("boolean"))
         .when(t == "VOID", F.lit("null"))
+        .when(F.when(wide, F.coalesce(digits, by_type)).otherwise(by_type), F.lit("integer"))
         .otherwise(F.lit("number"))
     )
 
 
+def field_text(document: str | Column, name: Column) -> Column:
+    """Text of an object's top-level field (its last, if repeated); fractions and exponents stay visible in numbers."""
+    fields = F.map_entries(F.from_json(document, "map<string,string>"))
+    return F.try_element_at(F.filter(fields, lambda e: e["key"] == name), F.lit(-1))["value"]
+
+
 def is_object(v: Column) -> Column:
     """Whether a parsed document is a JSON object (false for null)."""
     return F.coalesce(variant_type(v).startswith("OBJECT"), F.lit(False))

@@ -12,6 +12,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 TOPIC_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset bigint, "
@@ -20,10 +21,20 @@ TOPIC_SCHEMA = (
 #: Files are read however old they are; by default Spark passes over files that
 #: land more than a week older than the newest it has seen.
 ANY_AGE = {"maxFileAge": "36500d"}
+#: A micro-batch takes about this many bytes of files unless a number of files is
+#: given, so that a first start or a long stop doesn't put the whole backlog into one.
+BATCH_BYTES = 4 << 30
 
 FEED_SCHEMA = "seq bigint, account_id bigint, ts_ms bigint, amount double"
 
 
+def _file_stream(spark: SparkSession, max_files_per_trigger: int | None) -> DataStreamReader:
+    reader = spark.readStream.options(**ANY_AGE)
+    if max_files_per_trigger:
+        return reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
+
+
 def read_kafka(
     spark: SparkSession,
     *,
@@ -58,10 +69,7 @@ def read_topic_files(
     spark: SparkSession, folder: str, *, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """A folder of Kafka-shaped Parquet files as a topic stream."""
-    reader = spark.readStream.options(**ANY_AGE).schema(TOPIC_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return _file_stream(spark, max_files_per_trigger).schema(TOPIC_SCHEMA).parquet(folder)
 
 
 def read_topic(
@@ -81,10 +89,7 @@ def read_feed_files(
     spark: SparkSession, folder: str, *, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Typed transactions landing as Parquet files, in file modification order."""
-    reader = spark.readStream.options(**ANY_AGE).schema(FEED_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return _file_stream(spark, max_files_per_trigger).schema(FEED_SCHEMA).parquet(folder)
 
 
 def read_line_files(
@@ -98,9 +103,7 @@ def read_line_files(
     file source records every processed path in its checkpoint, so a file
     listed again is not read twice.
     """
-    reader = spark.readStream.options(**ANY_AGE).option("recursiveFileLookup", "true")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = _file_stream(spark, max_files_per_trigger).option("recursiveFileLookup", "true")
     files = reader.text(folder, wholetext=True).select(F.col("_metadata.file_path").alias("_file"), "value")
     body = F.regexp_replace("value", r"(\r\n|\r|\n)\z", "")
     lines = files.select(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardflow import jobs
 from cardflow.operators.loads import insert_new
 from cardflow.sources.lines import scan_json_lines
+from cardflow.streaming import sources
 from cardflow.streaming.fraud import detect_stream
 from cardflow.streaming.sources import TOPIC_SCHEMA, read_feed_files, read_line_files
 
@@ -58,6 +59,18 @@ def test_files_with_old_times_are_read(spark, scratch):
     assert sorted(r.seq for r in spark.read.parquet(f"{scratch}/out").collect()) == [1, 2]
 
 
+def test_a_backlog_is_read_in_bounded_batches(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sources, "BATCH_BYTES", 1)
+    for seq in range(3):
+        land(spark.createDataFrame([(seq, 1, 0, 1.0)], "seq long, account_id long, ts_ms long, amount double"), f"{scratch}/in")
+    stream = sources.read_feed_files(spark, f"{scratch}/in")
+    query = stream.writeStream.option("checkpointLocation", f"{scratch}/cp").trigger(availableNow=True)
+    query = query.format("parquet").option("path", f"{scratch}/out").start()
+    query.awaitTermination()
+    assert spark.read.parquet(f"{scratch}/out").count() == 3
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [1, 1, 1]
+
+
 def test_blank_last_line_is_kept(spark, scratch):
     os.makedirs(f"{scratch}/in")
     with open(f"{scratch}/in/a.jsonl", "w") as file:

@@ -2,13 +2,17 @@
 
 A text is scanned only by the rules whose keyword it contains.  Each rule is a
 regular expression with a level: declarations outrank grants, which outrank
-mere titles.  Where detections overlap, one that lies inside another of the
+mere titles.  Rules are made from a table of titles and identifiers, one of short
+names ("CC BY-NC", "GPLv3") and one of sentences that license texts begin with,
+so a copied license counts even without its title.  Where detections overlap, one that lies inside another of the
 same or a better level is dropped, so "Affero General Public License" isn't
 also reported as the General Public License.
 """
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Mapping
 from functools import reduce
 
@@ -89,7 +93,8 @@ LICENSES = [
     ("osl", "open software", r"open software licen[cs]e", r"OSL-\d\.\d"),
     ("php", "php", r"\bphp licen[cs]e", r"PHP-3\.0\d?"),
     ("postgresql", "postgresql", r"postgresql licen[cs]e", r"PostgreSQL"),
-    ("psf", "python", r"python software foundation licen[cs]e", r"PSF-2\.0|Python-2\.0"),
+    ("psf", "python", r"python software foundation licen[cs]e", r"PSF-2\.0"),
+    ("psf", "psf", r"\bpsf licen[cs]e", r"Python-2\.0"),
     ("qpl", "q public", r"\bq public licen[cs]e", r"QPL-1\.0"),
     ("ruby", "ruby", r"\bruby licen[cs]e", r"Ruby"),
     ("sspl", "server side", r"server side public licen[cs]e", r"SSPL-1\.0"),
@@ -102,37 +107,133 @@ LICENSES = [
     ("zpl", "zope", r"zope public licen[cs]e", r"ZPL-\d\.\d"),
 ]
 
+#: Conditions of the Creative Commons licenses as they follow "BY" or "Attribution".
+_NC, _ND, _SA = r"[- ](?:nc|non-?commercial)", r"[- ](?:nd|no-?deriv\w*)", r"[- ]sa\b|[- ]share-?alike"
+CC_TERMS = {
+    "cc-by": "", "cc-by-nc": _NC, "cc-by-nc-nd": _NC + _ND, "cc-by-nc-sa": f"{_NC}(?:{_SA})", "cc-by-nd": _ND, "cc-by-sa": f"(?:{_SA})",
+}
+_LATER = r"(?: or later|-or-later|-only|\+)?"
+
+#: Short names that mean the license wherever they stand: label, keyword, name.
+SHORT_NAMES = [
+    *(
+        (label, keyword, rf"{start}{terms}(?:[- ]v?\d(?:\.\d)?)?\b")
+        for keyword, start in (
+            ("cc", r"\bcc[- ]by"),
+            ("creative commons", r"creative commons attribution"),
+            ("creativecommons", r"creativecommons\.org/licenses/by"),
+        )
+        for label, terms in CC_TERMS.items()
+    ),
+    ("cc0", "cc0", r"\bcc0\b(?: 1\.0)?"),
+    ("gpl", "gpl", r"\b(?:gnu )?gpl(?:v1)?\b"),
+    *(
+        (f"gpl-{n}.0", "gpl", rf"\b(?:gnu )?gpl,?[- ]?(?:version |v\.? ?)?{n}(?:\.0)?(?!\.?\d){_LATER}")
+        for n in (2, 3)
+    ),
+    *((name, name, rf"\b(?:gnu )?{name}(?:,?[- ]?(?:version |v\.? ?)?\d(?:\.\d)?{_LATER}|\b)") for name in ("lgpl", "agpl")),
+    *(
+        (f"bsd-{n}-clause", "bsd", rf"\bbsd[- ](?:{n}|{word})[- ]clause\b|\b(?:{n}|{word})[- ]clause bsd\b")
+        for n, word in ((2, "two"), (3, "three"), (4, "four"))
+    ),
+    ("apache-2.0", "apache", r"\bapache-2\.0\b"),
+]
+
+#: These labels' identifiers are also names of software or common words.
+AMBIGUOUS = {"elastic", "fair", "icu", "ipa", "openssl", "php", "postgresql", "psf", "ruby", "vim", "x11"}
+
+_FREE = r"permission is hereby granted, free of charge"
+_BSD = r"redistribution and use in source and binary forms"
+_USE = r"permission to use, copy, modify,? (?:and/or |and )?distribute"
+_NOTICE = r"gnu general public license as published by the free software foundation[,;:]? (?:either )?version"
+
+#: Sentences of the licenses themselves: label, keyword, sentence.  Of those that
+#: begin alike, the longest match tells which license it is.
+SENTENCES = [
+    ("mit", "hereby", _FREE),
+    ("mit-0", "hereby", _FREE + r"[\s\S]{0,500}?furnished to do so\."),
+    ("icu", "hereby", _FREE + r"[\s\S]{0,500}?furnished to do so, provided that"),
+    ("ncsa", "hereby", _FREE + r"[\s\S]{0,300}?to deal with the software"),
+    ("ofl", "hereby", _FREE + r"[\s\S]{0,80}?copy of the font software"),
+    ("bsl", "hereby", _FREE + r", to any person or organi[sz]ation"),
+    ("bsd-4-clause", "redistribution", _BSD + r"[\s\S]{0,900}?all advertising materials(?:[\s\S]{0,700}?used to endorse or promote)?"),
+    ("bsd-3-clause", "redistribution", _BSD + r"[\s\S]{0,900}?used to endorse or promote"),
+    ("bsd-2-clause", "redistribution", _BSD + r"[\s\S]{0,900}?provided with the distribution\. this software is provided"),
+    ("bsd", "redistribution", _BSD),
+    ("isc", "hereby", _USE + r" this software for any purpose with or without fee is hereby granted, provided"),
+    ("0bsd", "hereby", _USE + r" this software for any purpose with or without fee is hereby granted\."),
+    ("postgresql", "hereby", _USE + r" this software and its documentation for any purpose, without fee, and without a written agreement is hereby granted"),
+    ("hpnd", "hereby", _USE + r"(?:,? and sell)? this software and its documentation for any purpose[\s\S]{0,80}?hereby granted"),
+    ("zlib", "as-is", r"this software is provided ['‘’\"]as-is['’\"], without any express or implied warranty"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("gpl-2.0", "free software foundation", _NOTICE + r" 2"),
+    ("gpl-3.0", "free software foundation", _NOTICE + r" 3"),
+]
+
+_TERMS = r"(?:an? |the )?(?:terms of (?:an? |the )?)?"
+_OFFERED = rf"(?:released|distributed|available|published) under {_TERMS}"
+_LICENSED = rf"licen[cs]ed under {_TERMS}"
+_BOUND = rf"(?:subject to|governed by|covered by) {_TERMS}"
+_FIELD = r"\blicen[cs]e['\"]?: ?['\"]?"
+
 #: How a license is named: level, confidence, keyword of its own (else the
 #: title's), form.  Level 1 is the best.
 FORMS = [
     (1, 1.0, "spdx", r"spdx-license-identifier:\s*(?:{spdx})(?![\w.-])"),
-    (2, 0.9, None, r"(?:licen[cs]ed|released|distributed|available|published) under (?:the )?(?:terms of (?:the )?)?(?:{title})"),
-    (2, 0.9, None, r"(?:subject to|governed by|covered by) (?:the )?(?:terms of (?:the )?)?(?:{title})"),
+    (2, 0.9, None, rf"(?:{_LICENSED}|{_OFFERED})(?:{{title}})"),
+    (2, 0.9, None, _BOUND + r"(?:{title})"),
     (3, 0.6, None, r"(?:{title})"),
 ]
 LEVELS = sorted({level for level, *_ in FORMS})
 CONFIDENCE = {level: confidence for level, confidence, *_ in FORMS}
 
-#: Every rule's match has one of these, and so has every phrase.
-ANCHORS = ("licen", "spdx", "notice and disclaimer", "open source agreement")
+#: Every rule's match has one of these or ``_OFFERED``'s first words, and so has every phrase.
+ANCHORS = (
+    "licen", "spdx", "notice and disclaimer", "open source agreement", "cc by", "cc-by", "cc0", "creative", "gpl", "bsd",
+    "apache-2.0", "hereby", "redistribution", "as-is", "unencumbered", "free software",
+)
+
+#: What may stand between two words: licenses are often wrapped, and set in comments.
+GAP = r"(?:[\s*#/;-]+)"
+
+
+def _wrapped(pattern: str) -> str:
+    """Let every space outside brackets match a ``GAP``."""
+    return re.sub(r" (?![^\[]*\])", lambda _: GAP, pattern)
+
+
+def _bare(spdx: str) -> str:
+    """An identifier as people write it: "Apache 2.0", "MPLv2"."""
+    loose = spdx.replace("-", r"[- ]?v?").replace(r"\.0", r"(?:\.0)?").replace(r"\.\d", r"(?:\.\d)?")
+    return rf"(?:{loose})(?![.+-]?\w)"
 
 
 def signature_rules() -> list[tuple[int, str, str, str]]:
     """All rules in order of precedence: ``level, label, keyword, pattern``."""
-    return [
-        (level, label, keyword or own, "(?i)" + form.format(title=title, spdx=spdx))
+    rules = [
+        (level, label, keyword or own, form.format(title=title, spdx=spdx))
         for level, _, keyword, form in FORMS
         for label, own, title, spdx in LICENSES
     ]
+    for label, _, _, spdx in LICENSES:
+        keyword = re.match(r"\w+", spdx)[0].lower()
+        if label in AMBIGUOUS:
+            rules.append((2, label, keyword, f"(?:{_LICENSED}|{_FIELD})(?-i:{_bare(spdx)})"))
+        else:
+            rules.append((2, label, keyword, f"(?:{_LICENSED}|{_OFFERED}|{_FIELD}){_bare(spdx)}"))
+    rules += [(2, *sentence) for sentence in SENTENCES]
+    for label, keyword, name in SHORT_NAMES:
+        rules.append((2, label, keyword, f"(?:{_LICENSED}|{_OFFERED}|{_BOUND}|{_FIELD})(?:{name})"))
+        rules.append((3, label, keyword, f"(?:{name})"))
+    return [(level, label, keyword, "(?i)" + _wrapped(pattern)) for level, label, keyword, pattern in rules]
 
 
 def _rules_column() -> Column:
-    return F.array(
-        *(
-            F.struct(F.lit(order).alias("order"), F.lit(level).alias("level"), F.lit(label).alias("label"),
-                     F.lit(keyword).alias("keyword"), F.lit(pattern).alias("pattern"))
-            for order, (level, label, keyword, pattern) in enumerate(signature_rules())
-        )
+    """All rules as one constant."""
+    names = ("order", "level", "label", "keyword", "pattern")
+    rules = [dict(zip(names, (order, *rule))) for order, rule in enumerate(signature_rules())]
+    return F.from_json(
+        F.lit(json.dumps(rules)), "array<struct<order: int, level: int, label: string, keyword: string, pattern: string>>"
     )
 
 
@@ -142,12 +243,18 @@ def detections(docs: DataFrame) -> DataFrame:
     Spans inside another of the same or a better level are left out; of equal
     spans the first rule's stays.
     """
-    lowered = F.lower("text")
+    # As the argument of a lambda, the lower-case text is made once for all comparisons.
+    lowered = F.array(F.lower("text"))
+    offered = F.col("text").rlike("(?i)" + _wrapped(_OFFERED.removesuffix(_TERMS)))
     anchored = docs.select(*row_key("doc_id", "text"), "text").filter(
-        reduce(Column.__or__, (F.contains(lowered, F.lit(a)) for a in ANCHORS))
+        F.exists(lowered, lambda t: reduce(Column.__or__, (F.contains(t, F.lit(a)) for a in ANCHORS)))
+        | (F.exists(lowered, lambda t: F.contains(t, F.lit("under"))) & offered)
     )
-    rules = F.filter(_rules_column(), lambda r: F.contains(lowered, r["keyword"]))
-    gated = anchored.select("key_a", "key_b", "text", F.explode(rules).alias("rule"))
+    # Keywords of two words are also found across a line's end.
+    flat = F.transform(lowered, lambda t: F.concat_ws("\n", t, F.regexp_replace(t, GAP, " ")))
+    rules = F.flatten(F.transform(flat, lambda t: F.filter(_rules_column(), lambda r: F.contains(t, r["keyword"]))))
+    # A plain explode would have Spark find the rules of every text before the filter, to skip empty arrays.
+    gated = anchored.select("key_a", "key_b", "text", F.explode_outer(rules).alias("rule"))
     matched = gated.filter(F.call_function("rlike", F.col("text"), F.col("rule.pattern")))
     # What lies between matches and the matches themselves add up to positions.
     between = F.call_function("split", F.col("text"), F.col("rule.pattern"), F.lit(-1))

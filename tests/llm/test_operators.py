@@ -284,6 +284,36 @@ def test_licenses_match_brute_force_phrases(spark):
     assert len(signature_rules()) > 200
 
 
+def test_licenses_by_short_names_and_by_their_sentences(spark):
+    # License lines made up for the test, and the first sentences of common licenses.
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\n * of this software"
+    bsd = "Redistribution and use in source and binary forms, with or without\n# modification, are permitted"
+    expected = {
+        "Licensed under CC BY-NC 4.0.": {"cc-by", "cc-by-nc"},
+        "Photo: CC-BY-SA 3.0": {"cc-by", "cc-by-sa"},
+        "(c) A. Writer, CC BY-NC-ND": {"cc-by", "cc-by-nc-nd"},
+        "under a Creative Commons Attribution-ShareAlike 4.0 International License": {"cc-by-sa"},
+        "see https://creativecommons.org/licenses/by-nc-sa/4.0/": {"cc-by-nc-sa"},
+        "This program is GPLv3.": {"gpl-3.0"},
+        "GNU GPL v2 or later": {"gpl-2.0"},
+        "Code: LGPL-2.1": {"lgpl"},
+        "BSD-3-Clause": {"bsd-3-clause"},
+        "Released under MIT.": {"mit"},
+        "released\nunder Apache 2.0": {"apache-2.0"},
+        '"license": "MPL-2.0"': {"mpl"},
+        mit: {"mit"},
+        bsd: {"bsd"},
+        f"{bsd} provided that ... Neither the name of X may be used to endorse or promote products": {"bsd-3-clause"},
+        "under the terms of the GNU Lesser General Public\n * License as published": {"lgpl"},
+        "the GNU General Public License as published by the Free Software Foundation, either version 3": {"gpl", "gpl-3.0"},
+        "available under Ruby 3 and PHP; published under fair conditions": set(),
+        "Redistribution of wealth is hereby under review": set(),
+    }
+    rows = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    found = {r.doc_id: set(filter(None, r.labels.split(","))) for r in scan_licenses(rows).collect()}
+    assert {text: found[i] for i, text in enumerate(expected)} == expected
+
+
 def test_empty_tables(spark, nothing):
     table = spark.read.parquet(nothing)
     items = spark.createDataFrame([], "item_id long, text string")

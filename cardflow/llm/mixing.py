@@ -4,13 +4,15 @@ A source whose target exceeds its size is repeated: each document is taken
 whole as often as the target holds the source.  What remains is less than one
 pass over the source and is drawn without replacement: every document gets
 random odds divided by its inclusion odds, and documents are taken in that
-order until the remaining words are reached.  The order depends only on the
+order, passing over those that no longer fit, until the remaining words are
+reached.  The order depends only on the
 seed and the document, so reruns agree.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +24,9 @@ from cardflow.llm.text import SPACED_WORD, row_key
 #: then between the documents of one range.
 RANGES = 4096
 
+#: About so many documents of a source are gone through one by one at a time.
+IN_ORDER = 1000
+
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: int) -> DataFrame:
     """Words to take from each source: ``source, source_size, target``.
@@ -72,8 +77,8 @@ def mix_sources(
     Returns ``doc_id, size`` (words), ``source, source_size, target`` and
     ``taken``: a multiple of ``size``, at most ``max_repeats`` times it; then ``key_a, key_b``,
     hashes of id, text and source.  Each
-    source's taken words end nearer to its target than its smallest document
-    that is left out could bring them, but for the last gap's one document.
+    source's taken words end so near to its target that no document left out
+    would bring them closer.
 
     Documents have unequal chances: the inclusion odds grow with the size to
     the power ``favour``, because longer documents carry more context (0
@@ -83,10 +88,12 @@ def mix_sources(
     are ignored; an empty table gives no rows.
     """
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(SPACED_WORD)).cast("long")
-    rows = landed(docs.select("doc_id", "source", size.alias("size"), *row_key("doc_id", "text", "source")), "sizes")
+    keyed = docs.select("doc_id", "source", size.alias("size"), *row_key("doc_id", "text", "source"))
+    rows = landed(keyed.groupBy(*keyed.columns).agg(F.count("*").alias("rows")), "sizes")
+    rows = rows.withColumn("words", F.col("size") * F.col("rows"))
     sizes = rows.groupBy("source").agg(
-        F.sum("size").alias("source_size"),
-        F.sum(F.pow("size", F.lit(1.0 + favour))).alias("favoured"),
+        F.sum("words").alias("source_size"),
+        F.sum(F.pow("size", F.lit(1.0 + favour)) * F.col("rows")).alias("favoured"),
     )
     targets = source_targets(sizes.select("source", "source_size"), weights, max_repeats)
     copies = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -107,7 +114,7 @@ def mix_sources(
         "range", F.floor(F.col("rank") * RANGES).cast("int")
     )
     taken = F.col("size") * (F.col("copies") + F.col("drawn").cast("long"))
-    return _draw(ranked).select(
+    return _draw(ranked).withColumn("nth", F.explode(F.sequence(F.lit(1), F.col("rows").cast("int")))).select(
         "doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"), "source", "key_a", "key_b"
     )
 
@@ -128,37 +135,66 @@ def take_mix(docs: DataFrame, **settings) -> DataFrame:
 def _draw(ranked: DataFrame) -> DataFrame:
     """Mark as ``drawn`` the documents that make up each source's ``rest``.
 
-    They are taken by rank while they fit.  One more document, that whose size
-    is nearest to what is then missing, closes the gap if it brings the total
-    closer.
+    They are taken by rank; one that doesn't fit what is then missing is passed
+    over.  One more document, that whose size is nearest to what is missing at
+    the end, closes the gap if it brings the total closer.
     """
-    ranges = ranked.filter(F.col("rank").isNotNull()).groupBy("source", "range", "rest").agg(F.sum("size").alias("words"))
-    upto = F.sum("words").over(Window.partitionBy("source").orderBy("range"))
-    cut = (
-        ranges.withColumn("upto", upto)
-        .filter(F.col("upto") > F.col("rest"))
-        .groupBy("source")
-        .agg(F.min_by(F.struct("range", (F.col("upto") - F.col("words")).alias("before")), "range").alias("cut"))
-        .select(F.col("source").alias("of"), F.col("cut.range").alias("cut_range"), "cut.before")
-    )
-    ranked = ranked.join(cut, F.equal_null("source", "of"), "left").drop("of")
-    at_cut = F.coalesce(F.col("range") == F.col("cut_range"), F.lit(False))
-    # Only the rows of that one range are put in order; peers (repeated rows) stay together.
-    in_order = Window.partitionBy("source").orderBy("rank", "key_a", "key_b")
-    border = ranked.filter(at_cut).withColumn(
-        "drawn", F.col("before") + F.sum("size").over(in_order) <= F.col("rest")
-    )
-    away = ranked.filter(~at_cut).withColumn(
-        "drawn",
-        F.col("rank").isNotNull() & (F.col("cut_range").isNull() | (F.col("range") < F.col("cut_range"))),
-    )
-    marked = landed(border.unionByName(away), "draws")
+    ranked = landed(ranked, "ranks")
+    may_draw = ranked.filter(F.col("rank").isNotNull())
+    left = may_draw.groupBy(F.col("source").alias("of")).agg(F.first("rest").alias("gap")).withColumn("first", F.lit(0))
+    steps, picks = [], []
+    while True:
+        # Whole ranges are taken up to the one that would exceed the gap.
+        fits = may_draw.join(left, F.equal_null("source", "of")).filter("range >= first AND words <= gap")
+        ranges = fits.groupBy("of", "gap", "first", "range").agg(F.sum("words").alias("words"), F.count("*").alias("n"))
+        so_far = Window.partitionBy("of").orderBy("range")
+        ranges = ranges.withColumns({"upto": F.sum("words").over(so_far), "n_upto": F.sum("n").over(so_far)})
+        n_before = F.max(F.expr("if(upto <= gap, n_upto, 0)")).over(Window.partitionBy("of"))
+        step = landed(
+            ranges.withColumn("n_before", n_before).groupBy("of", "gap", "first").agg(
+                F.expr("min(if(upto > gap, range, null))").alias("cut"),
+                F.expr(f"max(if(n_upto <= n_before + {IN_ORDER}, range, null))").alias("last"),
+                F.expr("gap - max(if(upto <= gap, upto, 0))").alias("missing"),
+            ).withColumn("last", F.greatest("cut", "last")),
+            "step",
+        )
+        steps.append(step.select("of", "first", "cut", "gap"))
+        cut = step.filter("cut IS NOT NULL").drop("gap", "first")
+        if cut.isEmpty():
+            break
+        # From there on, some documents are gone through one by one.
+        block = may_draw.join(cut, F.equal_null("source", "of")).filter("range BETWEEN cut AND last AND words <= missing")
+        in_order = block.groupBy("of").agg(
+            F.sort_array(F.collect_list(F.struct("rank", "key_a", "key_b", "words"))).alias("docs")
+        ).withColumnRenamed("of", "source")
+        passed = cut.join(in_order, F.equal_null("source", "of"), "left").selectExpr(
+            "of", "last + 1 AS first",
+            """aggregate(coalesce(docs, array()),
+                named_struct('gap', missing, 'keys', cast(array() AS array<struct<key_a: bigint, key_b: bigint>>)),
+                (s, d) -> if(d.words <= s.gap,
+                    named_struct('gap', s.gap - d.words, 'keys', concat(s.keys, array(struct(d.key_a, d.key_b)))), s)) AS s""",
+        )
+        passed = landed(passed.selectExpr("of", "first", "s.gap AS gap", "s.keys AS keys"), "passed")
+        picks.append(passed.select(F.inline("keys").alias("pick_a", "pick_b")))
+        left = passed.drop("keys")
+
+    rules = reduce(DataFrame.unionByName, steps).groupBy("of").agg(F.collect_list(F.struct("first", "cut", "gap")).alias("rules"))
+    whole = F.expr("exists(rules, r -> range >= r.first AND (r.cut IS NULL OR range < r.cut) AND words <= r.gap)")
+    marked = ranked.join(rules, F.equal_null("source", "of"), "left").withColumn(
+        "drawn", F.col("rank").isNotNull() & F.coalesce(whole, F.lit(False))
+    ).drop("of", "rules")
+    if picks:
+        picked = reduce(DataFrame.unionByName, picks)
+        same = (F.col("key_a") == F.col("pick_a")) & (F.col("key_b") == F.col("pick_b"))
+        marked = marked.join(picked, same, "left").withColumn("drawn", F.col("drawn") | F.col("pick_a").isNotNull())
+        marked = marked.drop("pick_a", "pick_b")
+    marked = landed(marked, "draws")
 
     missing = marked.groupBy("source", "rest").agg(
-        (F.col("rest") - F.coalesce(F.sum(F.when(F.col("drawn"), F.col("size"))), F.lit(0))).alias("gap")
+        (F.col("rest") - F.coalesce(F.sum(F.when(F.col("drawn"), F.col("words"))), F.lit(0))).alias("gap")
     )
     gaps = missing.filter(F.col("gap") > 0).select(F.col("source").alias("of"), "gap")
-    distance = F.abs(F.col("size") - F.col("gap"))
+    distance = F.abs(F.col("words") - F.col("gap"))
     closing = (
         marked.filter(F.col("rank").isNotNull() & ~F.col("drawn"))
         .join(gaps, F.equal_null("source", "of"))

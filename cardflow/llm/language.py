@@ -199,9 +199,13 @@ def with_language(docs: DataFrame, *, sample_bytes: int = 256 << 10) -> DataFram
     unknown = F.struct(F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("score"))
     if not samples:
         return docs.withColumn("identified", unknown)
-    spoken = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     found = language_of(docs.sparkSession, samples)(F.col("text"))
-    return docs.withColumn("identified", found).withColumn("identified", F.when(spoken, F.col("identified")).otherwise(unknown))
+    return docs.withColumn("identified", found).withColumn("identified", F.when(has_letters(), F.col("identified")).otherwise(unknown))
+
+
+def has_letters() -> Column:
+    """Whether the text has a letter of any script; false for null."""
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
 
 def _part() -> Column:

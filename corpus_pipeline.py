@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardflow.llm.contamination import drop_contaminated
 from cardflow.llm.landing import landed
-from cardflow.llm.language import UNKNOWN, with_language
+from cardflow.llm.language import UNKNOWN, has_letters, with_language
 from cardflow.llm.mixing import take_mix
 from cardflow.llm.near import drop_near_duplicates
 from cardflow.llm.tokens import write_training_order
@@ -19,10 +19,10 @@ from cardflow.sources.tables import read_table
 
 
 def language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop texts without a language, and give documents that lack a label the one identified."""
-    known = with_language(docs).filter(f"identified.language <> '{UNKNOWN}'")
+    """Drop texts without a letter, and give documents that lack a label the one identified, if any."""
+    known = with_language(docs.filter(has_letters()))
     return known.selectExpr(
-        *("coalesce(lang, identified.language) AS lang" if c == "lang" else f"`{c}`" for c in docs.columns)
+        *(f"coalesce(lang, nullif(identified.language, '{UNKNOWN}')) AS lang" if c == "lang" else f"`{c}`" for c in docs.columns)
     )
 
 

@@ -5,6 +5,12 @@ import random
 import corpus_pipeline
 
 
+def test_unlabelled_texts_stay_without_a_language_model(spark):
+    rows = [(1, "some words", None), (2, "12 34", None), (3, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert [tuple(r) for r in corpus_pipeline.language(spark, docs, "").collect()] == [(1, "some words", None)]
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     draw = random.Random(2)
     word = lambda: "".join(draw.choice("abcdefghij") for _ in range(draw.randint(2, 7)))

@@ -22,6 +22,9 @@ from cardflow.llm.wordhash import small_batches, text_buffer
 #: Long texts are parsed in blocks of this many bytes, all counted together.
 BLOCK = 1024
 
+#: Labelled texts are dealt into this many parts, of which a sample takes the first.
+DRAWS = 4096
+
 UNKNOWN = "und"
 
 RESULT = pa.struct([("language", pa.string()), ("score", pa.float64())])
@@ -139,30 +142,39 @@ def phrase_counts(model: Model, texts: pa.Array) -> np.ndarray:
 
 
 def sample_languages(labelled: DataFrame, sample_bytes: int) -> dict[str, bytes]:
-    """A bounded sample of each language: whole texts, in an order that hashes their ids.
+    """A sample of up to ``sample_bytes`` bytes of each language, in an order that hashes the ids.
 
-    All languages together get ``sample_bytes``, in equal shares.  Texts over a
-    quarter of their share aren't used, so the sample has many authors.
+    Of texts over a quarter of that, an excerpt from a place that the hash
+    gives is used, so the sample has many authors and no language is left out.
     """
-    texts = labelled.filter(F.col("lang").isNotNull() & (F.octet_length("text") > 0))
-    languages = [row.lang for row in texts.select("lang").distinct().orderBy("lang").collect()]
-    if not languages:
-        return {}
-    share = sample_bytes // len(languages)
-    longest = max(share // 4, 256)
-    order = Window.partitionBy("lang").orderBy("draw", "text")
+    longest = max(sample_bytes // 4, 4)
+    # A character has up to four bytes.
+    excerpt = longest // 4
+    draw = F.xxhash64("doc_id")
+    start = F.pmod(draw, F.greatest(F.length("text") - excerpt, F.lit(0)) + 1).cast("int") + 1
+    texts = labelled.filter(F.col("lang").isNotNull() & (F.octet_length("text") > 0)).select(
+        "lang",
+        F.when(F.octet_length("text") <= longest, F.col("text")).otherwise(F.substring("text", start, F.lit(excerpt))).alias("text"),
+        draw.alias("draw"),
+        F.pmod(draw, F.lit(DRAWS)).alias("part"),
+    )
+    # Only the parts that fill the sample are put in order.
+    width = F.octet_length("text") + 1
+    parts = texts.groupBy("lang", "part").agg(F.sum(width).alias("bytes"))
+    before = F.sum("bytes").over(Window.partitionBy("lang").orderBy("part")) - F.col("bytes")
+    needed = parts.withColumn("before", before).filter(F.col("before") < sample_bytes).select("lang", "part")
+    order = Window.partitionBy("lang").orderBy("part", "draw", "text").rowsBetween(Window.unboundedPreceding, 0)
     drawn = (
-        texts.filter(F.octet_length("text") <= longest)
-        .select("lang", "text", F.xxhash64("doc_id").alias("draw"))
-        .withColumn("nth", F.row_number().over(order))
-        .filter(F.col("nth") <= 128)
-        .orderBy("lang", "nth")
+        texts.join(F.broadcast(needed), ["lang", "part"])
+        .withColumn("upto", F.sum(width).over(order))
+        .filter(F.col("upto") - width < sample_bytes)
+        .orderBy("lang", "upto")
     )
     samples: dict[str, bytes] = {}
-    for row in drawn.collect():
+    for row in drawn.select("lang", "text").collect():
         sample = samples.get(row.lang, b"")
         text = row.text.encode() + b"\n"
-        if len(sample) + len(text) <= share:
+        if not sample or len(sample) + len(text) <= sample_bytes:
             samples[row.lang] = sample + text
     return samples
 
@@ -193,7 +205,7 @@ def language_of(spark: SparkSession, samples: dict[str, bytes]):
     return F.arrow_udf(identify, "language string, score double").asNondeterministic()
 
 
-def with_language(docs: DataFrame, *, sample_bytes: int = 256 << 10) -> DataFrame:
+def with_language(docs: DataFrame, *, sample_bytes: int = 64 << 10) -> DataFrame:
     """``docs`` with one more column ``identified`` of ``language, score``; see ``identify_languages``."""
     samples = sample_languages(docs.filter(_part() != 2), sample_bytes)
     unknown = F.struct(F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("score"))
@@ -213,15 +225,16 @@ def _part() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 4
 
 
-def identify_languages(docs: DataFrame, *, sample_bytes: int = 256 << 10) -> DataFrame:
+def identify_languages(docs: DataFrame, *, sample_bytes: int = 64 << 10) -> DataFrame:
     """The language of every text, learnt from the ``lang`` labels of three in four documents.
 
     Returns ``doc_id``; ``held_out``, true for the quarter (by the checksum of
     the id) whose labels aren't learnt from; ``lang_pred``; and ``score``, the
     share of bits that the best language saves over the second best.
 
-    The model is fitted on a sample of ``sample_bytes`` bytes in total; each
-    prediction reads the whole text and nothing else.  Null texts and texts
+    The model is fitted on a sample of ``sample_bytes`` bytes of each language, so
+    its memory grows with the number of languages; each prediction reads the
+    whole text and nothing else.  Null texts and texts
     without a letter are ``und`` with score 0, and so is everything when there
     are no labels.  A null ``doc_id`` is neither held out nor learnt from.
     Other columns are ignored; an empty table gives no rows.

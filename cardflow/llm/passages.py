@@ -71,7 +71,7 @@ def _spans(doc_ids: np.ndarray, doc: np.ndarray, start: np.ndarray, hashes: np.n
     begins = np.ones(len(at), bool)
     begins[1:] = (doc[at[1:]] != doc[at[:-1]]) | (start[at[1:]] != start[at[:-1]] + 1)
     head = np.flatnonzero(begins)
-    tail = np.append(head[1:], len(at)) - 1
+    tail = np.append(head[1:], len(at))[: len(head)] - 1
     runs_doc, runs_start = doc_ids[doc[at[head]]], start[at[head]]
     # Runs need no partner; any evenly spread value will do for their hash.
     spread = mix(runs_doc.astype(U64) + runs_start.astype(U64))

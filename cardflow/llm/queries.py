@@ -17,6 +17,7 @@ from cardflow.llm.licenses import scan_licenses
 from cardflow.llm.mixing import mix_sources
 from cardflow.llm.near import near_duplicates
 from cardflow.llm.passages import remove_repeated_passages
+from cardflow.llm.quality import score_quality
 from cardflow.llm.shards import assign_shards
 from cardflow.llm.tokens import write_training_order
 from cardflow.llm.warc import archive_pages
@@ -82,3 +83,8 @@ def benchmark_contamination(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """Every document with its group of texts whose 5-word shingles are 80% alike."""
     return near_duplicates(read_table(spark, base, "documents")).drop("key")
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Quality of every document, learnt from the table of labels."""
+    return score_quality(read_table(spark, base, "documents"), read_table(spark, base, "labels"))

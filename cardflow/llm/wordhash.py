@@ -69,6 +69,33 @@ def run_hashes(rolled: tuple[np.ndarray, np.ndarray], starts: np.ndarray, length
     return mix((prefix[starts + length] - prefix[starts]) * inverse[starts])
 
 
+#: Bytes hashed at a time; a piece takes some forty times its size for a moment.
+PIECE = 1 << 20
+BYTE_BASE = 0x9E3779B97F4A7C15
+
+
+def hash_slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of every slice ``data[start:end]``; slices are in order and don't overlap."""
+    hashes = np.empty(len(starts), U64)
+    at = 0
+    while at < len(starts):
+        low = int(starts[at])
+        stop = int(np.searchsorted(ends, low + PIECE, side="right"))
+        if stop > at:
+            rolled = rolling(data[low : ends[stop - 1]].astype(U64) + U64(1), BYTE_BASE)
+            hashes[at:stop] = run_hashes(rolled, starts[at:stop] - low, ends[at:stop] - starts[at:stop])
+        else:
+            # One slice longer than a piece: the same sum, piece by piece.
+            stop, total = at + 1, 0
+            for begin in range(low, int(ends[at]), PIECE):
+                values = data[begin : min(begin + PIECE, int(ends[at]))].astype(U64) + U64(1)
+                part = int((values * _powers(BYTE_BASE, len(values))[:-1]).sum())
+                total += part * pow(BYTE_BASE, begin - low, 1 << 64)
+            hashes[at] = mix(np.array([total % (1 << 64)], U64))[0]
+        at = stop
+    return hashes
+
+
 def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, and where each begins and ends; null counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
@@ -86,8 +113,8 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text", most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that ``column`` holds at most ``most`` bytes, or one row.
 
-    Hashing takes some forty times the text's size for a moment, so this bounds a
-    task's memory whatever the rows hold.
+    What is kept of a text's words takes some ten times its size, so a task's memory
+    is bounded by this or by its longest text.
     """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
@@ -125,6 +152,4 @@ def hash_words(texts: pa.Array, table: np.ndarray | None = None) -> Words:
     finishes[edges - 1] = inside[edges]
     starts = np.flatnonzero(begins)
     ends = np.flatnonzero(finishes) + 1
-    rolled = rolling(data.astype(U64) + U64(1), 0x9E3779B97F4A7C15)
-    hashes = run_hashes(rolled, starts, ends - starts) if len(starts) else np.zeros(0, U64)
-    return Words(hashes, np.searchsorted(starts, bounds), starts, ends, data, bounds)
+    return Words(hash_slices(data, starts, ends), np.searchsorted(starts, bounds), starts, ends, data, bounds)

@@ -83,6 +83,25 @@ def test_repeated_passages_match_brute_force(spark, docs, corpus, length):
     assert Counter(map(tuple, found)) == Counter(expected)
 
 
+@pytest.mark.parametrize("texts", [["one two three " * 3, None, ""], ["a b c"], [" ".join(invented(8, 3))]])
+def test_texts_without_repeats_stay_whole(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = {r.doc_id: r for r in remove_repeated_passages(rows, 20).collect()}
+    assert [(found[i].n_removed, found[i].kept_text) for i in range(len(texts))] == [(0, " ".join(spaced(t))) for t in texts]
+
+
+def test_words_longer_than_a_piece_are_hashed_alike(monkeypatch):
+    import pyarrow as pa
+
+    from cardflow.llm import wordhash
+
+    texts = pa.array(["x" * 50 + " yy " + "x" * 50, None, "yy zz é", "x" * 7])
+    whole = wordhash.hash_words(texts).hashes
+    monkeypatch.setattr(wordhash, "PIECE", 8)
+    assert wordhash.hash_words(texts).hashes.tolist() == whole.tolist()
+    assert whole[0] == whole[2] and len(set(whole.tolist())) == 5
+
+
 def test_contamination_matches_brute_force(spark, docs, corpus):
     items = [(1, " ".join(spaced(corpus[66][1])[20:60]).upper()), (10, corpus[1][1]), (2, "a a a"), (3, None), (4, "..."), (5, "é è É"), (6, corpus[70][1])]
     table = spark.createDataFrame(items, "item_id long, text string")

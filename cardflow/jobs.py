@@ -13,7 +13,6 @@ Run from the command line with ``python -m cardflow.jobs <job> --help``.
 from __future__ import annotations
 
 import argparse
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,38 +31,28 @@ from cardflow.defaults import (
 from cardflow.functions.json import utf8_text
 from cardflow.operators import documents
 from cardflow.operators.decode import DECODED, LINE_KEY, RECORD_KEY, decode_records, decode_text
+from cardflow.operators.fraud import seq_chunk
 from cardflow.operators.render import transaction_json
+from cardflow.operators.sequence import even_chunks
 from cardflow.session import build_session, use_utc
 from cardflow.sources.lines import scan_json_lines
 from cardflow.streaming import ingest, sources
-from cardflow.streaming.fraud import detect_stream
-from cardflow.streaming.sinks import UpsertTable, saved_once
+from cardflow.streaming.fraud import fraud_detector
+from cardflow.streaming.sinks import merge_batch, saved_once
 from cardflow.streaming.windows import DAY, KEYS, open_windows, running_counts, watermarked_counts
 
 
-# The fraud detectors group accounts into state buckets: twice the shuffle
-# partitions at a job's first start, so every state partition has work while a
-# micro-batch pays the Python state API's per-group cost a bounded number of
-# times.  The count is recorded beside the checkpoint and reused on restart,
-# because flags must stay in the bucket they were written to.
-AUTO = "auto"
+#: A day in milliseconds.
+DAY_MS = 86_400_000
 
 
-def state_buckets_for(spark: SparkSession, checkpoint: str, requested) -> int | None:
-    """Resolve ``requested`` (an int, ``None`` for one state row per account, or
-    ``"auto"``) to the bucket count this checkpoint uses."""
-    if requested != AUTO:
-        return requested
-    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    chosen = spark.createDataFrame([(buckets,)], "buckets int")
-    return saved_once(chosen, f"{checkpoint}/state_buckets").first()["buckets"]
+def _running_counts(events: DataFrame, name: str, counts: str, checkpoint: str, *, window: str, once: bool) -> StreamingQuery:
+    """Window counts kept current in the table ``counts``, every window open for ever."""
 
+    def merge(changes: DataFrame, batch_id: int) -> None:
+        merge_batch(changes, counts, KEYS, DAY, f"{checkpoint}/merged/{batch_id}")
 
-def _running_table(spark: SparkSession, counts: str, checkpoint: str) -> UpsertTable:
-    """The table of running window counts that the job with this checkpoint writes."""
-    name = spark.createDataFrame([(uuid.uuid4().hex,)], "writer string")
-    writer = saved_once(name, f"{checkpoint}/writer").first()["writer"]
-    return UpsertTable(counts, KEYS, part=DAY, writer=writer)
+    return _start(running_counts(events, window=window), name, checkpoint, once=once, mode="update", foreach_batch=merge)
 
 
 def _start(df: DataFrame, name: str, checkpoint: str, *, once: bool, interval: str | None = None, **sink):
@@ -117,27 +106,33 @@ def fraud_alert_job(
     small: float = SMALL_AMOUNT,
     large: float = LARGE_AMOUNT,
     max_gap_ms: int | None = None,
+    late_by_ms: int = DAY_MS,
+    flags: DataFrame | None = None,
     max_files_per_trigger: int | None = None,
-    state_buckets: int | str | None = AUTO,
     once: bool = False,
 ) -> list[StreamingQuery]:
-    """Alerts on typed transactions landing in ``source``, appended to ``alerts``.
-
-    Per-account flags live in the checkpoint's state store and survive
-    restarts together with the source progress.  ``state_buckets`` groups
-    accounts into that many state rows (``None`` keeps one row per account,
-    ``"auto"`` picks and records a count at first start); it is fixed by the
-    checkpoint and cannot change on restart, nor can the presence of
-    ``max_gap_ms``, the longest event time from the small to the large amount.
+    """Alerts on typed transactions landing in ``source``, added to the table ``alerts``.
+
+    The flags of accounts whose last transaction was small lie beside the checkpoint and
+    survive restarts; ``flags`` are those to start with (``account_id, seq, amount``, and ``ts_ms``
+    with a time limit).  ``max_gap_ms`` is the longest event time from the small to the
+    large amount; a flag is dropped when event time has moved on by that and by
+    ``late_by_ms``, so transactions that lag by more may miss a flag.  A checkpoint
+    keeps its choice of having a time limit or none.
     """
     use_utc(spark)
     txns = sources.read_feed_files(spark, source, max_files_per_trigger=max_files_per_trigger)
     queries = []
     if prints:
         queries.append(print_sink(txns, prints, f"{checkpoint}/print", once=once))
-    buckets = state_buckets_for(spark, checkpoint, state_buckets)
-    found = detect_stream(txns, small=small, large=large, max_gap=max_gap_ms, state_buckets=buckets)
-    queries.append(_start(found, "fraud_alerts", f"{checkpoint}/alerts", once=once, path=alerts))
+    timed = [] if max_gap_ms is None else [(F.col("ts_ms") - F.col("prev_ts_ms")).alias("gap_ms")]
+    detector = fraud_detector(
+        txns, alerts, f"{checkpoint}/alerts",
+        order=["seq"], chunk=lambda rows: seq_chunk(), carry=["seq", "amount"],
+        output=lambda found: found.select("seq", "account_id", "amount", "prev_seq", "prev_amount", *timed),
+        small=small, large=large, max_gap=max_gap_ms, late_by=late_by_ms, flags=flags,
+    )
+    queries.append(_start(txns, "fraud_alerts", f"{checkpoint}/alerts", once=once, foreach_batch=detector))
     return queries
 
 
@@ -205,9 +200,7 @@ def window_count_job(
     if watermark:
         closed = watermarked_counts(txns, window=window, delay=watermark)
         return _start(closed, "window_counts", checkpoint, once=once, path=counts)
-    table = _running_table(spark, counts, checkpoint)
-    return _start(running_counts(txns, window=window), "window_counts", checkpoint, once=once,
-                  mode="update", foreach_batch=table.write_batch)
+    return _running_counts(txns, "window_counts", counts, checkpoint, window=window, once=once)
 
 
 def write_open_windows(spark: SparkSession, *, checkpoint: str, output: str) -> None:
@@ -442,11 +435,9 @@ def topic_count_job(
     decoded = decode_text(texts, ["topic", "partition", "offset", "text"], F.col("text"))
     good = decoded.filter(F.col("reason").isNull())
     bad = decoded.filter(F.col("reason").isNotNull()).select("topic", "partition", "offset", "text", "reason")
-    table = _running_table(spark, counts, f"{checkpoint}/counts")
     return [
         _start(bad, "topic_rejects", f"{checkpoint}/rejects", once=once, path=rejects),
-        _start(running_counts(good, window=window), "topic_counts", f"{checkpoint}/counts", once=once,
-               mode="update", foreach_batch=table.write_batch),
+        _running_counts(good, "topic_counts", counts, f"{checkpoint}/counts", window=window, once=once),
     ]
 
 
@@ -499,24 +490,15 @@ def topic_fraud_job(
     txns = decode_text(texts, ["topic", "partition", "offset", "timestamp"], F.col("text")).filter(
         F.col("reason").isNull()
     ).withColumn("broker_us", F.unix_micros("timestamp"))
-    found = detect_stream(
-        txns,
-        order=("broker_us", "partition", "offset"),
-        carry=("offset", "broker_us", "amount"),
-        output=("topic", "partition", "offset", "broker_us", "account_id", "amount", "prev_offset", "prev_broker_us", "prev_amount"),
-        small=small,
-        large=large,
-        max_gap=None if max_gap_ms is None else max_gap_ms * 1000,
-        time_col="broker_us",
-        state_buckets=state_buckets_for(spark, checkpoint, AUTO),
-    )
-    found = found.select(
-        "topic", "partition", "offset", F.timestamp_micros("broker_us").alias("timestamp"), "account_id", "amount",
-        "prev_offset", F.timestamp_micros("prev_broker_us").alias("prev_timestamp"), "prev_amount",
+    times = ([], []) if max_gap_ms is None else (["timestamp"], [F.timestamp_micros("prev_broker_us").alias("prev_timestamp")])
+    columns = ["topic", "partition", "offset", *times[0], "account_id", "amount", "prev_offset", *times[1], "prev_amount"]
+    detector = fraud_detector(
+        txns, alerts, f"{checkpoint}/alerts",
+        order=["broker_us", "partition", "offset"], chunk=lambda rows: even_chunks(rows, "timestamp"),
+        carry=["offset", "amount"], output=lambda found: found.select(columns),
+        small=small, large=large, max_gap=None if max_gap_ms is None else max_gap_ms * 1000, time_col="broker_us",
     )
-    if max_gap_ms is None:
-        found = found.drop("timestamp", "prev_timestamp")
-    return _start(found, "topic_fraud_alerts", f"{checkpoint}/alerts", once=once, path=alerts)
+    return _start(txns, "topic_fraud_alerts", f"{checkpoint}/alerts", once=once, foreach_batch=detector)
 
 
 def file_fraud_job(
@@ -533,16 +515,15 @@ def file_fraud_job(
     """The fraud rule over JSON-lines files as they land, in file order; bad lines are skipped."""
     lines = sources.read_line_files(spark, source, max_files_per_trigger=max_files_per_trigger)
     txns = decoded_lines(lines).filter(F.col("reason").isNull())
-    found = detect_stream(
-        txns,
-        order=("path", "line_no"),
-        carry=("path", "line_no", "amount"),
-        output=("path", "line_no", "account_id", "amount", "prev_path", "prev_line_no", "prev_amount"),
-        small=small,
-        large=large,
-        state_buckets=state_buckets_for(spark, checkpoint, AUTO),
+    detector = fraud_detector(
+        txns, alerts, f"{checkpoint}/alerts",
+        order=["path", "line_no"], chunk=lambda rows: F.col("path"), carry=["path", "line_no", "amount"],
+        output=lambda found: found.select(
+            "path", "line_no", "account_id", "amount", "prev_path", "prev_line_no", "prev_amount"
+        ),
+        small=small, large=large,
     )
-    return _start(found, "file_fraud_alerts", f"{checkpoint}/alerts", once=once, path=alerts)
+    return _start(txns, "file_fraud_alerts", f"{checkpoint}/alerts", once=once, foreach_batch=detector)
 
 
 def transaction_file_load(spark: SparkSession, *, source: str, table: str, quarantine: str) -> None:
@@ -603,6 +584,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--small", type=float, default=SMALL_AMOUNT)
     p.add_argument("--large", type=float, default=LARGE_AMOUNT)
     p.add_argument("--max-gap-ms", type=int, help="longest event time between the two amounts")
+    p.add_argument("--late-by-ms", type=int, default=DAY_MS, help="how late a transaction may be and still be judged right")
     p = stream("transaction-counts", "counts", "rejects")
     p.add_argument("--prints")
     p = stream("window-counts", "counts")
@@ -652,7 +634,7 @@ def main(argv: list[str] | None = None) -> None:
             common["kafka"] = {"bootstrap_servers": args.bootstrap_servers, "topics": args.topic}
     if args.job == "fraud-alerts":
         qs = fraud_alert_job(spark, alerts=args.alerts, prints=args.prints, small=args.small, large=args.large,
-                             max_gap_ms=args.max_gap_ms, **common)
+                             max_gap_ms=args.max_gap_ms, late_by_ms=args.late_by_ms, **common)
     elif args.job == "topic-decode":
         qs = topic_decode_job(spark, output=args.output, quarantine=args.quarantine, **common)
     elif args.job == "transaction-counts":

@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardflow.session import stored
+
 HOT_ROWS = 1 << 22
 CHUNK_ROWS = 1 << 22
 
@@ -51,20 +53,18 @@ def with_previous(
     identical in every carried column.  ``chunk`` must never decrease along
     ``order``; it only matters for keys with more than ``hot_rows`` rows.
 
-    The hot keys are counted first (a map-side combined aggregate).  There
-    are at most ``rows / hot_rows`` of them (about half a million for
-    2 * 10^12 rows at the default), so the list is collected.  All joins go
-    without a hint: Spark broadcasts the list and the per-chunk summary when
-    they are small, and where no key is hot its optimizer removes both, which
-    leaves one shuffle and one ``lag``.  ``df`` is read up to three times; pass a
+    The hot keys are counted first (a map-side combined aggregate) and stored as a
+    table.  All joins go without a hint: Spark broadcasts that table and the
+    per-chunk summary when they are small, and where no key is hot its optimizer
+    removes both, which leaves one shuffle and one ``lag``.  ``df`` is read up to three times; pass a
     :func:`~cardflow.session.stored` table if its rows are costly to compute.
     """
     keys = list(keys)
     order_cols = _cols(order)
-    counts = df.groupBy(*keys).count()
-    hot_list = counts.filter(F.col("count") > hot_rows).select(*keys).collect()
-    hot = df.sparkSession.createDataFrame(hot_list, df.select(*keys).schema).withColumn(_HOT, F.lit(True))
-    hot = hot.filter(F.lit(bool(hot_list)))  # tells the optimizer when the list is empty
+    hot = df.groupBy(*keys).count().filter(F.col("count") > hot_rows).select(*keys)
+    # An empty table made here tells the optimizer that no key is hot.
+    hot = df.sparkSession.createDataFrame([], hot.schema) if hot.isEmpty() else stored(hot)
+    hot = hot.withColumn(_HOT, F.lit(True))
     tagged = (
         df.join(hot, keys, "left")
         .withColumn(_HOT, F.coalesce(F.col(_HOT), F.lit(False)))

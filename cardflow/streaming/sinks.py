@@ -1,12 +1,12 @@
-"""Sinks with exactly-once results after restarts.
-
-* Append-only outputs (alerts, documents, archives, closed windows) use
-  Spark's file sink, whose commit log in the checkpoint makes a replayed
-  micro-batch write nothing twice.
-* :class:`UpsertTable` keeps a keyed table current from an update-mode
-  stream on plain Parquet.  Its folder always holds one row per key, for any
-  Parquet reader.
-* :func:`saved_once` keeps what a job decided at its first start.
+"""Sinks whose tables are right after every stop and restart.
+
+* Outputs that only grow (documents, archives, closed windows) use Spark's file
+  sink, whose commit log in the checkpoint makes a replayed micro-batch write
+  nothing twice.
+* Other tables are cut into parts, and a micro-batch overwrites whole parts
+  (Spark's dynamic partition overwrite): :func:`write_batch` gives each
+  micro-batch a part of its own, :func:`merge_batch` keeps one row per key.
+* :func:`saved_once` keeps what a job decided before it stopped.
 """
 
 from __future__ import annotations
@@ -18,8 +18,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: The column that cuts an upsert table into folders.
+#: The column that cuts a merged table into parts.
 PART = "part"
+#: The column that names the micro-batch a row came from.
+BATCH = "batch"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -37,84 +39,85 @@ def _finished(spark: SparkSession, path: str) -> list[str]:
 
 
 def saved_once(table: DataFrame, path: str) -> DataFrame:
-    """``table`` as it was when a job first started; later starts read what was saved."""
+    """``table`` as it was when it was first saved to ``path``; later calls read that."""
     spark = table.sparkSession
     if not _finished(spark, path):
         table.write.parquet(f"{path}/{uuid.uuid4().hex}")
     return spark.read.schema(table.schema).parquet(_finished(spark, path)[0])
 
 
-class UpsertTable:
-    """A Parquet table merged by key from micro-batches.
+def stream_name(spark: SparkSession, checkpoint: str) -> str:
+    """A name that the stream with this checkpoint keeps and no other stream has."""
+    name = spark.createDataFrame([(uuid.uuid4().hex,)], "name string")
+    return saved_once(name, f"{checkpoint}/name").first()["name"]
 
-    ``part``, an SQL expression over the keys that is never null, cuts the table into
-    folders.  A micro-batch rewrites the folders whose keys it changes and no
-    others: the merged rows are first written aside in full, then moved into
-    place folder by folder.  A run that dies on the way leaves the merged
-    rows behind, and the replayed batch moves the rest.  While a folder is
-    being replaced, readers may miss it for a moment.
 
-    Folders that this object wrote are deleted once replaced; those of
-    earlier runs are moved to ``_replaced``, which readers pass over and the
-    table's owner may empty.  ``writer`` names the stream, so that the
-    batch numbers of another one are never taken for its own.
+def _replace_parts(rows: DataFrame, path: str, part: str) -> None:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(part).parquet(path)
+
+
+def write_batch(rows: DataFrame, path: str, stream: str, batch_id: int) -> None:
+    """Add the rows of a micro-batch to the table at ``path``.
+
+    They form the part ``batch=<stream>-<batch_id>``, so a replay replaces them.
     """
+    _replace_parts(rows.withColumn(BATCH, F.lit(f"{stream}-{batch_id}")), path, BATCH)
 
-    def __init__(self, path: str, keys: Sequence[str], *, part: str = "0", writer: str = "stream"):
-        self.path = path.rstrip("/")
-        self.keys = list(keys)
-        self.part = part
-        self.writer = writer
-        self._own: set[str] = set()
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table's rows without the column that names their folder."""
-        return spark.read.parquet(self.path).drop(PART)
-
-    def write_batch(self, changes: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` callback: insert or replace the rows of the batch's keys."""
-        spark = changes.sparkSession
-        aside = f"{self.path}/_merged/{self.writer}-{batch_id}"
-        left = _finished(spark, aside)
-        merged = left[0] if left else f"{aside}/{uuid.uuid4().hex}"
-        if not left:
-            self._merge(changes, merged)
-        self._publish(spark, merged, batch_id)
-        if not left:
-            fs, folder = _fs(spark, merged)
-            fs.delete(folder, True)
 
-    def _merge(self, changes: DataFrame, target: str) -> None:
-        """Write the folders that ``changes`` touch, as they will be, to ``target``."""
-        spark = changes.sparkSession
-        fs, root = _fs(spark, self.path)
-        fs.mkdirs(root)
-        changes = changes.withColumn(PART, F.expr(self.part)).persist()
-        try:
-            touched = [r[PART] for r in changes.select(PART).distinct().collect()]
-            current = spark.read.schema(changes.schema).parquet(self.path).filter(F.col(PART).isin(touched))
-            new = changes.select(*[F.col(k).alias(f"_new_{k}") for k in self.keys])
-            same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in self.keys])
-            rows = current.join(new, same, "left_anti").unionByName(changes)
-            rows.hint("rebalance", PART).write.partitionBy(PART).parquet(target)
-        finally:
-            changes.unpersist()
-
-    def _publish(self, spark: SparkSession, merged: str, batch_id: int) -> None:
-        """Move every folder of ``merged`` into the table."""
-        fs, source = _fs(spark, merged)
-        for name in [s.getPath().getName() for s in fs.listStatus(source) if s.isDirectory()]:
-            new, current = (_fs(spark, f"{root}/{name}")[1] for root in (merged, self.path))
-            if fs.exists(current) and name in self._own:
-                fs.delete(current, True)
-            elif fs.exists(current):
-                replaced = _fs(spark, f"{self.path}/_replaced/{self.writer}-{batch_id}/{name}")[1]
-                fs.mkdirs(replaced.getParent())
-                self._move(fs, current, replaced)
-            self._move(fs, new, current)
-            self._own.add(name)
-
-    @staticmethod
-    def _move(fs, source, target) -> None:
-        if not fs.rename(source, target):
-            raise OSError(f"cannot move {source.toString()} to {target.toString()}")
+def merge_batch(changes: DataFrame, path: str, keys: Sequence[str], part: str, aside: str) -> None:
+    """Insert ``changes`` into the table at ``path``, in place of the rows that have their ``keys``.
+
+    ``part``, an SQL expression over the keys that is never null, cuts the table.
+    Only parts that hold changed keys are read and written.  The merged rows are first
+    saved below ``aside``, a path for this micro-batch alone: if the job dies
+    while parts are replaced, the replayed batch writes them again in full.
+    Readers may miss a part for the moment in which it is replaced.
+    """
+    spark = changes.sparkSession
+    fs, root = _fs(spark, path)
+    fs.mkdirs(root)
+    own = not _finished(spark, aside)
+    changes = changes.withColumn(PART, F.expr(part)).persist()
+    try:
+        touched = [r[PART] for r in changes.select(PART).distinct().collect()]
+        current = spark.read.schema(changes.schema).parquet(path).filter(F.col(PART).isin(touched))
+        new = changes.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+        same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys])
+        merged = saved_once(current.join(new, same, "left_anti").unionByName(changes), aside)
+        _replace_parts(merged.hint("rebalance", PART), path, PART)
+    finally:
+        changes.unpersist()
+    if own:
+        fs.delete(_fs(spark, aside)[1], True)
+
+
+class CarriedTable:
+    """A small table that each micro-batch hands to the next one.
+
+    Every version is saved once, below ``path``.  The last two are kept, since a
+    replayed micro-batch starts from the version before its own; versions left
+    by earlier runs of the job stay there.
+    """
+
+    def __init__(self, path: str, first: DataFrame):
+        self.path = path
+        self.first = saved_once(first, f"{path}/first")
+        self._own: list[int] = []
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The table as the previous micro-batch left it."""
+        spark = self.first.sparkSession
+        saved = _finished(spark, f"{self.path}/{batch_id - 1}")
+        return spark.read.schema(self.first.schema).parquet(saved[0]) if saved else self.first
+
+    def save(self, table: DataFrame, batch_id: int) -> None:
+        """Hand ``table`` to the next micro-batch."""
+        spark = self.first.sparkSession
+        if not _finished(spark, f"{self.path}/{batch_id}"):
+            self._own.append(batch_id)
+        saved_once(table.select(self.first.columns), f"{self.path}/{batch_id}")
+        for old in [b for b in self._own if b < batch_id - 1]:
+            fs, folder = _fs(spark, f"{self.path}/{old}")
+            fs.delete(folder, True)
+            self._own.remove(old)

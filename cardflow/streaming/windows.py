@@ -10,8 +10,8 @@
 Watermarked counts run in append mode: each window is written once, with its
 final count, when it closes.  The windows still open when input ends are in
 the stream's state, where :func:`open_windows` reads them.  Running counts
-have no final value, so they run in update mode into an
-:class:`~cardflow.streaming.sinks.UpsertTable` cut by day (:data:`DAY`).
+have no final value, so they run in update mode into a table cut by day
+(:data:`DAY`), see :func:`~cardflow.streaming.sinks.merge_batch`.
 """
 
 from __future__ import annotations

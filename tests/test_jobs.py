@@ -9,7 +9,7 @@ from cardflow import jobs
 from cardflow.operators import fraud, topics, windows
 from cardflow.operators.decode import accepted_records, quarantine
 from cardflow.sources import tables
-from cardflow.sources.generator import synthetic_transactions
+from tests.made_up_feed import synthetic_transactions
 from cardflow.streaming.ingest import starting_offsets_json
 from cardflow.streaming.sinks import PART
 from cardflow.streaming.windows import open_windows
@@ -62,7 +62,7 @@ def test_topic_counts_and_alerts_streams_equal_batch(spark, odd_dir, scratch):
                              checkpoint=f"{scratch}/cp2", max_files_per_trigger=1, once=True))
     from cardflow.plans.topic import topic_fraud_alerts
 
-    stream = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/alerts").collect())
+    stream = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/alerts").drop("batch").collect())
     batch = sorted(tuple(r) for r in topic_fraud_alerts(spark, odd_dir).collect())
     assert stream == batch
 
@@ -182,12 +182,14 @@ def test_bounded_dedupe_drops_copies_within_the_delay(spark, odd_dir, scratch):
 
 
 def test_synthetic_stream_feeds_the_detector(spark, scratch):
-    from cardflow.sources.generator import synthetic_stream
-    from cardflow.streaming.fraud import detect_stream
+    from tests.made_up_feed import synthetic_stream
+    from cardflow.operators.fraud import seq_chunk
+    from cardflow.streaming.fraud import fraud_detector
 
     stream = synthetic_stream(spark, 2000, accounts=20, seed=5)
-    q = (detect_stream(stream, state_buckets=4).writeStream.format("parquet")
-         .option("path", f"{scratch}/alerts").option("checkpointLocation", f"{scratch}/cp")
+    detector = fraud_detector(stream, f"{scratch}/alerts", f"{scratch}/cp", order=["seq"], chunk=lambda rows: seq_chunk(),
+                              carry=["seq"], output=lambda found: found.select("seq", "prev_seq"))
+    q = (stream.writeStream.foreachBatch(detector).option("checkpointLocation", f"{scratch}/cp")
          .trigger(processingTime="1 second").start())
     try:
         deadline = time.time() + 120

@@ -9,7 +9,6 @@ from cardflow import jobs
 from cardflow.operators.loads import insert_new
 from cardflow.sources.lines import scan_json_lines
 from cardflow.streaming import sources
-from cardflow.streaming.fraud import detect_stream
 from cardflow.streaming.sources import TOPIC_SCHEMA, read_feed_files, read_line_files
 
 
@@ -101,7 +100,5 @@ def test_stream_alerts_keep_large_integers(spark, scratch):
     big = 2**53 + 1
     rows = spark.createDataFrame([(big, 1, 0, 0.5), (big + 2, 1, 5, 900.0)], "seq long, account_id long, ts_ms long, amount double")
     land(rows, f"{scratch}/in")
-    for buckets in (None, 2):
-        out = f"{scratch}/out-{buckets}"
-        drain(detect_stream(read_feed_files(spark, f"{scratch}/in"), state_buckets=buckets), out, f"{out}-cp")
-        assert [(r.prev_seq, r.seq) for r in spark.read.parquet(out).collect()] == [(big, big + 2)]
+    jobs.fraud_alert_job(spark, source=f"{scratch}/in", alerts=f"{scratch}/out", checkpoint=f"{scratch}/cp", once=True)[0].awaitTermination()
+    assert [(r.prev_seq, r.seq) for r in spark.read.parquet(f"{scratch}/out").collect()] == [(big, big + 2)]

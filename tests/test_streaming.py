@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 
 from cardflow import jobs
 from cardflow.operators import fraud
-from cardflow.streaming.sinks import UpsertTable
+from cardflow.streaming import sinks
+from cardflow.streaming.sinks import merge_batch
 from cardflow.streaming.windows import open_windows
 
 FEED = [("seq", pa.int64()), ("account_id", pa.int64()), ("ts_ms", pa.int64()), ("amount", pa.float64())]
@@ -32,8 +33,11 @@ def run(queries):
         assert q.exception() is None
 
 
-@pytest.mark.parametrize("buckets", [None, 4])
-def test_stream_alerts_equal_batch_alerts_across_batches(spark, scratch, buckets):
+def alerts(spark, path):
+    return spark.read.parquet(path).drop("batch").collect()
+
+
+def test_stream_alerts_equal_batch_alerts_across_batches(spark, scratch):
     rows = [
         (1, 1, 0, 0.5), (2, 2, 1, 0.5), (3, 1, 2, 501.0),  # account 1 pair in one batch
         (4, 2, 3, 20.0), (5, 3, 4, 0.2),
@@ -42,24 +46,22 @@ def test_stream_alerts_equal_batch_alerts_across_batches(spark, scratch, buckets
     ]
     land(f"{scratch}/in", [rows[0:3], rows[3:5], rows[5:7], rows[7:10]])
     run(jobs.fraud_alert_job(spark, source=f"{scratch}/in", alerts=f"{scratch}/alerts", prints=f"{scratch}/prints",
-                             checkpoint=f"{scratch}/cp", max_files_per_trigger=1, state_buckets=buckets, once=True))
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/alerts").collect())
+                             checkpoint=f"{scratch}/cp", max_files_per_trigger=1, once=True))
+    got = sorted(tuple(r) for r in alerts(spark, f"{scratch}/alerts"))
     feed = spark.createDataFrame(rows, "seq long, account_id long, ts_ms long, amount double")
     want = sorted(tuple(r) for r in fraud.feed_alerts(feed).collect())
     assert got == want == [(3, 1, 501.0, 1, 0.5), (6, 3, 900.0, 5, 0.2), (8, 2, 700.0, 7, 0.1)]
     assert len(spark.read.text(f"{scratch}/prints").collect()) == len(rows)
 
 
-@pytest.mark.parametrize("buckets", [None, 4])
-def test_restart_between_small_and_large_alerts_once(spark, scratch, buckets):
+def test_restart_between_small_and_large_alerts_once(spark, scratch):
     land(f"{scratch}/in", [[(1, 1, 0, 0.5)]])
-    args = dict(source=f"{scratch}/in", alerts=f"{scratch}/alerts", checkpoint=f"{scratch}/cp",
-                state_buckets=buckets, once=True)
+    args = dict(source=f"{scratch}/in", alerts=f"{scratch}/alerts", checkpoint=f"{scratch}/cp", once=True)
     run(jobs.fraud_alert_job(spark, **args))
     land(f"{scratch}/in", [[(2, 1, 1, 600.0)]], start=1)
     run(jobs.fraud_alert_job(spark, **args))
     run(jobs.fraud_alert_job(spark, **args))
-    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/alerts").collect()] == [(2, 1, 600.0, 1, 0.5)]
+    assert [tuple(r) for r in alerts(spark, f"{scratch}/alerts")] == [(2, 1, 600.0, 1, 0.5)]
 
 
 def _starts(table):
@@ -92,68 +94,60 @@ def test_running_counts_keep_every_row_and_survive_restarts(spark, scratch):
     assert got == [(0, 3), (120000, 2), (960000, 1)]
 
 
-def test_upsert_replay_is_idempotent(spark, scratch):
-    table = UpsertTable(f"{scratch}/t", ["k"])
-    first = spark.createDataFrame([(1, 5), (2, 1)], "k int, v int")
-    table.write_batch(first, 0)
-    table.write_batch(spark.createDataFrame([(1, 6)], "k int, v int"), 1)
-    table.write_batch(spark.createDataFrame([(1, 6)], "k int, v int"), 1)
-    assert sorted(tuple(r) for r in table.read(spark).collect()) == [(1, 6), (2, 1)]
+def merge(spark, scratch, batch_id, *rows, part="coalesce(k, 0) % 2"):
+    merge_batch(spark.createDataFrame(rows, "k int, v int"), f"{scratch}/t", ["k"], part, f"{scratch}/aside/{batch_id}")
 
 
-def test_bucketed_and_per_account_state_agree_on_skewed_feed(spark, scratch):
-    from cardflow.sources.generator import synthetic_transactions
+def merged(spark, scratch):
+    return sorted(((r.k, r.v) for r in spark.read.parquet(f"{scratch}/t").collect()), key=str)
+
+
+def test_skewed_feed_alerts_as_in_one_table(spark, scratch, monkeypatch):
+    from cardflow.operators import sequence
+    from tests.made_up_feed import synthetic_transactions
 
     feed = synthetic_transactions(spark, 6000, accounts=40, hot_share=0.3, seed=11)
     rows = [tuple(r) for r in feed.orderBy("seq").collect()]
     land(f"{scratch}/in", [rows[i:i + 1000] for i in range(0, 6000, 1000)])
-    results = []
-    for buckets in (None, 3):
-        out = f"{scratch}/alerts-{buckets}"
-        run(jobs.fraud_alert_job(spark, source=f"{scratch}/in", alerts=out, checkpoint=f"{scratch}/cp-{buckets}",
-                                 max_files_per_trigger=1, state_buckets=buckets, once=True))
-        results.append(sorted(tuple(r) for r in spark.read.parquet(out).collect()))
+    # Every account with over 100 transactions in a micro-batch is cut into chunks of 64.
+    monkeypatch.setattr(sequence.with_previous, "__kwdefaults__", {"prefix": "prev_", "hot_rows": 100})
+    monkeypatch.setattr(jobs, "seq_chunk", lambda: fraud.seq_chunk(width=64))
+    run(jobs.fraud_alert_job(spark, source=f"{scratch}/in", alerts=f"{scratch}/alerts", checkpoint=f"{scratch}/cp",
+                             max_files_per_trigger=1, once=True))
     batch = sorted(tuple(r) for r in fraud.feed_alerts(feed).collect())
-    assert results[0] == results[1] == batch and batch
+    assert sorted(tuple(r) for r in alerts(spark, f"{scratch}/alerts")) == batch and batch
 
 
-def test_upsert_folder_holds_one_row_per_key(spark, scratch):
-    path = f"{scratch}/t"
+def test_merged_table_holds_one_row_per_key(spark, scratch):
     batches = [[(1, 1), (2, 1)], [(1, 2)], [(3, 1)], [(2, 5), (None, 1)], [(1, 9), (None, 2)]]
     for batch_id, rows in enumerate(batches):
-        # A new object stands for a restarted job.
-        table = UpsertTable(path, ["k"], part="coalesce(k, 0) % 2")
         for _ in range(2):
-            table.write_batch(spark.createDataFrame(rows, "k int, v int"), batch_id)
-        plain = [(r.k, r.v) for r in spark.read.parquet(path).collect()]
-        assert sorted(plain, key=str) == sorted(dict(sum(batches[:batch_id + 1], [])).items(), key=str)
+            merge(spark, scratch, batch_id, *rows)
+        assert merged(spark, scratch) == sorted(dict(sum(batches[:batch_id + 1], [])).items(), key=str)
 
 
-def test_upsert_rewrites_only_the_folders_it_changes(spark, scratch):
-    table = UpsertTable(f"{scratch}/t", ["k"], part="k % 2")
-    table.write_batch(spark.createDataFrame([(1, 1), (2, 1)], "k int, v int"), 0)
+def test_merging_rewrites_only_the_parts_it_changes(spark, scratch):
+    merge(spark, scratch, 0, (1, 1), (2, 1))
     before = sorted(os.listdir(f"{scratch}/t/part=0"))
-    table.write_batch(spark.createDataFrame([(1, 2), (3, 1)], "k int, v int"), 1)
+    merge(spark, scratch, 1, (1, 2), (3, 1))
     assert sorted(os.listdir(f"{scratch}/t/part=0")) == before
 
 
-def test_upsert_resumes_a_batch_that_died_between_two_folders(spark, scratch, monkeypatch):
-    path, rows = f"{scratch}/t", lambda *r: spark.createDataFrame(r, "k int, v int")
-    UpsertTable(path, ["k"], part="k % 2").write_batch(rows((1, 1), (2, 1), (3, 1), (4, 1)), 0)
-    move, moves = UpsertTable._move, []
+def test_a_merge_that_died_between_two_parts_is_finished_by_its_replay(spark, scratch, monkeypatch):
+    import shutil
+
+    merge(spark, scratch, 0, (1, 1), (2, 1), (3, 1), (4, 1))
 
-    def dying(fs, source, target):
-        moves.append(source)
-        if len(moves) == 2:
-            raise OSError("made-up failure")
-        move(fs, source, target)
+    def dying(rows, path, part):
+        shutil.rmtree(f"{path}/part=1")
+        raise OSError("made-up failure after one part was taken away")
 
     with monkeypatch.context() as patch:
-        patch.setattr(UpsertTable, "_move", staticmethod(dying))
+        patch.setattr(sinks, "_replace_parts", dying)
         with pytest.raises(OSError):
-            UpsertTable(path, ["k"], part="k % 2").write_batch(rows((1, 2), (2, 2)), 1)
-    UpsertTable(path, ["k"], part="k % 2").write_batch(rows((1, 2), (2, 2)), 1)
-    assert sorted((r.k, r.v) for r in spark.read.parquet(path).collect()) == [(1, 2), (2, 2), (3, 1), (4, 1)]
+            merge(spark, scratch, 1, (1, 2), (2, 2))
+    merge(spark, scratch, 1, (1, 2), (2, 2))
+    assert merged(spark, scratch) == [(1, 2), (2, 2), (3, 1), (4, 1)]
 
 
 def test_late_rows_are_those_the_stream_does_not_count(spark, scratch):
@@ -180,37 +174,63 @@ def test_late_rows_are_those_the_stream_does_not_count(spark, scratch):
     assert dropped and counted == want
 
 
-def test_bucket_count_is_kept_across_restarts(spark, scratch):
-    land(f"{scratch}/in", [[(1, 1, 0, 0.5), (2, 2, 0, 0.5)]])
-    args = dict(source=f"{scratch}/in", alerts=f"{scratch}/alerts", checkpoint=f"{scratch}/cp", once=True)
-    run(jobs.fraud_alert_job(spark, **args))
-    first = jobs.state_buckets_for(spark, f"{scratch}/cp", jobs.AUTO)
-    spark.conf.set("spark.sql.shuffle.partitions", "3")
-    try:
-        land(f"{scratch}/in", [[(3, 1, 1, 700.0), (4, 2, 1, 800.0)]], start=1)
-        run(jobs.fraud_alert_job(spark, **args))
-        assert jobs.state_buckets_for(spark, f"{scratch}/cp", jobs.AUTO) == first
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", "8")
-    got = sorted((r["seq"], r["prev_seq"]) for r in spark.read.parquet(f"{scratch}/alerts").collect())
-    assert got == [(3, 1), (4, 2)]
+BASE = 1_709_251_200_000  # made-up times from 2024-03-01
 
 
 def test_max_gap_keeps_late_rows(spark, scratch):
-    from cardflow.streaming.fraud import detect_stream
-    from cardflow.streaming.sources import read_feed_files
-
-    base = 1_709_251_200_000  # made-up times from 2024-03-01
     land(f"{scratch}/in", [
-        [(1, 1, base, 0.5), (2, 2, base, 0.5), (3, 4, base + 500_000, 0.5)],
-        [(4, 1, base + 10_000, 900.0)],
-        [(5, 3, base + 500_000, 20.0), (6, 4, base, 50.0)],  # a late row between two of account 4
-        [(7, 2, base + 10_001, 900.0), (8, 4, base + 500_001, 900.0)],
+        [(1, 1, BASE, 0.5), (2, 2, BASE, 0.5), (3, 4, BASE + 500_000, 0.5)],
+        [(4, 1, BASE + 10_000, 900.0)],
+        [(5, 3, BASE + 500_000, 20.0), (6, 4, BASE, 50.0)],  # a late row between two of account 4
+        [(7, 2, BASE + 10_001, 900.0), (8, 4, BASE + 500_001, 900.0)],
     ])
-    for buckets in (None, 2):
-        txns = read_feed_files(spark, f"{scratch}/in", max_files_per_trigger=1)
-        found = detect_stream(txns, max_gap=10_000, output=("seq", "account_id", "prev_seq", "gap"), state_buckets=buckets)
-        out = f"{scratch}/alerts-{buckets}"
-        run(found.writeStream.format("parquet").option("path", out)
-            .option("checkpointLocation", f"{out}-cp").trigger(availableNow=True).start())
-        assert [tuple(r) for r in spark.read.parquet(out).collect()] == [(4, 1, 1, 10_000)]
+    run(jobs.fraud_alert_job(spark, source=f"{scratch}/in", alerts=f"{scratch}/alerts", checkpoint=f"{scratch}/cp",
+                             max_gap_ms=10_000, max_files_per_trigger=1, once=True))
+    assert [tuple(r) for r in alerts(spark, f"{scratch}/alerts")] == [(4, 1, 900.0, 1, 0.5, 10_000)]
+
+
+def flagged(spark, scratch):
+    versions = f"{scratch}/cp/alerts/flags"
+    last = max(int(name) for name in os.listdir(versions) if name.isdigit())
+    return sorted(r.account_id for r in spark.read.parquet(f"{versions}/{last}/*").collect())
+
+
+def test_flags_expire_without_news_of_their_account(spark, scratch):
+    args = dict(source=f"{scratch}/in", alerts=f"{scratch}/alerts", checkpoint=f"{scratch}/cp",
+                max_gap_ms=10_000, late_by_ms=5_000, once=True)
+    land(f"{scratch}/in", [[(1, 1, BASE, 0.5), (2, 2, BASE + 9_000, 0.5), (3, 5, BASE + 1_000, 0.1)]])
+    run(jobs.fraud_alert_job(spark, **args))
+    assert flagged(spark, scratch) == [1, 2, 5]
+    # Account 3 moves time on to the last moment at which account 1 keeps its flag, then beyond it.
+    land(f"{scratch}/in", [[(4, 3, BASE + 15_000, 20.0)]], start=1)
+    run(jobs.fraud_alert_job(spark, **args))
+    assert flagged(spark, scratch) == [1, 2, 5]
+    land(f"{scratch}/in", [[(5, 3, BASE + 15_001, 20.0), (6, 5, BASE + 10_500, 700.0)]], start=2)
+    run(jobs.fraud_alert_job(spark, **args))
+    assert flagged(spark, scratch) == [2]
+    assert [r.seq for r in alerts(spark, f"{scratch}/alerts")] == [6]  # late, but within the delay
+
+
+def test_a_stream_takes_over_the_flags_of_a_table(spark, scratch):
+    from cardflow.streaming.fraud import last_small
+
+    columns = "seq long, account_id long, ts_ms long, amount double"
+    history = spark.createDataFrame([(1, 1, 0, 0.5), (2, 2, 0, 0.5), (3, 2, 0, 9.0), (4, 3, 0, 0.1)], columns)
+    land(f"{scratch}/in", [[(5, 1, 1, 800.0), (6, 2, 1, 800.0)], [(7, 1, 1, 800.0), (8, 3, 1, 800.0)]])
+    run(jobs.fraud_alert_job(spark, source=f"{scratch}/in", alerts=f"{scratch}/alerts", checkpoint=f"{scratch}/cp",
+                             flags=last_small(history, ["seq"], ["seq", "amount"]), max_files_per_trigger=1, once=True))
+    assert sorted((r.seq, r.prev_seq) for r in alerts(spark, f"{scratch}/alerts")) == [(5, 1), (8, 4)]
+
+
+def test_a_replayed_micro_batch_changes_nothing(spark, scratch):
+    import shutil
+
+    args = dict(source=f"{scratch}/in", alerts=f"{scratch}/alerts", checkpoint=f"{scratch}/cp", max_files_per_trigger=1, once=True)
+    land(f"{scratch}/in", [[(1, 1, 0, 0.5)], [(2, 1, 0, 800.0), (3, 1, 0, 0.5)], [(4, 1, 0, 900.0), (5, 1, 0, 0.5)]])
+    run(jobs.fraud_alert_job(spark, **args))
+    want = sorted(map(tuple, alerts(spark, f"{scratch}/alerts")))
+    # As if the job had died before the last micro-batch was marked as done.
+    for name in ("2", ".2.crc"):
+        shutil.move(f"{scratch}/cp/alerts/commits/{name}", f"{scratch}/{name}")
+    run(jobs.fraud_alert_job(spark, **args))
+    assert sorted(map(tuple, alerts(spark, f"{scratch}/alerts"))) == want == [(2, 1, 800.0, 1, 0.5), (4, 1, 900.0, 3, 0.5)]

@@ -37,7 +37,7 @@ from cardflow.operators.sequence import even_chunks
 from cardflow.session import build_session, use_utc
 from cardflow.sources.lines import scan_json_lines
 from cardflow.streaming import ingest, sources
-from cardflow.streaming.fraud import fraud_detector
+from cardflow.streaming.fraud import fraud_detector, last_small
 from cardflow.streaming.sinks import merge_batch, saved_once
 from cardflow.streaming.windows import DAY, KEYS, open_windows, running_counts, watermarked_counts
 
@@ -224,10 +224,9 @@ def topic_json_ingest(
 ) -> StreamingQuery:
     """Parse every record of ``topic`` as JSON and deliver it to ``output``.
 
-    Redelivered copies of a record are dropped; ``dedupe_within`` (a broker
-    time delay such as ``"1 hour"``) bounds how long addresses are
-    remembered, otherwise every address is kept in state.  No event time is
-    assigned.  A null or malformed value stops the job
+    Redelivered copies of a record are dropped, by the ranges of offsets seen so far or, with
+    ``dedupe_within`` (a broker time delay such as ``"1 hour"``), by the records of that time.
+    No event time is assigned.  A null or malformed value stops the job
     unless ``skip_bad`` is set.  From Kafka the job starts at the latest
     offset by default (``kafka["starting_offsets"]``).
     """
@@ -300,6 +299,9 @@ def topic_tail(
     checkpoint: str,
     topic: str = TOPIC,
     skip_bad: bool = False,
+    kafka: Mapping[str, str] | None = None,
+    max_files_per_trigger: int | None = None,
+    dedupe_within: str | None = None,
     once: bool = False,
 ) -> StreamingQuery:
     """Only records that reach ``topic`` after the job first starts (the ingest default).
@@ -308,10 +310,14 @@ def topic_tail(
     checkpoint and reused on every restart.  A null or malformed value stops
     the job unless ``skip_bad`` is set.
     """
-    existing = spark.read.schema(sources.TOPIC_SCHEMA).parquet(source)
-    end = saved_once(ingest.log_end(existing), f"{checkpoint}/log_end")
-    records = sources.read_topic_files(spark, source).filter(F.col("topic") == topic)
-    docs = ingest.parse_values(ingest.distinct_records(ingest.after_end(records, end)), skip_bad=skip_bad)
+    if kafka:
+        records = sources.read_kafka(spark, **kafka)
+    else:
+        existing = spark.read.schema(sources.TOPIC_SCHEMA).parquet(source)
+        end = saved_once(ingest.log_end(existing), f"{checkpoint}/log_end")
+        records = sources.read_topic_files(spark, source, max_files_per_trigger=max_files_per_trigger)
+        records = ingest.after_end(records.filter(F.col("topic") == topic), end)
+    docs = ingest.parse_values(ingest.distinct_records(records, within=dedupe_within), skip_bad=skip_bad)
     return _start(docs, "topic_tail", f"{checkpoint}/stream", once=once, path=output)
 
 
@@ -464,6 +470,13 @@ def topic_decode_job(
     ]
 
 
+def _arrivals(records: DataFrame) -> DataFrame:
+    """Decoded transactions of topic records with their broker time in microseconds."""
+    texts = records.select("topic", "partition", "offset", "timestamp", utf8_text("value").alias("text"))
+    decoded = decode_text(texts, ["topic", "partition", "offset", "timestamp"], F.col("text"))
+    return decoded.filter(F.col("reason").isNull()).withColumn("broker_us", F.unix_micros("timestamp"))
+
+
 def topic_fraud_job(
     spark: SparkSession,
     *,
@@ -486,10 +499,7 @@ def topic_fraud_job(
     """
     records = sources.read_topic(spark, source, kafka=kafka, max_files_per_trigger=max_files_per_trigger)
     records = ingest.distinct_records(records.filter(F.col("topic") == topic), within=dedupe_within)
-    texts = records.select("topic", "partition", "offset", "timestamp", utf8_text("value").alias("text"))
-    txns = decode_text(texts, ["topic", "partition", "offset", "timestamp"], F.col("text")).filter(
-        F.col("reason").isNull()
-    ).withColumn("broker_us", F.unix_micros("timestamp"))
+    txns = _arrivals(records)
     times = ([], []) if max_gap_ms is None else (["timestamp"], [F.timestamp_micros("prev_broker_us").alias("prev_timestamp")])
     columns = ["topic", "partition", "offset", *times[0], "account_id", "amount", "prev_offset", *times[1], "prev_amount"]
     detector = fraud_detector(
@@ -501,6 +511,61 @@ def topic_fraud_job(
     return _start(txns, "topic_fraud_alerts", f"{checkpoint}/alerts", once=once, foreach_batch=detector)
 
 
+def topic_fraud_takeover_job(
+    spark: SparkSession,
+    *,
+    source: str,
+    offsets: DataFrame,
+    alerts: str,
+    checkpoint: str,
+    topic: str = TOPIC,
+    group: str = GROUP,
+    stopped_at: str | None = None,
+    small: float = SMALL_AMOUNT,
+    large: float = LARGE_AMOUNT,
+    kafka: Mapping[str, str] | None = None,
+    max_files_per_trigger: int | None = None,
+    dedupe_within: str | None = None,
+    once: bool = False,
+) -> StreamingQuery:
+    """Go on where a stopped fraud job of consumer group ``group`` left off.
+
+    Records below the group's committed offsets are history: the old job has judged
+    them, so they raise no alert, but each account's last one may still set a flag.
+    All others are read as a stream.  ``from_history`` tells alerts whose small amount is history.
+    Commits made after ``stopped_at`` are ignored; partitions without a commit start at the latest
+    offset.  All this is decided at the first start and kept beside the checkpoint.
+    """
+    if stopped_at is not None:
+        offsets = offsets.filter(F.col("committed_at") <= F.lit(stopped_at).cast("timestamp"))
+    order = ["broker_us", "partition", "offset"]
+    if kafka:
+        opts = dict(kafka)
+        start = ingest.starting_offsets_json(offsets, topic, group, int(opts.pop("partitions")))
+        history = sources.read_kafka_history(spark, **opts, ending_offsets=start)
+        records = sources.read_kafka(spark, **opts, starting_offsets=start)
+    else:
+        existing = spark.read.schema(sources.TOPIC_SCHEMA).parquet(source).filter(F.col("topic") == topic)
+        points = ingest.resume_points(existing, ingest.committed_start(offsets, topic, group))
+        start = saved_once(points, f"{checkpoint}/start_offsets")
+        history = existing.join(F.broadcast(start), ["topic", "partition"]).filter(F.col("offset") < F.col("_start"))
+        records = sources.read_topic_files(spark, source, max_files_per_trigger=max_files_per_trigger)
+        records = ingest.from_committed(records.filter(F.col("topic") == topic), start)
+    txns = _arrivals(ingest.distinct_records(records, within=dedupe_within)).withColumn("history", F.lit(False))
+    carry = ["offset", "amount", "history"]
+    detector = fraud_detector(
+        txns, alerts, f"{checkpoint}/alerts",
+        order=order, chunk=lambda rows: even_chunks(rows, "timestamp"), carry=carry,
+        output=lambda found: found.select(
+            "topic", "partition", "offset", "account_id", "amount", "prev_offset", "prev_amount",
+            F.col("prev_history").alias("from_history"),
+        ),
+        small=small, large=large,
+        flags=last_small(_arrivals(history).withColumn("history", F.lit(True)), order, carry, small),
+    )
+    return _start(txns, "topic_fraud_takeover", f"{checkpoint}/alerts", once=once, foreach_batch=detector)
+
+
 def file_fraud_job(
     spark: SparkSession,
     *,
@@ -566,11 +631,15 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--max-files-per-trigger", type=int)
         return p
 
-    def topic_stream(name, *outs):
+    def topic_stream(name, *outs, topic=TOPIC):
         p = stream(name, *outs, source_help="folder of topic records; not read with --bootstrap-servers")
-        p.add_argument("--topic", default=TOPIC)
+        p.add_argument("--topic", default=topic)
         p.add_argument("--bootstrap-servers", help="read the topic from this Kafka cluster")
-        p.add_argument("--dedupe-within", help="remember record addresses for this broker time, such as '1 hour'")
+        p.add_argument("--kafka-option", action="append", default=[], metavar="NAME=VALUE",
+                       help="option of the Kafka connector, such as kafka.security.protocol=SSL; may be repeated")
+        p.add_argument("--max-offsets-per-trigger", type=int, help="most Kafka records of a micro-batch")
+        if name != "topic-load":  # knows records by their transaction id
+            p.add_argument("--dedupe-within", help="remember single records for this broker time, such as '1 hour'")
         return p
 
     def batch(name, *args):
@@ -594,16 +663,17 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--skip-bad", action="store_true")
     topic_stream("topic-counts", "counts", "rejects")
     topic_stream("topic-decode", "output", "quarantine")
-    p = topic_stream("topic-ingest-resumable", "offsets", "output")
-    p.add_argument("--partitions", type=int, help="how many partitions the Kafka topic has")
-    p.add_argument("--group", default=GROUP)
-    p.add_argument("--skip-bad", action="store_true")
-    p = stream("topic-tail", "output")
-    p.add_argument("--topic", default=TOPIC)
+    resuming = [topic_stream("topic-ingest-resumable", "offsets", "output"), topic_stream("topic-fraud-takeover", "offsets", "alerts")]
+    for p in resuming:
+        p.add_argument("--partitions", type=int, help="how many partitions the Kafka topic has; needed with --bootstrap-servers")
+        p.add_argument("--group", default=GROUP)
+    resuming[0].add_argument("--skip-bad", action="store_true")
+    resuming[1].add_argument("--stopped-at", help="ignore offsets committed after this time")
+    topic_stream("topic-tail", "output").add_argument("--skip-bad", action="store_true")
     topic_stream("topic-window-counts", "counts")
     p = topic_stream("topic-fraud", "alerts")
     p.add_argument("--max-gap-ms", type=int, help="longest broker time between the two amounts")
-    stream("topic-load", "table", "quarantine")
+    topic_stream("topic-load", "table", "quarantine", topic=f"{TOPIC},{TOPIC}-retry")
     stream("file-fraud", "alerts")
     stream("person-ingest", "output", "rejects")
     batch("file-ingest", "source", "output", "rejects")
@@ -613,6 +683,8 @@ def main(argv: list[str] | None = None) -> None:
     p = batch("fraud-scorer", "tables", "model", "scores")
     p.add_argument("--cut-ms", type=int, required=True)
     args = parser.parse_args(argv)
+    if getattr(args, "bootstrap_servers", None) and "partitions" in args and args.partitions is None:
+        parser.error(f"{args.job} from a broker needs --partitions")
 
     spark = build_session(f"cardflow-{args.job}")
     if args.job == "file-ingest":
@@ -628,10 +700,18 @@ def main(argv: list[str] | None = None) -> None:
 
     common = dict(source=args.source, checkpoint=args.checkpoint, once=args.once,
                   max_files_per_trigger=args.max_files_per_trigger)
-    if "bootstrap_servers" in args:
+    if "dedupe_within" in args:
         common["dedupe_within"] = args.dedupe_within
+    if "bootstrap_servers" in args:
         if args.bootstrap_servers:
-            common["kafka"] = {"bootstrap_servers": args.bootstrap_servers, "topics": args.topic}
+            common["kafka"] = {
+                "bootstrap_servers": args.bootstrap_servers,
+                "topics": args.topic,
+                "max_offsets_per_trigger": args.max_offsets_per_trigger,
+                "options": dict(option.split("=", 1) for option in args.kafka_option),
+            }
+            if "partitions" in args:
+                common["kafka"]["partitions"] = args.partitions
     if args.job == "fraud-alerts":
         qs = fraud_alert_job(spark, alerts=args.alerts, prints=args.prints, small=args.small, large=args.large,
                              max_gap_ms=args.max_gap_ms, late_by_ms=args.late_by_ms, **common)
@@ -647,14 +727,13 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "topic-archive":
         qs = topic_raw_archive(spark, output=args.output, **common)
     elif args.job == "topic-ingest-resumable":
-        offsets = spark.read.parquet(args.offsets)
-        if "kafka" in common:
-            common["kafka"]["partitions"] = args.partitions
-        qs = topic_json_ingest_resumable(spark, offsets=offsets, output=args.output, topic=args.topic,
+        qs = topic_json_ingest_resumable(spark, offsets=spark.read.parquet(args.offsets), output=args.output, topic=args.topic,
                                          group=args.group, skip_bad=args.skip_bad, **common)
     elif args.job == "topic-tail":
-        qs = topic_tail(spark, source=args.source, output=args.output, checkpoint=args.checkpoint,
-                        topic=args.topic, once=args.once)
+        qs = topic_tail(spark, output=args.output, topic=args.topic, skip_bad=args.skip_bad, **common)
+    elif args.job == "topic-fraud-takeover":
+        qs = topic_fraud_takeover_job(spark, offsets=spark.read.parquet(args.offsets), alerts=args.alerts, topic=args.topic,
+                                      group=args.group, stopped_at=args.stopped_at, **common)
     elif args.job == "topic-window-counts":
         qs = topic_window_counts(spark, counts=args.counts, topic=args.topic, **common)
     elif args.job == "topic-counts":

@@ -3,25 +3,66 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cardflow.functions.json import clean_text, document_text, parse_document, utf8_text
 from cardflow.operators.decode import RECORD_KEY
 from cardflow.operators.topics import current_commits
 
+#: Offsets of a partition that share a row of state, and so a task.
+RANGE_OFFSETS = 1 << 20
+
+
+def _add_offsets(starts: np.ndarray, ends: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges with further offsets, none of which they held; touching ranges become one."""
+    starts, ends = np.concatenate([starts, new]), np.concatenate([ends, new + 1])
+    order = np.argsort(starts)
+    starts, ends = starts[order], ends[order]
+    apart = starts[1:] != ends[:-1]
+    return starts[np.append(True, apart)], ends[np.append(apart, True)]
+
+
+def _first_deliveries(key: tuple, pieces: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The records whose offset is in none of the ranges seen so far."""
+    starts, ends = (np.array(c, np.int64) for c in (state.get if state.exists else ([], [])))
+    for piece in pieces:
+        offsets = piece["offset"].to_numpy()
+        # Below the first range, place -1 picks the last one, which ends too late to tell.
+        place = np.searchsorted(starts, offsets, side="right") - 1
+        known = (place >= 0) & (offsets < ends[place]) if len(starts) else np.zeros(len(offsets), bool)
+        fresh = ~known & ~piece["offset"].duplicated().to_numpy()
+        if fresh.any():
+            starts, ends = _add_offsets(starts, ends, offsets[fresh])
+            yield piece[fresh]
+    state.update((starts.tolist(), ends.tolist()))
+
 
 def distinct_records(records: DataFrame, *, within: str | None = None) -> DataFrame:
     """Drop redelivered copies of a record (same topic, partition and offset).
 
-    Without ``within`` the stream remembers every address it has seen; with
-    a delay such as ``"1 hour"`` it remembers them only until the broker-time
-    watermark passes, which bounds state for long-running ingest.
+    A stream remembers the ranges of offsets it has seen: one range for every
+    :data:`RANGE_OFFSETS` offsets of a partition, and one more for every gap.  With a
+    delay such as ``"1 hour"`` for ``within`` it remembers single records instead, until the broker-time
+    watermark passes them.
     """
     if within:
         return records.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(RECORD_KEY)
-    return records.dropDuplicates(RECORD_KEY)
+    if not records.isStreaming:
+        return records.dropDuplicates(RECORD_KEY)
+    numbered = records.withColumn("_range", F.floor(F.col("offset") / RANGE_OFFSETS))
+    return (
+        numbered.groupBy("topic", "partition", "_range")
+        .applyInPandasWithState(
+            _first_deliveries, numbered.schema, "starts array<long>, ends array<long>", "append", GroupStateTimeout.NoTimeout
+        )
+        .drop("_range")
+    )
 
 
 def parse_values(records: DataFrame, *, skip_bad: bool = False) -> DataFrame:

@@ -24,6 +24,8 @@ ANY_AGE = {"maxFileAge": "36500d"}
 #: A micro-batch takes about this many bytes of files unless a number of files is
 #: given, so that a first start or a long stop doesn't put the whole backlog into one.
 BATCH_BYTES = 4 << 30
+#: The same for records of a Kafka topic.
+BATCH_RECORDS = 20_000_000
 
 FEED_SCHEMA = "seq bigint, account_id bigint, ts_ms bigint, amount double"
 
@@ -35,34 +37,48 @@ def _file_stream(spark: SparkSession, max_files_per_trigger: int | None) -> Data
     return reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
 
 
+def _kafka_options(bootstrap_servers: str, topics: str, starting_offsets: str, options: Mapping[str, str] | None) -> dict[str, str]:
+    return {
+        "kafka.bootstrap.servers": bootstrap_servers,
+        "subscribe": topics,
+        "startingOffsets": starting_offsets,
+        **(options or {}),
+    }
+
+
 def read_kafka(
     spark: SparkSession,
     *,
     bootstrap_servers: str,
     topics: str,
     starting_offsets: str = "latest",
-    group_id_prefix: str | None = None,
     max_offsets_per_trigger: int | None = None,
-    fail_on_data_loss: bool = True,
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """A topic as a stream from a Kafka cluster (needs the Kafka connector on the classpath).
 
     ``starting_offsets`` is ``"latest"``, ``"earliest"`` or a per-partition
     JSON map as built by :func:`cardflow.streaming.ingest.starting_offsets_json`.
     Once a checkpoint exists, Spark resumes from it and ignores this option.
+    A micro-batch takes :data:`BATCH_RECORDS` records unless another number is given.
+    ``options`` are passed on to the connector, such as ``kafka.security.protocol``.
     """
-    reader = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("subscribe", topics)
-        .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", str(fail_on_data_loss).lower())
-    )
-    if group_id_prefix:
-        reader = reader.option("groupIdPrefix", group_id_prefix)
-    if max_offsets_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-    return reader.load()
+    reader = spark.readStream.format("kafka").options(**_kafka_options(bootstrap_servers, topics, starting_offsets, options))
+    return reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger or BATCH_RECORDS)).load()
+
+
+def read_kafka_history(
+    spark: SparkSession,
+    *,
+    bootstrap_servers: str,
+    topics: str,
+    ending_offsets: str,
+    options: Mapping[str, str] | None = None,
+    **_: int | None,
+) -> DataFrame:
+    """A topic's records up to ``ending_offsets`` (a per-partition JSON map) as a table."""
+    reader = spark.read.format("kafka").options(**_kafka_options(bootstrap_servers, topics, "earliest", options))
+    return reader.option("endingOffsets", ending_offsets).load()
 
 
 def read_topic_files(

@@ -1,3 +1,4 @@
+import datetime as dt
 import json
 import os
 import time
@@ -259,5 +260,55 @@ def test_command_line_reads_topics_from_a_broker(monkeypatch, spark, odd_dir, sc
         jobs.main(["topic-ingest-resumable", "--source", "-", "--offsets", f"{scratch}/offsets", "--output", f"{scratch}/out",
                    "--checkpoint", f"{scratch}/cp", "--topic", "t", "--group", "g", "--bootstrap-servers", "broker:9092",
                    "--partitions", "3"])
+    with pytest.raises(SystemExit):
+        jobs.main(["topic-fraud-takeover", "--source", "-", "--offsets", f"{scratch}/offsets", "--alerts", f"{scratch}/a",
+                   "--checkpoint", f"{scratch}/cp2", "--bootstrap-servers", "broker:9092"])
     assert asked["bootstrap_servers"] == "broker:9092" and asked["topics"] == "t"
     assert json.loads(asked["starting_offsets"]) == {"t": {"0": -1, "1": 5, "2": -1}}
+
+
+def test_command_line_passes_kafka_settings_on(monkeypatch, spark, scratch):
+    asked = {}
+
+    def no_broker(session, **options):
+        asked.update(options)
+        raise ConnectionError
+
+    monkeypatch.setattr(jobs.sources, "read_kafka", no_broker)
+    for job, outputs in {"topic-tail": ["output"], "topic-load": ["table", "quarantine"]}.items():
+        paths = [word for name in outputs for word in (f"--{name}", f"{scratch}/{name}")]
+        with pytest.raises(ConnectionError):
+            jobs.main([job, "--source", "-", *paths, "--checkpoint", f"{scratch}/cp", "--bootstrap-servers", "b:1",
+                       "--max-offsets-per-trigger", "500", "--kafka-option", "kafka.security.protocol=SSL"])
+        assert asked["max_offsets_per_trigger"] == 500 and asked["options"] == {"kafka.security.protocol": "SSL"}
+    assert asked["topics"] == "card-tx,card-tx-retry"
+
+
+def test_takeover_judges_live_records_by_history(spark, odd_dir, scratch):
+    records = tables.topic_records(spark, odd_dir).filter("topic = 'card-tx'")
+    land_topic(spark, records, f"{scratch}/in", 4)
+    offsets = tables.group_offsets(spark, odd_dir)
+    stopped = dt.datetime(2024, 3, 15)
+    args = dict(source=f"{scratch}/in", offsets=offsets, checkpoint=f"{scratch}/cp", alerts=f"{scratch}/alerts",
+                group="tx-fraud", stopped_at=f"{stopped}", max_files_per_trigger=1, once=True)
+    run(jobs.topic_fraud_takeover_job(spark, **args))
+    run(jobs.topic_fraud_takeover_job(spark, **args))
+    got = {(r.partition, r.offset, r.account_id, r.amount, r.prev_offset, r.prev_amount, r.from_history)
+           for r in spark.read.parquet(f"{scratch}/alerts").collect()}
+
+    commits = {}
+    for r in offsets.filter("group_id = 'tx-fraud' and topic = 'card-tx'").collect():
+        if r.committed_at <= stopped:
+            commits[r.partition] = max(commits.get(r.partition, (r.committed_at, 0)), (r.committed_at, r.committed_offset))
+    ends = {r.partition: r.end for r in records.groupBy("partition").agg((F.max("offset") + 1).alias("end")).collect()}
+    start = {p: commits[p][1] if p in commits else end for p, end in ends.items()}
+    rows = sorted(accepted_records(records).collect(), key=lambda r: (r.timestamp, r.partition, r.offset))
+    last, want = {}, set()
+    for live in (False, True):
+        for r in rows:
+            if (r.offset >= start[r.partition]) == live:
+                before, old = last.get(r.account_id, (None, False))
+                if live and before and before.amount < 1 and r.amount > 500:
+                    want.add((r.partition, r.offset, r.account_id, r.amount, before.offset, before.amount, old))
+                last[r.account_id] = (r, not live)
+    assert got == want and {w[-1] for w in want} == {True, False}

@@ -102,3 +102,24 @@ def test_stream_alerts_keep_large_integers(spark, scratch):
     land(rows, f"{scratch}/in")
     jobs.fraud_alert_job(spark, source=f"{scratch}/in", alerts=f"{scratch}/out", checkpoint=f"{scratch}/cp", once=True)[0].awaitTermination()
     assert [(r.prev_seq, r.seq) for r in spark.read.parquet(f"{scratch}/out").collect()] == [(big, big + 2)]
+
+
+def test_redelivered_records_are_known_by_ranges_of_offsets(spark, scratch, monkeypatch):
+    from cardflow.streaming import ingest
+
+    monkeypatch.setattr(ingest, "RANGE_OFFSETS", 100)
+    deliveries = [
+        [(0, o) for o in range(0, 90)] + [(1, 5), (1, 5)],
+        [(0, o) for o in range(80, 260)] + [(1, 4), (1, 7), (1, 5)],
+        [(0, o) for o in range(0, 260, 7)] + [(1, 6), (0, 300)],
+    ]
+    for part in deliveries:
+        land(records(spark, *part), f"{scratch}/in")
+        drain(ingest.distinct_records(sources.read_topic_files(spark, f"{scratch}/in")), f"{scratch}/out", f"{scratch}/cp")
+    got = [(r.partition, r.offset) for r in spark.read.parquet(f"{scratch}/out").collect()]
+    assert sorted(got) == sorted(set(sum(deliveries, [])))
+    # Four stretches of partition 0 and one of partition 1, each a single range.
+    state = spark.read.format("statestore").load(f"{scratch}/cp").select("value.*").collect()
+    assert sorted(str(r) for r in state) and len(state) == 5
+    ranges = sorted((s, e) for r in state for s, e in zip(*r[0][:2]))
+    assert ranges == [(0, 100), (4, 8), (100, 200), (200, 260), (300, 301)]

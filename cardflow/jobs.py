@@ -38,7 +38,7 @@ from cardflow.session import build_session, use_utc
 from cardflow.sources.lines import scan_json_lines
 from cardflow.streaming import ingest, sources
 from cardflow.streaming.fraud import fraud_detector, last_small
-from cardflow.streaming.sinks import merge_batch, saved_once
+from cardflow.streaming.sinks import PART, merge_batch, saved_once
 from cardflow.streaming.windows import DAY, KEYS, open_windows, running_counts, watermarked_counts
 
 
@@ -394,10 +394,11 @@ def topic_transaction_load_job(
 
     Each micro-batch keeps, per id, its record with the earliest broker time
     and appends the ids the table does not hold yet; a replayed batch finds
-    its ids already present and adds nothing.  Records that fail to decode or
+    its ids already present and adds nothing.  Both tables are cut into parts, of which
+    a micro-batch reads those that its ids or offsets fall into.  Records that fail to decode or
     carry no usable id go to ``quarantine`` once.
     """
-    from cardflow.operators.loads import insert_new
+    from cardflow.operators.loads import id_part, insert_new
     from cardflow.operators.topics import first_by_id_of
 
     records = sources.read_topic(spark, source, kafka=kafka, max_files_per_trigger=max_files_per_trigger)
@@ -406,12 +407,13 @@ def topic_transaction_load_job(
         decoded = decode_records(batch, with_id=True).persist()
         try:
             usable = F.col("reason").isNull() & F.col("id").isNotNull()
-            insert_new(batch.sparkSession, first_by_id_of(decoded.filter(usable)), table, ["id"])
+            new = first_by_id_of(decoded.filter(usable)).withColumn(PART, id_part(F.col("id")))
+            insert_new(batch.sparkSession, new, table, ["id", PART], partition_by=[PART])
             bad = decoded.filter(~usable).select(
                 "topic", "partition", "offset", F.col("text").alias("value"),
-                F.coalesce(F.col("reason"), F.lit("no_id")).alias("reason"),
+                F.coalesce(F.col("reason"), F.lit("no_id")).alias("reason"), id_part(F.col("offset")).alias(PART),
             )
-            insert_new(batch.sparkSession, bad, quarantine, RECORD_KEY)
+            insert_new(batch.sparkSession, bad, quarantine, [*RECORD_KEY, PART], partition_by=[PART])
         finally:
             decoded.unpersist()
 

@@ -10,12 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.functions.time import utc_day
 from cardflow.operators.decode import LINE_KEY, decode_lines
 
+#: Parts of a table keyed by id or offset, and how many neighbours (as a power of two) share one.
+PARTS, NEIGHBOUR_BITS = 1024, 20
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -32,7 +35,9 @@ def insert_new(
 ) -> None:
     """Append the rows whose ``keys`` are not yet in the table at ``path``.
 
-    The table's keys are first narrowed to those of the incoming rows with a
+    Where the columns of ``partition_by`` follow from the keys, give rows them and name them in ``keys``
+    too: only the partitions that the incoming rows fall into are then read.  The
+    table's keys are narrowed to those of the incoming rows with a
     semi join (the incoming side is small: adaptive execution broadcasts it
     and the table's key column is scanned without a shuffle), then the
     incoming rows are anti-joined with that narrowed set.
@@ -41,14 +46,25 @@ def insert_new(
     if _exists(spark, path):
         incoming = rows.select(*keys).distinct()
         # A first run that died or accepted nothing leaves a folder without data files.
-        known = spark.read.schema(rows.schema).parquet(path).select(*keys).join(incoming, keys, "left_semi")
-        rows = rows.join(known, keys, "left_anti")
+        known = spark.read.schema(rows.schema).parquet(path).select(*keys)
+        for column in set(partition_by) & set(keys):
+            known = known.filter(F.col(column).isin([r[0] for r in incoming.select(column).distinct().collect()]))
+        rows = rows.join(known.join(incoming, keys, "left_semi"), keys, "left_anti").select(rows.columns)
     writer = rows.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
+def id_part(number: Column) -> Column:
+    """The part, of :data:`PARTS`, of a table keyed by a whole number.
+
+    Neighbouring numbers share a part, so that a batch of new ones falls into few;
+    hashing spreads the neighbourhoods evenly.
+    """
+    return F.pmod(F.xxhash64(F.shiftright(number, NEIGHBOUR_BITS)), F.lit(PARTS)).cast("int")
+
+
 def typed_transactions(lines: DataFrame) -> DataFrame:
     """Accepted transaction lines with their UTC event date."""
     decoded = decode_lines(lines)

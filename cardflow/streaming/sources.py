@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from cardflow.sources.lines import below, folder_path, read_by_ranges
+
 TOPIC_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset bigint, "
     "timestamp timestamp, timestampType int"
@@ -27,6 +29,10 @@ BATCH_BYTES = 4 << 30
 #: The same for records of a Kafka topic.
 BATCH_RECORDS = 20_000_000
 
+#: Files of lines are read by ranges of this many bytes.
+RANGE_BYTES = 128 << 20
+
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 FEED_SCHEMA = "seq bigint, account_id bigint, ts_ms bigint, amount double"
 
 
@@ -111,21 +117,13 @@ def read_feed_files(
 def read_line_files(
     spark: SparkSession, folder: str, *, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """JSON-lines files as a stream of ``path, line_no, line``.
+    """JSON-lines files as a stream of ``path, line_no, line``, as :func:`~cardflow.sources.lines.scan_json_lines` reads them.
 
-    Each file is read whole (landed files are small batches) and cut into
-    lines at a line feed, a carriage return plus line feed, or a lone
-    carriage return; a final line ending does not start another line.  The
-    file source records every processed path in its checkpoint, so a file
-    listed again is not read twice.
+    The stream itself carries only the names of new files; tasks read them by
+    ranges of bytes.  The file source records every processed path in its checkpoint,
+    so a file listed again is not read twice.
     """
     reader = _file_stream(spark, max_files_per_trigger).option("recursiveFileLookup", "true")
-    files = reader.text(folder, wholetext=True).select(F.col("_metadata.file_path").alias("_file"), "value")
-    body = F.regexp_replace("value", r"(\r\n|\r|\n)\z", "")
-    lines = files.select(
-        "_file",
-        F.posexplode(F.when(F.col("value") == "", F.array()).otherwise(F.split(body, r"\r\n|\r|\n", -1))),
-    )
-    return lines.select(
-        F.col("_file").alias("path"), (F.col("pos") + 1).cast("bigint").alias("line_no"), F.col("col").alias("line")
-    )
+    files = reader.format("binaryFile").schema(FILE_SCHEMA).load(folder).select(F.col("path").alias("file"), "length")
+    lines = read_by_ranges(files, RANGE_BYTES)
+    return lines.select(below(folder_path(spark, folder), F.col("file")).alias("path"), "line_no", "line")

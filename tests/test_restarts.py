@@ -123,3 +123,49 @@ def test_redelivered_records_are_known_by_ranges_of_offsets(spark, scratch, monk
     assert sorted(str(r) for r in state) and len(state) == 5
     ranges = sorted((s, e) for r in state for s, e in zip(*r[0][:2]))
     assert ranges == [(0, 100), (4, 8), (100, 200), (200, 260), (300, 301)]
+
+
+def test_streamed_lines_equal_scanned_ones_at_every_range(spark, scratch, monkeypatch):
+    from cardflow.sources import lines
+
+    # Made-up files: all line ends, a byte-order mark, blank lines, a long line, bytes that are no text, odd names.
+    bodies = {
+        "a b+c%.jsonl": "\ufeffone\r\n\r\ntwo\rthree\n\nfour".encode(), "é/ü.jsonl": b"x\r\n" * 40, "empty": b"",
+        "long": b"l" * 500 + b"\n\r" + b"m\n", "bytes": b"\xff\xfe\n\x85\x0b\x0c\x1c|\n", "end": b"1\n2\r",
+    }
+    root = f"{scratch}/in put+x"
+    for name, body in bodies.items():
+        os.makedirs(os.path.dirname(f"{root}/{name}"), exist_ok=True)
+        with open(f"{root}/{name}", "wb") as file:
+            file.write(body)
+    read = lambda df: sorted((r.path, r.line_no, bytes(r.line)) for r in df.withColumn("line", F.col("line").cast("binary")).collect())
+    scanned = read(scan_json_lines(spark, root))
+    assert len(scanned) > 50
+    for size in (1, 7, 64, 1 << 20):
+        monkeypatch.setattr(sources, "RANGE_BYTES", size)
+        drain(read_line_files(spark, root), f"{scratch}/out-{size}", f"{scratch}/cp-{size}")
+        assert read(spark.read.parquet(f"{scratch}/out-{size}")) == scanned
+    for size in (1, 2, 3, 50):
+        with lines.open_path(f"file:{root}/a b+c%.jsonl") as file:
+            found = [line for part in lines.lines_between(file, 0, 1000, piece=size) for line in part]
+        assert found == ["\ufeffone".encode(), b"", b"two", b"three", b"", b"four"]
+
+
+def test_loads_read_only_the_parts_that_new_ids_fall_into(spark, scratch, monkeypatch):
+    from cardflow.operators import loads
+
+    monkeypatch.setattr(loads, "NEIGHBOUR_BITS", 4)
+    table = lambda first: spark.range(first, first + 16).withColumn("part", loads.id_part(F.col("id")))
+    assert table(0).select("part").distinct().count() == 1
+    for first in (0, 160, 0, 320):
+        insert_new(spark, table(first), f"{scratch}/table", ["id", "part"], partition_by=["part"])
+    assert sorted(r.id for r in spark.read.parquet(f"{scratch}/table").collect()) == [*range(16), *range(160, 176), *range(320, 336)]
+    # Parts that a batch doesn't touch may even be unreadable.
+    part = table(160).first()["part"]
+    folder = f"{scratch}/table/part={part}"
+    for name in os.listdir(folder):
+        if name.endswith(".parquet"):
+            with open(f"{folder}/{name}", "w") as file:
+                file.write("made-up damage")
+    others = [first for first in range(480, 4800, 16) if table(first).first()["part"] != part][:1]
+    insert_new(spark, table(others[0]), f"{scratch}/table", ["id", "part"], partition_by=["part"])

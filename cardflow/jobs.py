@@ -39,7 +39,7 @@ from cardflow.sources.lines import scan_json_lines
 from cardflow.streaming import ingest, sources
 from cardflow.streaming.fraud import fraud_detector, last_small
 from cardflow.streaming.sinks import PART, merge_batch, saved_once
-from cardflow.streaming.windows import DAY, KEYS, open_windows, running_counts, watermarked_counts
+from cardflow.streaming.windows import DAY, KEYS, WindowCounter, open_windows, running_counts, watermarked_counts
 
 
 #: A day in milliseconds.
@@ -203,6 +203,35 @@ def window_count_job(
     return _running_counts(txns, "window_counts", counts, checkpoint, window=window, once=once)
 
 
+def window_report_job(
+    spark: SparkSession,
+    *,
+    source: str,
+    counts: str,
+    report: str,
+    checkpoint: str,
+    window: str = WINDOW,
+    delay: str = WATERMARK_DELAY,
+    max_files_per_trigger: int | None = None,
+    once: bool = False,
+    flush: bool = False,
+) -> StreamingQuery:
+    """Window counts of typed transactions with a report on every micro-batch.
+
+    A row of ``report`` has ``batch_id, rows_read, rows_dropped, watermark_ms, windows_closed,
+    windows_open``.  With ``once`` and ``flush`` the job ends by writing the open
+    windows to ``counts`` too; see :class:`~cardflow.streaming.windows.WindowCounter`.
+    """
+    use_utc(spark)
+    txns = sources.read_feed_files(spark, source, max_files_per_trigger=max_files_per_trigger)
+    counter = WindowCounter(txns, counts, report, checkpoint, window=window, delay=delay)
+    query = _start(txns, "window_report", checkpoint, once=once, foreach_batch=counter.count)
+    if once and flush:
+        query.awaitTermination()
+        counter.flush()
+    return query
+
+
 def write_open_windows(spark: SparkSession, *, checkpoint: str, output: str) -> None:
     """At the end of input: write the windows that a stopped watermarked job left open to the new folder ``output``."""
     use_utc(spark)
@@ -660,6 +689,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--prints")
     p = stream("window-counts", "counts")
     p.add_argument("--watermark", default=WATERMARK_DELAY, help="delay, or 'none' to keep every row")
+    p = stream("window-report", "counts", "report")
+    p.add_argument("--flush", action="store_true", help="with --once: write the open windows at the end")
     for name in ("topic-ingest", "topic-archive"):
         p = topic_stream(name, "output")
         p.add_argument("--skip-bad", action="store_true")
@@ -724,6 +755,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "window-counts":
         watermark = None if args.watermark.lower() == "none" else args.watermark
         qs = window_count_job(spark, counts=args.counts, watermark=watermark, **common)
+    elif args.job == "window-report":
+        qs = window_report_job(spark, counts=args.counts, report=args.report, flush=args.flush, **common)
     elif args.job == "topic-ingest":
         qs = topic_json_ingest(spark, output=args.output, topic=args.topic, skip_bad=args.skip_bad, **common)
     elif args.job == "topic-archive":

@@ -38,6 +38,11 @@ def _finished(spark: SparkSession, path: str) -> list[str]:
     return sorted(p.toString() for p in found if fs.exists(_fs(spark, f"{p.toString()}/_SUCCESS")[1]))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether :func:`saved_once` has saved a table to ``path``."""
+    return bool(_finished(spark, path))
+
+
 def saved_once(table: DataFrame, path: str) -> DataFrame:
     """``table`` as it was when it was first saved to ``path``; later calls read that."""
     spark = table.sparkSession
@@ -111,6 +116,12 @@ class CarriedTable:
         saved = _finished(spark, f"{self.path}/{batch_id - 1}")
         return spark.read.schema(self.first.schema).parquet(saved[0]) if saved else self.first
 
+    def latest(self) -> int:
+        """The last micro-batch that has saved a version, -1 if none has."""
+        fs, root = _fs(self.first.sparkSession, self.path)
+        names = [s.getPath().getName() for s in fs.listStatus(root)]
+        return max((int(n) for n in names if n.isdigit() and exists(self.first.sparkSession, f"{self.path}/{n}")), default=-1)
+
     def save(self, table: DataFrame, batch_id: int) -> None:
         """Hand ``table`` to the next micro-batch."""
         spark = self.first.sparkSession

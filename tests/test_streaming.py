@@ -234,3 +234,53 @@ def test_a_replayed_micro_batch_changes_nothing(spark, scratch):
         shutil.move(f"{scratch}/cp/alerts/commits/{name}", f"{scratch}/{name}")
     run(jobs.fraud_alert_job(spark, **args))
     assert sorted(map(tuple, alerts(spark, f"{scratch}/alerts"))) == want == [(2, 1, 800.0, 1, 0.5), (4, 1, 900.0, 3, 0.5)]
+
+
+def test_every_micro_batch_reports_the_rows_it_drops(spark, scratch):
+    from cardflow.operators.windows import closed_before_arrival
+
+    # Made-up feed: event times jump back and forth, some far behind earlier files.
+    rows = [(s, s % 3, (s * 7919) % 900_000 + s * 20_000, 1.0) for s in range(100, 160)]
+    feed = spark.createDataFrame(rows, "seq long, account_id long, ts_ms long, amount double")
+    late = {}
+    for r in closed_before_arrival(feed, files=6, delay_ms=60_000).collect():
+        late.setdefault(r.file, set()).add(r.seq)
+    args = dict(source=f"{scratch}/in", counts=f"{scratch}/counts", report=f"{scratch}/report", checkpoint=f"{scratch}/cp",
+                max_files_per_trigger=1, once=True)
+    land(f"{scratch}/in", [rows[i:i + 10] for i in range(0, 40, 10)])
+    run(jobs.window_report_job(spark, **args))
+    land(f"{scratch}/in", [rows[40:50], rows[50:60]], start=4)
+    for _ in range(2):
+        run(jobs.window_report_job(spark, **args, flush=True))
+
+    counted, closed, latest, want = {}, set(), None, []
+    for file in range(6):
+        part = rows[file * 10:file * 10 + 10]
+        for seq, account, ts, _ in part:
+            if seq not in late.get(file, ()):
+                counted[account, ts - ts % 120_000] = counted.get((account, ts - ts % 120_000), 0) + 1
+        latest = max([latest or 0, *(r[2] for r in part)])
+        ended = {w for w in counted if w[1] + 120_000 <= latest - 60_000} - closed
+        closed |= ended
+        want.append((file, 10, len(late.get(file, ())), latest - 60_000, len(ended), len(counted) - len(closed)))
+    report = spark.read.parquet(f"{scratch}/report").drop("batch").orderBy("batch_id").collect()
+    assert [tuple(r) for r in report] == want and sum(r.rows_dropped for r in report) > 0
+    got = spark.read.parquet(f"{scratch}/counts").selectExpr("account_id", "unix_millis(window_start) s", "txn_count").collect()
+    assert len(got) == len(counted) and {(r.account_id, r.s): r.txn_count for r in got} == counted
+
+
+def test_a_stream_that_goes_on_after_its_flush_writes_no_window_twice(spark, scratch):
+    args = dict(source=f"{scratch}/in", counts=f"{scratch}/counts", report=f"{scratch}/report", checkpoint=f"{scratch}/cp",
+                once=True, flush=True)
+    land(f"{scratch}/in", [[(1, 1, 10_000, 1.0), (2, 2, 130_000, 1.0)]])
+    run(jobs.window_report_job(spark, **args))
+    # One row for a flushed window, one for a new window of the same time, and later one that closes both.
+    land(f"{scratch}/in", [[(3, 2, 140_000, 1.0), (4, 1, 150_000, 1.0)]], start=1)
+    run(jobs.window_report_job(spark, **args))
+    land(f"{scratch}/in", [[(5, 2, 160_000, 1.0), (6, 3, 900_000, 1.0)]], start=2)
+    run(jobs.window_report_job(spark, **args))
+    got = sorted((r.account_id, r.s, r.txn_count) for r in spark.read.parquet(f"{scratch}/counts")
+                 .selectExpr("account_id", "unix_millis(window_start) s", "txn_count").collect())
+    assert got == [(1, 0, 1), (1, 120_000, 1), (2, 120_000, 1), (3, 840_000, 1)]
+    report = spark.read.parquet(f"{scratch}/report").orderBy("batch_id").collect()
+    assert [r.rows_dropped for r in report] == [0, 1, 1]

@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardflow.llm import landing
 from cardflow.llm.landing import broadcast_if_small, landed
-from cardflow.llm.text import lower_ascii, row_key, words
+from cardflow.llm.text import free_names, lower_ascii, row_key, words
 
 
 def item_windows(items: DataFrame, length: int) -> DataFrame:
@@ -53,16 +54,18 @@ def contaminated_spans(docs: DataFrame, items: DataFrame, length: int = 10) -> D
     )
     wanted = landed(_by_rarest_word(windows, frequency), "prefixes")
 
-    heard = tokens.select("key_a", "key_b", "w", F.posexplode("w").alias("at", "spoken"))
+    small = wanted.count() <= landing.BROADCAST_ROWS
+    # A row per word may hold the text's words only as long as it isn't shuffled.
+    text = ["w"] if small else []
+    heard = tokens.select("key_a", "key_b", *text, F.size("w").alias("n_words"), F.posexplode("w").alias("at", "spoken"))
     start = F.col("at") - F.col("offset")
-    fits = (start >= 0) & (start + F.col("size") <= F.size("w"))
-    passage = F.array_join(F.slice("w", F.greatest(start, F.lit(0)) + 1, F.col("size")), " ")
-    return (
-        heard.join(broadcast_if_small(wanted), F.lower("spoken") == F.col("word"))
-        .filter(fits)
-        .filter(lower_ascii(passage) == F.col("passage"))
-        .select("key_a", "key_b", start.alias("start"), "size", "items")
-    )
+    fits = (start >= 0) & (start + F.col("size") <= F.col("n_words"))
+    near = heard.join(F.broadcast(wanted) if small else wanted, F.lower("spoken") == F.col("word")).filter(fits)
+    near = near.select("key_a", "key_b", *text, start.alias("start"), "size", "passage", "items")
+    if not small:
+        near = near.join(tokens, ["key_a", "key_b"])
+    passage = F.array_join(F.slice("w", F.greatest("start", F.lit(0)) + 1, F.col("size")), " ")
+    return near.filter(lower_ascii(passage) == F.col("passage")).select("key_a", "key_b", "start", "size", "items")
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, length: int = 10) -> DataFrame:
@@ -85,7 +88,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, length: int = 10) -> D
     n_hit = hit.groupBy(*document).agg(F.sum("fresh").alias("n_hit"))
     named = spans.select(*document, F.explode("items").alias("item")).distinct()
     named = named.groupBy(*document).agg(F.sort_array(F.collect_list("item")).alias("item_ids"))
-    found = n_hit.join(named, document)
+    # Items without an id count for the words they hit, but can't be named.
+    found = n_hit.join(named, document, "left")
 
     all_docs = docs.select("doc_id", *row_key("doc_id", "text"), F.size(words(F.col("text"))).cast("long").alias("n_words"))
     ids = F.coalesce("item_ids", F.array().cast("array<string>"))
@@ -101,6 +105,6 @@ def find_contamination(docs: DataFrame, items: DataFrame, length: int = 10) -> D
 def drop_contaminated(docs: DataFrame, items: DataFrame, length: int = 10) -> DataFrame:
     """``docs`` without those that contain a window of ``items``; see ``find_contamination``."""
     found = landed(contaminated_spans(docs, items, length).select("key_a", "key_b").distinct(), "contaminated")
-    one, other = row_key("doc_id", "text")
-    keyed = docs.withColumns({"leak_a": one, "leak_b": other})
-    return keyed.join(found.toDF("leak_a", "leak_b"), ["leak_a", "leak_b"], "left_anti").select(*docs.columns)
+    names = free_names(docs, "leak_a", "leak_b")
+    keyed = docs.withColumns(dict(zip(names, row_key("doc_id", "text"))))
+    return keyed.join(found.toDF(*names), names, "left_anti").select(*docs.columns)

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardflow.llm.landing import landed, scratch_path
+from cardflow.llm.landing import join_spread, landed, scratch_path
 
 #: State on disk, without the megabytes that each partition's store would reserve in advance.
 STATE_STORE = {
@@ -116,8 +116,11 @@ def deduplicate(
                       .withColumn("text", F.when(F.col("texts") > 1, F.col("text"))), "compared")
     shared = compared.filter(F.col("texts") > 1)
 
-    narrow = docs.select("place", "digest")
-    same = narrow.join(table, "digest")
+    repeated = landed(table.filter(F.col("group_size") > 1), "repeated")
+    narrow = docs.select("place", "digest", F.col("place.doc_id").alias("id"))
+    same = join_spread(narrow, repeated, "digest", "id").select(
+        "digest", "place", F.coalesce("keep", "place").alias("keep"), F.coalesce("group_size", F.lit(1)).alias("group_size")
+    )
     if not shared.isEmpty():
         same = same.join(shared.select("digest").distinct(), "digest", "left_anti").unionByName(
             docs.join(shared.select("digest", "text", "keep", "group_size"), ["digest", "text"]).select(*same.columns)

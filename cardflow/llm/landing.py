@@ -21,6 +21,24 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
+#: Tasks that the rows of one key are dealt over.
+SPREAD = 32
+
+
+def join_spread(rows: DataFrame, table: DataFrame, key: str, by: str) -> DataFrame:
+    """Left join of ``rows`` with a stored ``table`` of one row per ``key``.
+
+    A third of all rows may share a key.  A small table is therefore sent to every
+    executor; of a larger one, each row is copied so that the rows of one key, told
+    apart by the column ``by``, are dealt over many tasks.
+    """
+    if table.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key, "left")
+    copies = table.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    dealt = rows.withColumn("_share", F.pmod(F.xxhash64(by), F.lit(SPREAD)).cast("int"))
+    return dealt.join(copies, [key, "_share"], "left").drop("_share")
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path below the session's checkpoint folder.
 

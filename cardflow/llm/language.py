@@ -205,14 +205,14 @@ def language_of(spark: SparkSession, samples: dict[str, bytes]):
     return F.arrow_udf(identify, "language string, score double").asNondeterministic()
 
 
-def with_language(docs: DataFrame, *, sample_bytes: int = 64 << 10) -> DataFrame:
-    """``docs`` with one more column ``identified`` of ``language, score``; see ``identify_languages``."""
+def with_language(docs: DataFrame, name: str = "identified", *, sample_bytes: int = 64 << 10) -> DataFrame:
+    """``docs`` with one more column ``name`` of ``language, score``; see ``identify_languages``."""
     samples = sample_languages(docs.filter(_part() != 2), sample_bytes)
     unknown = F.struct(F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("score"))
     if not samples:
-        return docs.withColumn("identified", unknown)
+        return docs.withColumn(name, unknown)
     found = language_of(docs.sparkSession, samples)(F.col("text"))
-    return docs.withColumn("identified", found).withColumn("identified", F.when(has_letters(), F.col("identified")).otherwise(unknown))
+    return docs.withColumn(name, found).withColumn(name, F.when(has_letters(), F.col(name)).otherwise(unknown))
 
 
 def has_letters() -> Column:

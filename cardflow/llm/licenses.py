@@ -36,7 +36,7 @@ PHRASES = {
 LICENSES = [
     ("0bsd", "bsd", r"zero[- ]clause bsd licen[cs]e|bsd zero clause licen[cs]e", r"0BSD"),
     ("afl", "academic", r"academic free licen[cs]e", r"AFL-\d\.\d"),
-    ("agpl", "affero", r"(?:gnu )?affero general public licen[cs]e", r"AGPL-\d\.\d(?:-only|-or-later)?"),
+    ("agpl", "affero", r"(?:gnu )?affero general public licen[cs]e(?:,? (?:version |v)?\d(?:\.\d)?)?", r"AGPL-\d\.\d(?:-only|-or-later)?"),
     ("apache", "apache", r"apache(?: software)? licen[cs]e", r"Apache-1\.[01]"),
     ("apache-2.0", "apache", r"apache(?: software)? licen[cs]e,? (?:version |v)?2(?:\.0)?", r"Apache-2\.0"),
     ("apsl", "apple", r"apple public source licen[cs]e", r"APSL-\d\.\d"),
@@ -77,7 +77,7 @@ LICENSES = [
     ("ipa", "ipa", r"ipa font licen[cs]e", r"IPA"),
     ("ipl", "ibm", r"ibm public licen[cs]e", r"IPL-1\.0"),
     ("isc", "isc", r"\bisc licen[cs]e", r"ISC"),
-    ("lgpl", "general public", r"(?:gnu )?(?:lesser|library) general public licen[cs]e", r"LGPL-\d\.\d(?:-only|-or-later|\+)?"),
+    ("lgpl", "general public", r"(?:gnu )?(?:lesser|library) general public licen[cs]e(?:,? (?:version |v)?\d(?:\.\d)?)?", r"LGPL-\d\.\d(?:-only|-or-later|\+)?"),
     ("lpl", "lucent", r"lucent public licen[cs]e", r"LPL-1\.0\d?"),
     ("lppl", "latex", r"latex project public licen[cs]e", r"LPPL-1\.\d[abc]?"),
     ("mit", "mit", r"\bmit licen[cs]e|\bexpat licen[cs]e \(mit\)", r"MIT"),
@@ -126,6 +126,9 @@ SHORT_NAMES = [
         for label, terms in CC_TERMS.items()
     ),
     ("cc0", "cc0", r"\bcc0\b(?: 1\.0)?"),
+    ("cc0", "creative commons zero", r"\bcreative commons zero\b"),
+    ("mit", "mit/x11", r"\bmit/x11\b"),
+    ("mit", "mit", r"\bmit(?=(?:/| or | and )apache\b)|(?<=apache-2\.0/)mit\b"),
     ("gpl", "gpl", r"\b(?:gnu )?gpl(?:v1)?\b"),
     *(
         (f"gpl-{n}.0", "gpl", rf"\b(?:gnu )?gpl,?[- ]?(?:version |v\.? ?)?{n}(?:\.0)?(?!\.?\d){_LATER}")
@@ -140,7 +143,7 @@ SHORT_NAMES = [
 ]
 
 #: These labels' identifiers are also names of software or common words.
-AMBIGUOUS = {"elastic", "fair", "icu", "ipa", "openssl", "php", "postgresql", "psf", "ruby", "vim", "x11"}
+AMBIGUOUS = {"elastic", "fair", "icu", "ipa", "isc", "openssl", "php", "postgresql", "psf", "ruby", "vim", "x11"}
 
 _FREE = r"permission is hereby granted, free of charge"
 _BSD = r"redistribution and use in source and binary forms"
@@ -190,7 +193,7 @@ CONFIDENCE = {level: confidence for level, confidence, *_ in FORMS}
 #: Every rule's match has one of these or ``_OFFERED``'s first words, and so has every phrase.
 ANCHORS = (
     "licen", "spdx", "notice and disclaimer", "open source agreement", "cc by", "cc-by", "cc0", "creative", "gpl", "bsd",
-    "apache-2.0", "hereby", "redistribution", "as-is", "unencumbered", "free software",
+    "apache-2.0", "mit/", "hereby", "redistribution", "as-is", "unencumbered", "free software",
 )
 
 #: What may stand between two words: licenses are often wrapped, and set in comments.
@@ -265,8 +268,11 @@ def detections(docs: DataFrame) -> DataFrame:
     document = ["key_a", "key_b"]
     placed = matched.select(*document, "rule.order", "rule.level", "rule.label", F.posexplode(pieces).alias("nth", "piece"))
     so_far = Window.partitionBy(*document, "order").orderBy("nth")
-    end = F.sum(F.col("piece.before") + F.coalesce("piece.width", F.lit(0))).over(so_far)
-    spans = placed.withColumn("end", end).filter(F.col("piece.width").isNotNull())
+    # Rows repeated with id and text have the same places, which count once.
+    placed = placed.withColumn("again", F.equal_null(F.lag("nth").over(so_far), F.col("nth")))
+    width = F.col("piece.before") + F.coalesce("piece.width", F.lit(0))
+    spans = placed.withColumn("end", F.sum(F.when(~F.col("again"), width)).over(so_far))
+    spans = spans.filter(~F.col("again") & F.col("piece.width").isNotNull())
     spans = spans.withColumn("start", F.col("end") - F.col("piece.width"))
 
     outer_first = (

@@ -14,11 +14,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardflow.llm.landing import landed
-from cardflow.llm.text import SPACED_WORD, row_key
+from cardflow.llm.text import SPACED_WORD, free_names, row_key
 
 #: The order is cut in two steps: first between this many equal ranges of ranks,
 #: then between the documents of one range.
@@ -126,10 +127,21 @@ def take_mix(docs: DataFrame, **settings) -> DataFrame:
     """
     times = F.floor(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
     mix = mix_sources(docs, **settings).filter("taken > 0")
-    plan = mix.select(F.col("key_a").alias("mix_a"), F.col("key_b").alias("mix_b"), times.alias("mix_times")).distinct()
-    one, other = row_key("doc_id", "text", "source")
-    keyed = docs.withColumns({"mix_a": one, "mix_b": other}).join(plan, ["mix_a", "mix_b"])
-    return keyed.withColumn("mix_nth", F.explode(F.sequence(F.lit(1), F.col("mix_times")))).select(*docs.columns)
+    one, other, n, nth = free_names(docs, "mix_a", "mix_b", "mix_times", "mix_nth")
+    plan = mix.select(F.col("key_a").alias(one), F.col("key_b").alias(other), times.alias(n)).distinct()
+    keyed = docs.withColumns(dict(zip((one, other), row_key("doc_id", "text", "source")))).join(plan, [one, other])
+    return keyed.withColumn(nth, F.explode(F.sequence(F.lit(1), F.col(n)))).select(*docs.columns)
+
+
+def _fill_gap(docs: pd.DataFrame) -> pd.DataFrame:
+    """The documents of one source that are taken by rank, each if it fits what is still missing."""
+    docs = docs.sort_values(["rank", "key_a", "key_b"])
+    gap, fits = docs["missing"].iloc[0], []
+    for words in docs["words"]:
+        fits.append(words <= gap)
+        gap -= words * fits[-1]
+    taken = docs[fits]
+    return pd.DataFrame({"source": taken["of"], "pick_a": taken["key_a"], "pick_b": taken["key_b"], "words": taken["words"]})
 
 
 def _draw(ranked: DataFrame) -> DataFrame:
@@ -164,19 +176,18 @@ def _draw(ranked: DataFrame) -> DataFrame:
             break
         # From there on, some documents are gone through one by one.
         block = may_draw.join(cut, F.equal_null("source", "of")).filter("range BETWEEN cut AND last AND words <= missing")
-        in_order = block.groupBy("of").agg(
-            F.sort_array(F.collect_list(F.struct("rank", "key_a", "key_b", "words"))).alias("docs")
-        ).withColumnRenamed("of", "source")
-        passed = cut.join(in_order, F.equal_null("source", "of"), "left").selectExpr(
-            "of", "last + 1 AS first",
-            """aggregate(coalesce(docs, array()),
-                named_struct('gap', missing, 'keys', cast(array() AS array<struct<key_a: bigint, key_b: bigint>>)),
-                (s, d) -> if(d.words <= s.gap,
-                    named_struct('gap', s.gap - d.words, 'keys', concat(s.keys, array(struct(d.key_a, d.key_b)))), s)) AS s""",
+        picked = block.select("of", "missing", "rank", "key_a", "key_b", "words").groupBy("of").applyInPandas(
+            _fill_gap, "source string, pick_a long, pick_b long, words double"
+        )
+        picked = landed(picked, "picked")
+        picks.append(picked.select("pick_a", "pick_b"))
+        filled = picked.groupBy("source").agg(F.sum("words").alias("filled"))
+        left = landed(
+            cut.join(filled, F.equal_null("source", "of"), "left").selectExpr(
+                "of", "last + 1 AS first", "missing - coalesce(filled, 0) AS gap"
+            ),
+            "left",
         )
-        passed = landed(passed.selectExpr("of", "first", "s.gap AS gap", "s.keys AS keys"), "passed")
-        picks.append(passed.select(F.inline("keys").alias("pick_a", "pick_b")))
-        left = passed.drop("keys")
 
     rules = reduce(DataFrame.unionByName, steps).groupBy("of").agg(F.collect_list(F.struct("first", "cut", "gap")).alias("rules"))
     whole = F.expr("exists(rules, r -> range >= r.first AND (r.cut IS NULL OR range < r.cut) AND words <= r.gap)")

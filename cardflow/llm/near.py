@@ -25,8 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.llm.landing import broadcast_if_small, landed
-from cardflow.llm.text import row_key
+from cardflow.llm.landing import broadcast_if_small, join_spread, landed
+from cardflow.llm.text import free_names, row_key
 from cardflow.llm.wordhash import U64, hash_words, mix, plain_bytes, rolling, run_hashes, small_batches
 
 #: Bits of a shingle's hash; the bits above them number the texts of a batch.
@@ -107,16 +107,16 @@ def _band_column(earliest: np.ndarray, bands: int, rows: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.reshape(-1).view(np.int64)))
 
 
-def _sketch(words_each: int, bands: int, rows: int, weighted: bool):
+def _sketch(words_each: int, bands: int, rows: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             n = len(batch)
             text, element, count = shingle_sets(batch.column("text"), words_each)
-            weight = count.astype(float) if weighted else np.ones(len(text))
+            weight = np.ones(len(text))
             earliest = dart_signatures(text, element, weight, n, bands * rows)
             size = np.bincount(text, minlength=n)
             # Equal sets have equal sums of scrambled elements.
-            summed = np.concatenate([np.zeros(1, U64), np.cumsum(mix(element + U64(7)) * (count.astype(U64) if weighted else U64(1)))])
+            summed = np.concatenate([np.zeros(1, U64), np.cumsum(mix(element + U64(7)))])
             first = np.searchsorted(text, np.arange(n + 1))
             node = mix(summed[first[1:]] - summed[first[:-1]] + size.astype(U64))
             yield pa.record_batch(
@@ -229,11 +229,14 @@ def _pairs(buckets: DataFrame, similarity: float) -> DataFrame:
 
 
 def _may_match(marks: Column, other: Column, similarity: float) -> Column:
-    """Whether two texts' marks allow the similarity, with four standard deviations to spare."""
+    """Whether two texts' marks allow the similarity, with six standard deviations to spare.
+
+    Of links just at the similarity, about one in a billion is missed.
+    """
     differ = F.aggregate(F.zip_with(marks, other, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda a, x: a + x)
     bits = F.size(marks) * 64
     expected = (1 - similarity) / 2
-    return differ <= bits * expected + 4 * F.sqrt(bits * expected * (1 - expected))
+    return differ <= bits * expected + 6 * F.sqrt(bits * expected * (1 - expected))
 
 
 def _links(buckets: DataFrame, sets: DataFrame, marks: DataFrame, similarity: float) -> DataFrame:
@@ -296,15 +299,14 @@ def near_duplicates(
     bands: int = 24,
     rows: int = 5,
     fine_bands: tuple[int, int] = (130, 12),
-    weighted: bool = False,
 ) -> DataFrame:
     """The group of near-duplicates that each document belongs to.
 
     Returns ``doc_id``; ``group_id``, the smallest ``doc_id`` of the group; ``group_size``;
     ``kept``, true for the document of that id; and ``key``, a hash of id and text.  Texts are linked if the Jaccard similarity of their distinct shingles
     of ``words_each`` words (lower-cased, without ASCII punctuation) is at least
-    ``similarity``, and a group is what links connect.  With ``weighted``, signatures
-    count repeated shingles as often as they occur.
+    ``similarity``, and a group is what links connect.  As repeats don't count, all shingles
+    have weight 1.
 
     With 24 bands of 5 rows, two texts at similarity 0.8 are found with probability
     0.9999; with 130 of 12 for those that have a match, they share a bucket with
@@ -315,7 +317,7 @@ def near_duplicates(
     key = row_key("doc_id", "text")[0].alias("key")
     keyed = docs.select(F.col("doc_id").cast("long"), key, "text")
     sketches = landed(
-        keyed.mapInArrow(_sketch(words_each, bands, rows, weighted), "doc_id long, key long, node long, size long, bands array<long>"),
+        keyed.mapInArrow(_sketch(words_each, bands, rows), "doc_id long, key long, node long, size long, bands array<long>"),
         "sketches",
     )
     nodes = sketches.filter(F.col("node").isNotNull())
@@ -341,11 +343,12 @@ def near_duplicates(
         F.count(F.lit(1)).alias("group_size"),
         F.min_by("key", F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("kept_key"),
     )
-    return members.join(groups, "root", "left").select(
+    groups = landed(groups.filter("group_size > 1"), "groups")
+    return join_spread(members, groups, "root", "key").select(
         "doc_id",
-        F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("group_id")).alias("group_id"),
+        F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("group_id")).alias("group_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        (F.col("root").isNull() | (F.col("key") == F.col("kept_key"))).alias("kept"),
+        (F.col("group_size").isNull() | (F.col("key") == F.col("kept_key"))).alias("kept"),
         "key",
     )
 
@@ -356,14 +359,14 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     Takes the settings of ``near_duplicates``.  Documents without words all stay.
     """
     found = landed(near_duplicates(docs, **settings), "groups")
-    key = row_key("doc_id", "text")[0]
-    keyed = docs.withColumn("near_key", key)
-    dropped = found.filter(~F.col("kept")).select(F.col("key").alias("near_key")).distinct()
-    left = keyed.join(dropped, "near_key", "left_anti")
+    (name,) = free_names(docs, "near_key")
+    keyed = docs.withColumn(name, row_key("doc_id", "text")[0])
+    dropped = found.filter(~F.col("kept")).select(F.col("key").alias(name)).distinct()
+    left = keyed.join(dropped, name, "left_anti")
     # Rows repeated with id and text are one document that came more than once.
-    again = found.filter(F.col("kept") & (F.col("group_size") > 1)).groupBy(F.col("key").alias("near_key")).count().filter("count > 1")
+    again = found.filter(F.col("kept") & (F.col("group_size") > 1)).groupBy(F.col("key").alias(name)).count().filter("count > 1")
     if not again.isEmpty():
-        again = landed(again.select("near_key"), "repeats")
-        once = left.join(again, "near_key", "left_semi").dropDuplicates(["near_key"])
-        left = left.join(again, "near_key", "left_anti").unionByName(once)
+        again = landed(again.select(name), "repeats")
+        once = left.join(again, name, "left_semi").dropDuplicates([name])
+        left = left.join(again, name, "left_anti").unionByName(once)
     return left.select(*docs.columns)

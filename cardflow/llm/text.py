@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Everything but space and the control characters tab to carriage return.
@@ -14,6 +14,17 @@ WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+def free_names(table: DataFrame, *names: str) -> list[str]:
+    """``names``, each with underscores added until ``table`` has no such column."""
+    taken = {c.lower() for c in table.columns}
+    free = []
+    for name in names:
+        while name in taken:
+            name += "_"
+        free.append(name)
+    return free
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z only; other letters stay as written."""
     return F.translate(text, UPPER, LOWER)

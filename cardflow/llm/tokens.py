@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from array import array
 from collections.abc import Iterator
 
@@ -34,6 +35,10 @@ from cardflow.llm.wordhash import U64, mix
 #: How the ranks' vocabulary splits text before merging bytes.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space of more than so many characters is encoded apart.
+LONGEST_SPACE = 100_000
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONGEST_SPACE)
+
 #: Bytes of a token id in the files, little-endian.
 DTYPE = np.dtype("<u2")
 
@@ -50,7 +55,15 @@ class Tokenizer:
 
     def encode(self, text: str) -> bytes:
         """Token ids of ``text`` with the closing one, as 16-bit numbers."""
-        ids = array("H", self.encoding.encode_ordinary(text))
+        ids, at = array("H"), 0
+        # The pattern can't take very long white space.  It would make all of it but the last
+        # character before a word one piece, so that piece is encoded by itself.
+        for run in LONG_SPACE.finditer(text) if len(text) > LONGEST_SPACE else ():
+            end = run.end() - (run.end() < len(text))
+            ids.extend(self.encoding.encode_ordinary(text[at : run.start()]))
+            ids.extend(self.encoding._encode_single_piece(text[run.start() : end]))
+            at = end
+        ids.extend(self.encoding.encode_ordinary(text[at:]))
         ids.append(self.end)
         return ids.tobytes()
 
@@ -175,7 +188,8 @@ def write_training_order(
     bytes, ``n_tokens`` (fewer than ``length`` only where a task's documents end; the rest is
     filled with end tokens) and ``doc_ids``, the documents it has tokens of.  Files
     lie in ``folder`` (below the session's checkpoint folder by default), hold
-    little-endian 16-bit ids, and take about ``file_text_bytes`` of text each.
+    little-endian 16-bit ids, and take about ``file_text_bytes`` of text each.  The same rows
+    lie in ``folder/index``: only the files named there count, others are left from failed tasks.
 
     Every document ends with an end token; null and empty texts have no tokens and
     appear in no sequence.  Repeated rows are tokenised as often as they occur.
@@ -216,13 +230,15 @@ def write_training_order(
     starts = written.groupBy("file_no").agg(F.count(F.lit(1)).alias("n")).select(
         "file_no", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")
     )
-    return written.join(starts, "file_no").select(
+    slots = written.join(starts, "file_no").select(
         (F.col("start") + F.col("nth")).alias("slot"),
         "file",
         (F.col("nth") * length * DTYPE.itemsize).alias("offset"),
         "n_tokens",
         "doc_ids",
     )
+    slots.write.parquet(f"{folder}/index")
+    return spark.read.schema(slots.schema).parquet(f"{folder}/index")
 
 
 def read_sequences(slots: DataFrame, folder: str, length: int = 2048) -> DataFrame:

@@ -13,19 +13,22 @@ import hashlib
 import json
 import zlib
 from collections.abc import Iterator
+from itertools import batched, groupby
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.llm.files import attempt_name, open_folder
-from cardflow.llm.landing import landed, scratch_path
+from cardflow.llm.landing import join_spread, landed, scratch_path
 
 GZIP = 16 + zlib.MAX_WBITS
 CHUNK = 1 << 20
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 INDEX = "file string, offset long, length long"
+RECORD_COLUMNS = ("page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest")
 RECORD = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
 
 
@@ -130,24 +133,22 @@ def write_archives(pages: DataFrame, folder: str, *, level: int = 1) -> DataFram
     Each task writes one file, a single gzip stream.  Returns ``file``.
     """
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = None
-        for batch in batches:
-            for row in batch.itertuples(index=False):
-                if out is None:
-                    system, path = open_folder(folder)
-                    name = attempt_name("crawl", ".warc.gz")
-                    out = system.open_output_stream(f"{path}/{name}", compression=None)
-                    engine = zlib.compressobj(level, zlib.DEFLATED, GZIP)
-                page_id, first = (None if pd.isna(x) else int(x) for x in (row.page_id, row.first_id))
-                payload = (row.html or "").encode()
-                out.write(engine.compress(format_record(page_id, row.url, payload, first, row.revisit)))
+        for row in (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch))):
+            if out is None:
+                system, path = open_folder(folder)
+                name = attempt_name("crawl", ".warc.gz")
+                out = system.open_output_stream(f"{path}/{name}", compression=None)
+                engine = zlib.compressobj(level, zlib.DEFLATED, GZIP)
+            payload = (row["html"] or "").encode()
+            out.write(engine.compress(format_record(row["page_id"], row["url"], payload, row["first_id"], row["revisit"])))
         if out is not None:
             out.write(engine.flush())
             out.close()
-            yield pd.DataFrame({"file": [name]})
+            yield pa.record_batch({"file": pa.array([name])})
 
-    return landed(pages.mapInPandas(write, "file string"), "crawls")
+    return landed(pages.mapInArrow(write, "file string"), "crawls")
 
 
 def normalise_archives(files: DataFrame, source: str, target: str, *, level: int = 6) -> DataFrame:
@@ -189,21 +190,20 @@ def normalise_archives(files: DataFrame, source: str, target: str, *, level: int
 def read_records(index: DataFrame, folder: str) -> DataFrame:
     """The records that ``index`` lists, each read alone from its offset."""
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    numbers = dict.fromkeys(("page_id", "refers_to", "payload_bytes"), pa.int64())
+    schema = pa.schema([(name, numbers.get(name, pa.string())) for name in RECORD_COLUMNS] + [("payload", pa.binary())])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = open_folder(folder)
         for batch in batches:
-            for name, rows in batch.groupby("file"):
+            rows = sorted(batch.to_pylist(), key=lambda r: r["file"])
+            for name, group in groupby(rows, key=lambda r: r["file"]):
                 with system.open_input_file(f"{path}/{name}") as file:
-                    for start in range(0, len(rows), 500):
-                        part = rows.iloc[start : start + 500]
-                        found = [
-                            parse_record(zlib.decompress(file.read_at(int(n), int(at)), GZIP))
-                            for at, n in zip(part["offset"], part["length"])
-                        ]
-                        out = pd.DataFrame(found)
-                        yield out.astype({"page_id": "Int64", "refers_to": "Int64"})
+                    for part in batched(group, 500):
+                        found = [parse_record(zlib.decompress(file.read_at(r["length"], r["offset"]), GZIP)) for r in part]
+                        yield pa.RecordBatch.from_pylist(found, schema=schema)
 
-    return index.mapInPandas(read, RECORD)
+    return index.mapInArrow(read, RECORD)
 
 
 def mark_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
@@ -219,7 +219,7 @@ def mark_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     )
     repeated = landed(firsts.filter("n > 1").drop("n"), "payloads")
     revisit = F.coalesce(~F.equal_null("page_id", "first_id"), F.lit(False)) & F.col("first_id").isNotNull()
-    return keyed.join(repeated, "digest", "left").select("page_id", "url", "html", "first_id", revisit.alias("revisit"))
+    return join_spread(keyed, repeated, "digest", "page_id").select("page_id", "url", "html", "first_id", revisit.alias("revisit"))
 
 
 def archive_pages(pages: DataFrame, folder: str | None = None, *, min_revisit_bytes: int = 0) -> DataFrame:

@@ -326,6 +326,12 @@ def test_licenses_by_short_names_and_by_their_sentences(spark):
         "under the terms of the GNU Lesser General Public\n * License as published": {"lgpl"},
         "the GNU General Public License as published by the Free Software Foundation, either version 3": {"gpl", "gpl-3.0"},
         "available under Ruby 3 and PHP; published under fair conditions": set(),
+        "the GNU Lesser General Public License v2.1": {"lgpl"},
+        "GNU Affero General Public License, version 3": {"agpl"},
+        "released under isc standards": set(),
+        "Creative Commons Zero": {"cc0"},
+        "under MIT/X11": {"mit"},
+        "dual MIT/Apache-2.0": {"mit", "apache-2.0"},
         "Redistribution of wealth is hereby under review": set(),
     }
     rows = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
@@ -333,6 +339,63 @@ def test_licenses_by_short_names_and_by_their_sentences(spark):
     assert {text: found[i] for i, text in enumerate(expected)} == expected
 
 
+def test_items_without_an_id_still_count(spark):
+    docs = spark.createDataFrame([(1, "one two three")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "two three"), (7, "One two")], "item_id long, text string")
+    assert [tuple(r) for r in find_contamination(docs, items).collect()] == [(1, 3, 3, 1, ["7"])]
+    assert [tuple(r) for r in find_contamination(docs, items.limit(1)).collect()] == [(1, 3, 2, 0, [])]
+
+
+def test_contamination_by_a_large_benchmark(spark, docs, corpus, monkeypatch):
+    from cardflow.llm import landing
+
+    items = spark.createDataFrame([(i, row[1]) for i, row in enumerate(corpus[:90:3])], "item_id long, text string")
+    table = spark.read.parquet(docs)
+    sent = sorted(map(str, find_contamination(table, items).collect()))
+    monkeypatch.setattr(landing, "BROADCAST_ROWS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert sorted(map(str, find_contamination(table, items).collect())) == sent
+        # The same switch deals the rows of one key over many tasks.
+        groups = sorted(map(str, near_duplicates(table).collect()))
+        copies = sorted(map(str, deduplicate(spark, docs).collect()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    monkeypatch.undo()
+    assert groups == sorted(map(str, near_duplicates(table).collect()))
+    assert copies == sorted(map(str, deduplicate(spark, docs).collect()))
+
+
+def test_archives_keep_large_ids(spark):
+    big = 2**53
+    rows = [(big + 3, "u", "x"), (big + 1, "u", "x"), (big, "u", "y"), (5, "u", "z")]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    found = {r.page_id: r.refers_to for r in archive_pages(table).collect()}
+    assert found == {big + 3: big + 1, big + 1: None, big: None, 5: None}
+
+
+def test_repeated_rows_have_the_licenses_of_one(spark):
+    text = "Photos: CC BY-NC 4.0. The GNU Lesser General Public License v2.1 and MIT license"
+    one, two = (
+        spark.createDataFrame([(1, text)] * n, "doc_id long, text string").repartition(2) for n in (1, 2)
+    )
+    assert {r.labels for r in scan_licenses(two).collect()} == {r.labels for r in scan_licenses(one).collect()}
+
+
+@pytest.mark.parametrize("gap", [" ", "\n", " \n", "\u3000"])
+def test_long_white_space_has_the_same_tokens(monkeypatch, gap):
+    from cardflow.llm import tokens
+
+    tokenizer = Tokenizer(read_ranks())
+    texts = [f"a{gap * 40}b", f"{gap * 40}", f"a{gap * 40} b{gap * 50}\nc ", f"a{gap * 3}b"]
+    plain_ids = [tokenizer.encode(t) for t in texts]
+    monkeypatch.setattr(tokens, "LONGEST_SPACE", 20)
+    monkeypatch.setattr(tokens, "LONG_SPACE", re.compile(tokens.LONG_SPACE.pattern.replace("100000", "20")))
+    assert [tokenizer.encode(t) for t in texts] == plain_ids
+    monkeypatch.undo()
+    assert len(tokenizer.encode("a" + gap * 1_500_000 + "b")) > 4
+
+
 def test_empty_tables(spark, nothing):
     table = spark.read.parquet(nothing)
     items = spark.createDataFrame([], "item_id long, text string")

@@ -18,9 +18,10 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     item = prose(20)
     texts = {i: prose(draw.randint(20, 90)) for i in range(60)}
     texts |= {100: texts[1], 101: texts[2] + " more", 102: f"{prose(9)} {item} {prose(9)}", 103: "123 456", 104: None}
-    rows = [(i, t, None if i == 5 else "xx", f"s{i % 4}", 0) for i, t in texts.items()]
+    rows = [(i, t, None if i == 5 else "xx", f"s{i % 4}", 0, "w", 1, 2, 3) for i, t in texts.items()]
     rows.append(rows[3])
-    columns = "doc_id long, text string, lang string, source string, n_chars long"
+    # The last four are also names that stages use.
+    columns = "doc_id long, text string, lang string, source string, n_chars long, identified string, leak_a int, near_key int, mix_times int"
     spark.createDataFrame(rows, columns).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
 
@@ -30,7 +31,8 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
         out = str(tmp_path / name)
         stage(spark, docs, str(tmp_path)).write.parquet(out)
         docs = spark.read.parquet(out)
-        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
+        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars", "identified", "leak_a", "near_key", "mix_times"]
+        assert {tuple(r)[5:] for r in docs.collect()} == {("w", 1, 2, 3)}
         ids.append(sorted(r.doc_id for r in docs.collect()))
     assert ids[0] == sorted([r[0] for r in rows if r[0] not in (103, 104)])
     assert ids[1] == [*range(60), 102]

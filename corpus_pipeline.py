@@ -14,15 +14,17 @@ from cardflow.llm.landing import landed
 from cardflow.llm.language import UNKNOWN, has_letters, with_language
 from cardflow.llm.mixing import take_mix
 from cardflow.llm.near import drop_near_duplicates
+from cardflow.llm.text import free_names
 from cardflow.llm.tokens import write_training_order
 from cardflow.sources.tables import read_table
 
 
 def language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop texts without a letter, and give documents that lack a label the one identified, if any."""
-    known = with_language(docs.filter(has_letters()))
+    (name,) = free_names(docs, "identified")
+    known = with_language(docs.filter(has_letters()), name)
     return known.selectExpr(
-        *(f"coalesce(lang, nullif(identified.language, '{UNKNOWN}')) AS lang" if c == "lang" else f"`{c}`" for c in docs.columns)
+        *(f"coalesce(lang, nullif({name}.language, '{UNKNOWN}')) AS lang" if c == "lang" else f"`{c}`" for c in docs.columns)
     )
 
 

@@ -62,8 +62,8 @@ def with_previous(
     keys = list(keys)
     order_cols = _cols(order)
     hot = df.groupBy(*keys).count().filter(F.col("count") > hot_rows).select(*keys)
-    # An empty table made here tells the optimizer that no key is hot.
-    hot = df.sparkSession.createDataFrame([], hot.schema) if hot.isEmpty() else stored(hot)
+    # A condition that is never true tells the optimizer that no key is hot.
+    hot = hot.filter(F.lit(False)) if hot.isEmpty() else stored(hot)
     hot = hot.withColumn(_HOT, F.lit(True))
     tagged = (
         df.join(hot, keys, "left")

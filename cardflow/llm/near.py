@@ -229,14 +229,14 @@ def _pairs(buckets: DataFrame, similarity: float) -> DataFrame:
 
 
 def _may_match(marks: Column, other: Column, similarity: float) -> Column:
-    """Whether two texts' marks allow the similarity, with six standard deviations to spare.
+    """Whether two texts' marks allow the similarity, with four standard deviations to spare.
 
-    Of links just at the similarity, about one in a billion is missed.
+    Of links just at the similarity, about one in thirty thousand is missed.
     """
     differ = F.aggregate(F.zip_with(marks, other, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda a, x: a + x)
     bits = F.size(marks) * 64
     expected = (1 - similarity) / 2
-    return differ <= bits * expected + 6 * F.sqrt(bits * expected * (1 - expected))
+    return differ <= bits * expected + 4 * F.sqrt(bits * expected * (1 - expected))
 
 
 def _links(buckets: DataFrame, sets: DataFrame, marks: DataFrame, similarity: float) -> DataFrame:

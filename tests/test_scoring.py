@@ -3,6 +3,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from cardflow.jobs import fraud_scorer_job
+from cardflow.operators import scoring
 from cardflow.operators.scoring import features, score
 from cardflow.plans.feed import SCORING_CUT_MS, fraud_scorer_train
 from cardflow.sources import tables
@@ -29,3 +30,15 @@ def test_saved_model_gives_the_written_scores(spark, sf001, scratch):
     model = PipelineModel.load(f"{scratch}/model")
     again = {r.seq: r.score for r in score(model, features(tables.feed(spark, sf001)), SCORING_CUT_MS).collect()}
     assert written and written == again
+
+
+def test_training_rows_of_one_account_are_dealt_to_many_tasks(spark, monkeypatch):
+    feed = spark.range(20_000).selectExpr("id AS seq", "7L AS account_id", "id AS ts_ms", "20.0D AS amount")
+    reports = spark.createDataFrame([(1,)], "seq long")
+    seen = []
+    monkeypatch.setattr(scoring, "TASK_ROWS", 1000)
+    monkeypatch.setattr(scoring, "train", lambda feats, labels, cut_ms: seen.append(feats))
+    monkeypatch.setattr(scoring, "score", lambda model, feats, cut_ms: feats)
+    scoring.train_and_score(feed, reports, 10_000)
+    sizes = [r["count"] for r in seen[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) < 2000

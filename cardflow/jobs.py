@@ -433,7 +433,8 @@ def topic_transaction_load_job(
     records = sources.read_topic(spark, source, kafka=kafka, max_files_per_trigger=max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_records(batch, with_id=True).persist()
+        # A micro-batch can be a few large files; dealt out by record, all tasks decode, and copies meet.
+        decoded = decode_records(batch.repartition(*RECORD_KEY), with_id=True).persist()
         try:
             usable = F.col("reason").isNull() & F.col("id").isNotNull()
             new = first_by_id_of(decoded.filter(usable)).withColumn(PART, id_part(F.col("id")))

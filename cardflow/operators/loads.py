@@ -40,7 +40,8 @@ def insert_new(
     table's keys are narrowed to those of the incoming rows with a
     semi join (the incoming side is small: adaptive execution broadcasts it
     and the table's key column is scanned without a shuffle), then the
-    incoming rows are anti-joined with that narrowed set.
+    incoming rows are anti-joined with that narrowed set.  New rows are gathered by partition before they
+    are written, else every task would leave a small file in every partition.
     """
     keys = list(keys)
     if _exists(spark, path):
@@ -50,6 +51,8 @@ def insert_new(
         for column in set(partition_by) & set(keys):
             known = known.filter(F.col(column).isin([r[0] for r in incoming.select(column).distinct().collect()]))
         rows = rows.join(known.join(incoming, keys, "left_semi"), keys, "left_anti").select(rows.columns)
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by)
     writer = rows.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

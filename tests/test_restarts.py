@@ -169,3 +169,11 @@ def test_loads_read_only_the_parts_that_new_ids_fall_into(spark, scratch, monkey
                 file.write("made-up damage")
     others = [first for first in range(480, 4800, 16) if table(first).first()["part"] != part][:1]
     insert_new(spark, table(others[0]), f"{scratch}/table", ["id", "part"], partition_by=["part"])
+
+
+def test_loads_leave_one_small_file_in_each_partition(spark, scratch):
+    rows = spark.range(0, 4000, 1, 8).withColumn("part", (F.col("id") % 5).cast("int"))
+    insert_new(spark, rows, f"{scratch}/table", ["id", "part"], partition_by=["part"])
+    for part in range(5):
+        assert len([n for n in os.listdir(f"{scratch}/table/part={part}") if n.endswith(".parquet")]) == 1
+    assert spark.read.parquet(f"{scratch}/table").count() == 4000

@@ -151,6 +151,24 @@ def test_streamed_lines_equal_scanned_ones_at_every_range(spark, scratch, monkey
         assert found == ["\ufeffone".encode(), b"", b"two", b"three", b"", b"four"]
 
 
+def test_short_files_are_read_without_a_shuffle(spark, scratch, monkeypatch, capsys):
+    root = f"{scratch}/in"
+    os.makedirs(root)
+    for name, lines in (("a", 3), ("b", 20)):
+        with open(f"{root}/{name}", "w") as file:
+            file.writelines(f"{name}{i}\n" for i in range(lines))
+    want = sorted(tuple(r) for r in scan_json_lines(spark, root).collect())
+    # With ranges of 16 bytes, both files are long.
+    for size, shuffled in ((1 << 20, False), (16, True)):
+        monkeypatch.setattr(sources, "RANGE_BYTES", size)
+        stream = read_line_files(spark, root, once=True)
+        capsys.readouterr()
+        stream.explain()
+        assert ("Exchange" in capsys.readouterr().out) == shuffled
+        drain(stream, f"{scratch}/out-{size}", f"{scratch}/cp-{size}")
+        assert sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out-{size}").collect()) == want
+
+
 def test_loads_read_only_the_parts_that_new_ids_fall_into(spark, scratch, monkeypatch):
     from cardflow.operators import loads
 

@@ -5,6 +5,7 @@ import time
 import pyarrow as pa
 import pytest
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from cardflow import jobs
 from cardflow.operators import fraud
@@ -284,3 +285,21 @@ def test_a_stream_that_goes_on_after_its_flush_writes_no_window_twice(spark, scr
     assert got == [(1, 0, 1), (1, 120_000, 1), (2, 120_000, 1), (3, 840_000, 1)]
     report = spark.read.parquet(f"{scratch}/report").orderBy("batch_id").collect()
     assert [r.rows_dropped for r in report] == [0, 1, 1]
+
+
+def test_small_batches_are_judged_without_counting_accounts(spark, monkeypatch, capsys):
+    from cardflow.streaming import fraud
+
+    # Made-up transactions: account 1 follows on its flag, 2 alerts within the batch, 3 is only flagged before.
+    rows = [(10, 1, 900.0), (11, 1, 0.5), (12, 2, 0.2), (13, 2, 700.0), (14, 1, 20.0), (15, 1, 800.0), (16, 4, 0.1)]
+    txns = spark.createDataFrame(rows, "seq long, account_id long, amount double")
+    flags = spark.createDataFrame([(1, 7, 0.3), (3, 8, 0.4)], "account_id long, seq long, amount double")
+    for hot_rows, shuffles in ((1 << 22, 1), (2, None)):
+        monkeypatch.setattr(fraud, "HOT_ROWS", hot_rows)
+        alerts, left = fraud.judge_batch(txns, flags, order=["seq"], chunk=F.floor(F.col("seq") / 2))
+        if shuffles:
+            capsys.readouterr()
+            alerts.explain()
+            assert capsys.readouterr().out.count("Exchange hashpartitioning") == shuffles
+        assert sorted((r.seq, r.prev_seq, r.prev_amount) for r in alerts.collect()) == [(10, 7, 0.3), (13, 12, 0.2)]
+        assert sorted((r.account_id, r.seq) for r in left.collect()) == [(3, 8), (4, 16)]

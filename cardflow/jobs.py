topic_decode_job: one stream for both tables

Symptom: topic_decode_job ran a stream for the decoded table and another for the quarantine, so every record was read, checked for copies and decoded twice.
Evidence: on 1.9 million topic records the run read 9.52 million rows in all and shuffled 350 MB, and each micro-batch showed the same two stages twice.
Fix: one stream decodes, drops copies and adds to both tables through Spark's file sink; copies are dropped after decoding, so raw values aren't shuffled. A checkpoint with two streams goes on with two.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1236 -> 862 s, shuffle 3.62 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 2.92 GB, longest task 16 -> 30 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 5585 -> 3527 s, shuffle 22.64 -> 11.13 GB, spill 6.44 -> 6.41 GB, read 20.05 -> 17.75 GB, longest task 49 -> 50 s, peak JVM execution memory of a task 1812 -> 1812 MB; with hot keys, at 1 GB of input CPU 1261 -> 851 s, shuffle 3.62 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 2.92 GB, longest task 18 -> 32 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -38,7 +38,7 @@ from cardflow.session import build_session, use_utc
 from cardflow.sources.lines import scan_json_lines
 from cardflow.streaming import ingest, sources
 from cardflow.streaming.fraud import fraud_detector, last_small
-from cardflow.streaming.sinks import PART, merge_batch, saved_once
+from cardflow.streaming.sinks import PART, append_batch, has_folder, merge_batch, saved_once
 from cardflow.streaming.windows import DAY, KEYS, WindowCounter, open_windows, running_counts, watermarked_counts
 
 
@@ -479,6 +479,15 @@ def topic_count_job(
     ]
 
 
+def _first_decoded(decoded: DataFrame, *, within: str | None) -> DataFrame:
+    """Decoded records without redelivered copies.
+
+    Copies are dropped after decoding, so that only small columns are shuffled.  The null fields of
+    rejected records become zeros, since pandas turns whole numbers beside a null into floats.
+    """
+    return ingest.distinct_records(decoded.fillna(0, ["account_id", "ts_ms"]), within=within)
+
+
 def topic_decode_job(
     spark: SparkSession,
     *,
@@ -491,15 +500,37 @@ def topic_decode_job(
     dedupe_within: str | None = None,
     once: bool = False,
 ) -> list[StreamingQuery]:
-    """Every topic record once: decoded to ``output``, or with the reason it can't be to ``quarantine``."""
+    """Every topic record once: decoded to ``output``, or with the reason it can't be to ``quarantine``.
+
+    One stream feeds both tables, so a record is read and decoded once.  A checkpoint that was
+    started with a stream for each table goes on with two, since their micro-batches differ.
+    """
     records = sources.read_topic(spark, source, kafka=kafka, max_files_per_trigger=max_files_per_trigger)
-    decoded = decode_records(ingest.distinct_records(records, within=dedupe_within), distinct=False)
-    good = decoded.filter(F.col("reason").isNull()).select(*RECORD_KEY, *DECODED)
-    bad = decoded.filter(F.col("reason").isNotNull()).select(*RECORD_KEY, F.col("text").alias("value"), "reason")
-    return [
-        _start(good, "topic_decoded", f"{checkpoint}/decoded", once=once, path=output),
-        _start(bad, "topic_quarantine", f"{checkpoint}/quarantine", once=once, path=quarantine),
-    ]
+    decoded = decode_records(records, distinct=False)
+    value = F.when(F.col("reason").isNotNull(), F.col("text")).alias("value")
+    decoded = _first_decoded(decoded.select(*RECORD_KEY, "timestamp", *DECODED, value, "reason"), within=dedupe_within)
+
+    def good(rows: DataFrame) -> DataFrame:
+        return rows.filter(F.col("reason").isNull()).select(*RECORD_KEY, *DECODED)
+
+    def bad(rows: DataFrame) -> DataFrame:
+        return rows.filter(F.col("reason").isNotNull()).select(*RECORD_KEY, "value", "reason")
+
+    if has_folder(spark, f"{checkpoint}/quarantine"):
+        return [
+            _start(good(decoded), "topic_decoded", f"{checkpoint}/decoded", once=once, path=output),
+            _start(bad(decoded), "topic_quarantine", f"{checkpoint}/quarantine", once=once, path=quarantine),
+        ]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist()
+        try:
+            append_batch(good(rows), output, batch_id)
+            append_batch(bad(rows), quarantine, batch_id)
+        finally:
+            rows.unpersist()
+
+    return [_start(decoded, "topic_decoded", f"{checkpoint}/decoded", once=once, foreach_batch=write)]
 
 
 def _arrivals(records: DataFrame) -> DataFrame:

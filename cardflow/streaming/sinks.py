@@ -51,6 +51,28 @@ def saved_once(table: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(table.schema).parquet(_finished(spark, path)[0])
 
 
+def has_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``."""
+    fs, folder = _fs(spark, path)
+    return fs.exists(folder)
+
+
+def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Add the rows of a micro-batch to the table at ``path`` with Spark's file sink.
+
+    ``writeStream`` gives a stream one such sink.  A micro-batch function can add to several
+    tables with this one, and they keep the sink's commit log: a replayed micro-batch writes
+    nothing twice.  The sink's class isn't part of Spark's public interface.
+    """
+    spark = rows.sparkSession
+    jvm = spark._jvm
+    execution = jvm.org.apache.spark.sql.execution
+    parquet = execution.datasources.parquet.ParquetFileFormat()
+    no_partitions, no_options = jvm.PythonUtils.toSeq([]), jvm.PythonUtils.toScalaMap({})
+    sink = execution.streaming.sinks.FileStreamSink(spark._jsparkSession, path, parquet, no_partitions, no_options)
+    sink.addBatch(batch_id, rows._jdf)
+
+
 def stream_name(spark: SparkSession, checkpoint: str) -> str:
     """A name that the stream with this checkpoint keeps and no other stream has."""
     name = spark.createDataFrame([(uuid.uuid4().hex,)], "name string")

@@ -3,6 +3,7 @@
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardflow import jobs
@@ -195,3 +196,63 @@ def test_loads_leave_one_small_file_in_each_partition(spark, scratch):
     for part in range(5):
         assert len([n for n in os.listdir(f"{scratch}/table/part={part}") if n.endswith(".parquet")]) == 1
     assert spark.read.parquet(f"{scratch}/table").count() == 4000
+
+
+def decode_job_input(spark, folder):
+    """Made-up records of three files: accepted and unreadable ones, and a copy in the same file and in a later one."""
+    good, large = b'{"accountId":1,"timestamp":5,"amount":0.5}', b'{"accountId":9007199254740993,"timestamp":9007199254740995,"amount":2}'
+    files = [[(0, good), (1, b"{bad"), (1, b"{bad"), (2, large)], [(2, large), (3, None), (4, large)], [(5, good), (1, b"{bad")]]
+    for rows in files:
+        values = spark.createDataFrame(rows, "offset long, value binary")
+        land(values.select(
+            F.lit(None).cast("binary").alias("key"), "value", F.lit("t").alias("topic"), F.lit(0).alias("partition"), "offset",
+            F.timestamp_seconds("offset").alias("timestamp"), F.lit(0).alias("timestampType"),
+        ), folder)
+    return sum(map(len, files))
+
+
+def run_decode_job(spark, scratch):
+    queries = jobs.topic_decode_job(spark, source=f"{scratch}/in", output=f"{scratch}/out", quarantine=f"{scratch}/bad",
+                                    checkpoint=f"{scratch}/cp", max_files_per_trigger=1, once=True)
+    for query in queries:
+        query.awaitTermination()
+    return queries
+
+
+def check_decoded(spark, scratch):
+    large = (9007199254740993, 9007199254740995, 2.0)
+    accepted = spark.read.parquet(f"{scratch}/out").select("offset", "account_id", "ts_ms", "amount").collect()
+    assert sorted(map(tuple, accepted)) == [(0, 1, 5, 0.5), (2, *large), (4, *large), (5, 1, 5, 0.5)]
+    rejected = spark.read.parquet(f"{scratch}/bad").select("offset", "value", "reason").collect()
+    assert sorted(map(tuple, rejected)) == [(1, "{bad", "not_json"), (3, None, "null_value")]
+
+
+def test_decode_job_reads_the_topic_once_for_both_tables(spark, scratch):
+    rows = decode_job_input(spark, f"{scratch}/in")
+    queries = run_decode_job(spark, scratch)
+    assert sum(p["numInputRows"] for query in queries for p in query.recentProgress) == rows
+    check_decoded(spark, scratch)
+
+
+def test_decode_job_stopped_between_its_tables_repeats_nothing(spark, scratch, monkeypatch):
+    decode_job_input(spark, f"{scratch}/in")
+    append = jobs.append_batch
+
+    def stop_in_second_batch(rows, path, batch_id):
+        if batch_id == 1 and path.endswith("/bad"):
+            raise OSError("made-up stop")
+        append(rows, path, batch_id)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs, "append_batch", stop_in_second_batch)
+        with pytest.raises(Exception, match="made-up stop"):
+            run_decode_job(spark, scratch)
+    run_decode_job(spark, scratch)
+    check_decoded(spark, scratch)
+
+
+def test_decode_job_goes_on_with_a_checkpoint_of_two_streams(spark, scratch):
+    decode_job_input(spark, f"{scratch}/in")
+    os.makedirs(f"{scratch}/cp/quarantine")
+    assert len(run_decode_job(spark, scratch)) == 2
+    check_decoded(spark, scratch)

@@ -485,7 +485,8 @@ def _first_decoded(decoded: DataFrame, *, within: str | None) -> DataFrame:
     Copies are dropped after decoding, so that only small columns are shuffled.  The null fields of
     rejected records become zeros, since pandas turns whole numbers beside a null into floats.
     """
-    return ingest.distinct_records(decoded.fillna(0, ["account_id", "ts_ms"]), within=within)
+    whole = [c for c in ("account_id", "ts_ms") if c in decoded.columns]
+    return ingest.distinct_records(decoded.fillna(0, whole), within=within)
 
 
 def topic_decode_job(
@@ -533,11 +534,15 @@ def topic_decode_job(
     return [_start(decoded, "topic_decoded", f"{checkpoint}/decoded", once=once, foreach_batch=write)]
 
 
-def _arrivals(records: DataFrame) -> DataFrame:
-    """Decoded transactions of topic records with their broker time in microseconds."""
-    texts = records.select("topic", "partition", "offset", "timestamp", utf8_text("value").alias("text"))
-    decoded = decode_text(texts, ["topic", "partition", "offset", "timestamp"], F.col("text"))
-    return decoded.filter(F.col("reason").isNull()).withColumn("broker_us", F.unix_micros("timestamp"))
+def _decoded_arrivals(records: DataFrame) -> DataFrame:
+    """What the fraud rule needs of topic records, with the reason of those that can't be decoded."""
+    texts = records.select(*RECORD_KEY, "timestamp", utf8_text("value").alias("text"))
+    return decode_text(texts, [*RECORD_KEY, "timestamp"], F.col("text")).drop("ts_ms")
+
+
+def _arrivals(decoded: DataFrame) -> DataFrame:
+    """Decoded transactions with their broker time in microseconds."""
+    return decoded.filter(F.col("reason").isNull()).drop("reason").withColumn("broker_us", F.unix_micros("timestamp"))
 
 
 def topic_fraud_job(
@@ -562,7 +567,7 @@ def topic_fraud_job(
     """
     records = sources.read_topic(spark, source, kafka=kafka, max_files_per_trigger=max_files_per_trigger)
     records = ingest.distinct_records(records.filter(F.col("topic") == topic), within=dedupe_within)
-    txns = _arrivals(records)
+    txns = _arrivals(_decoded_arrivals(records))
     times = ([], []) if max_gap_ms is None else (["timestamp"], [F.timestamp_micros("prev_broker_us").alias("prev_timestamp")])
     columns = ["topic", "partition", "offset", *times[0], "account_id", "amount", "prev_offset", *times[1], "prev_amount"]
     detector = fraud_detector(
@@ -614,7 +619,7 @@ def topic_fraud_takeover_job(
         history = existing.join(F.broadcast(start), ["topic", "partition"]).filter(F.col("offset") < F.col("_start"))
         records = sources.read_topic_files(spark, source, max_files_per_trigger=max_files_per_trigger)
         records = ingest.from_committed(records.filter(F.col("topic") == topic), start)
-    txns = _arrivals(ingest.distinct_records(records, within=dedupe_within)).withColumn("history", F.lit(False))
+    txns = _arrivals(_first_decoded(_decoded_arrivals(records), within=dedupe_within)).withColumn("history", F.lit(False))
     carry = ["offset", "amount", "history"]
     detector = fraud_detector(
         txns, alerts, f"{checkpoint}/alerts",
@@ -624,7 +629,7 @@ def topic_fraud_takeover_job(
             F.col("prev_history").alias("from_history"),
         ),
         small=small, large=large,
-        flags=last_small(_arrivals(history).withColumn("history", F.lit(True)), order, carry, small),
+        flags=last_small(_arrivals(_decoded_arrivals(history)).withColumn("history", F.lit(True)), order, carry, small),
     )
     return _start(txns, "topic_fraud_takeover", f"{checkpoint}/alerts", once=once, foreach_batch=detector)
 

@@ -198,10 +198,8 @@ def test_loads_leave_one_small_file_in_each_partition(spark, scratch):
     assert spark.read.parquet(f"{scratch}/table").count() == 4000
 
 
-def decode_job_input(spark, folder):
-    """Made-up records of three files: accepted and unreadable ones, and a copy in the same file and in a later one."""
-    good, large = b'{"accountId":1,"timestamp":5,"amount":0.5}', b'{"accountId":9007199254740993,"timestamp":9007199254740995,"amount":2}'
-    files = [[(0, good), (1, b"{bad"), (1, b"{bad"), (2, large)], [(2, large), (3, None), (4, large)], [(5, good), (1, b"{bad")]]
+def land_values(spark, files, folder):
+    """Land the offsets and values of each file as records of one partition; return how many there are."""
     for rows in files:
         values = spark.createDataFrame(rows, "offset long, value binary")
         land(values.select(
@@ -211,6 +209,13 @@ def decode_job_input(spark, folder):
     return sum(map(len, files))
 
 
+def decode_job_input(spark, folder):
+    """Made-up records of three files: accepted and unreadable ones, and a copy in the same file and in a later one."""
+    good, large = b'{"accountId":1,"timestamp":5,"amount":0.5}', b'{"accountId":9007199254740993,"timestamp":9007199254740995,"amount":2}'
+    files = [[(0, good), (1, b"{bad"), (1, b"{bad"), (2, large)], [(2, large), (3, None), (4, large)], [(5, good), (1, b"{bad")]]
+    return land_values(spark, files, folder)
+
+
 def run_decode_job(spark, scratch):
     queries = jobs.topic_decode_job(spark, source=f"{scratch}/in", output=f"{scratch}/out", quarantine=f"{scratch}/bad",
                                     checkpoint=f"{scratch}/cp", max_files_per_trigger=1, once=True)
@@ -256,3 +261,26 @@ def test_decode_job_goes_on_with_a_checkpoint_of_two_streams(spark, scratch):
     os.makedirs(f"{scratch}/cp/quarantine")
     assert len(run_decode_job(spark, scratch)) == 2
     check_decoded(spark, scratch)
+
+
+def check_fraud_job(spark, scratch, monkeypatch, start):
+    """Alerts on made-up records with copies, and with unreadable ones beside a long account number."""
+    small, large = (b'{"accountId":9007199254740993,"timestamp":5,"amount":%d}' % amount for amount in (0, 900))
+    # A record counts as it was first delivered, so offset 4 stays unreadable.
+    files = [[(0, small), (1, None), (2, large), (2, large)], [(2, large), (3, small), (4, b"{bad")], [(0, small), (4, small), (5, large)]]
+    land_values(spark, files, f"{scratch}/in")
+    shuffled = []
+    distinct_records = jobs.ingest.distinct_records
+    monkeypatch.setattr(
+        jobs.ingest, "distinct_records", lambda rows, **options: shuffled.append(rows.columns) or distinct_records(rows, **options)
+    )
+    start(source=f"{scratch}/in", alerts=f"{scratch}/alerts", checkpoint=f"{scratch}/cp", topic="t", max_files_per_trigger=1,
+          once=True).awaitTermination()
+    alerts = spark.read.parquet(f"{scratch}/alerts").select("offset", "account_id", "amount", "prev_offset", "prev_amount")
+    assert sorted(map(tuple, alerts.collect())) == [(2, 9007199254740993, 900.0, 0, 0.0), (5, 9007199254740993, 900.0, 3, 0.0)]
+    assert len(shuffled) == 1 and not {"key", "value"} & set(shuffled[0])
+
+
+def test_takeover_drops_copies_of_decoded_records(spark, scratch, monkeypatch):
+    offsets = spark.sql("select 'g' group_id, 't' topic, 0 partition, 0L committed_offset, timestamp_seconds(0) committed_at")
+    check_fraud_job(spark, scratch, monkeypatch, lambda **args: jobs.topic_fraud_takeover_job(spark, offsets=offsets, group="g", **args))

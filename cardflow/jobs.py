@@ -566,8 +566,7 @@ def topic_fraud_job(
     and alerts carry both records' times.
     """
     records = sources.read_topic(spark, source, kafka=kafka, max_files_per_trigger=max_files_per_trigger)
-    records = ingest.distinct_records(records.filter(F.col("topic") == topic), within=dedupe_within)
-    txns = _arrivals(_decoded_arrivals(records))
+    txns = _arrivals(_first_decoded(_decoded_arrivals(records.filter(F.col("topic") == topic)), within=dedupe_within))
     times = ([], []) if max_gap_ms is None else (["timestamp"], [F.timestamp_micros("prev_broker_us").alias("prev_timestamp")])
     columns = ["topic", "partition", "offset", *times[0], "account_id", "amount", "prev_offset", *times[1], "prev_amount"]
     detector = fraud_detector(

@@ -284,3 +284,7 @@ def check_fraud_job(spark, scratch, monkeypatch, start):
 def test_takeover_drops_copies_of_decoded_records(spark, scratch, monkeypatch):
     offsets = spark.sql("select 'g' group_id, 't' topic, 0 partition, 0L committed_offset, timestamp_seconds(0) committed_at")
     check_fraud_job(spark, scratch, monkeypatch, lambda **args: jobs.topic_fraud_takeover_job(spark, offsets=offsets, group="g", **args))
+
+
+def test_fraud_job_drops_copies_of_decoded_records(spark, scratch, monkeypatch):
+    check_fraud_job(spark, scratch, monkeypatch, lambda **args: jobs.topic_fraud_job(spark, max_gap_ms=3_600_000, **args))
